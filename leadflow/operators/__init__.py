@@ -7,6 +7,7 @@ from leadflow.operators.funnel import (
     conversion_by,
     converted_leads,
     dense_rank_values,
+    latest_call_order,
     latest_state,
     lead_aging,
     one_row,
@@ -24,6 +25,7 @@ __all__ = [
     "conversion_by",
     "converted_leads",
     "dense_rank_values",
+    "latest_call_order",
     "latest_state",
     "latest_versions",
     "lead_aging",

@@ -41,6 +41,28 @@ def converted_leads(calls: DataFrame) -> DataFrame:
     )
 
 
+def latest_call_order(calls: DataFrame, unlisted: str = UNLISTED_LAST, payload: tuple[str, ...] = ()) -> Column:
+    """A struct whose ``min`` over a lead's successful calls is its latest call.
+
+    Fields, compared in order: date missing, date descending, reason priority,
+    stage missing, stage, reason missing, reason, then ``call_done_date`` and
+    the ``payload`` columns. See :func:`latest_state`.
+    """
+    if unlisted not in (UNLISTED_FIRST, UNLISTED_LAST):
+        raise ValueError("unlisted must be 'first' or 'last'")
+    date_type = calls.schema["call_done_date"].dataType
+    return F.struct(
+        F.col("call_done_date").isNull().alias("date_missing"),
+        descending_key("call_done_date", date_type).alias("date_desc"),
+        reason_rank("call_reason", 0 if unlisted == UNLISTED_FIRST else 9).alias("reason_rank"),
+        F.col("lead_stage").isNull().alias("stage_missing"),
+        F.col("lead_stage").alias("stage"),
+        F.col("call_reason").isNull().alias("reason_missing"),
+        F.col("call_reason").alias("reason"),
+        *[F.col(c) for c in ("call_done_date", *payload)],
+    )
+
+
 def latest_state(calls: DataFrame, unlisted: str = UNLISTED_LAST, payload: tuple[str, ...] = ()) -> DataFrame:
     """The latest successful call of every lead: ``lead_id, call_done_date, lead_stage, call_reason``.
 
@@ -56,19 +78,7 @@ def latest_state(calls: DataFrame, unlisted: str = UNLISTED_LAST, payload: tuple
     per lead and task crosses the shuffle, however many calls a lead has.
     ``payload`` names further call columns to carry along from the picked call.
     """
-    if unlisted not in (UNLISTED_FIRST, UNLISTED_LAST):
-        raise ValueError("unlisted must be 'first' or 'last'")
-    date_type = calls.schema["call_done_date"].dataType
-    order = F.struct(
-        F.col("call_done_date").isNull().alias("date_missing"),
-        descending_key("call_done_date", date_type).alias("date_desc"),
-        reason_rank("call_reason", 0 if unlisted == UNLISTED_FIRST else 9).alias("reason_rank"),
-        F.col("lead_stage").isNull().alias("stage_missing"),
-        F.col("lead_stage").alias("stage"),
-        F.col("call_reason").isNull().alias("reason_missing"),
-        F.col("call_reason").alias("reason"),
-        *[F.col(c) for c in ("call_done_date", *payload)],
-    )
+    order = latest_call_order(calls, unlisted, payload)
     picked = (
         calls.where(successful_call() & F.col("lead_id").isNotNull())
         .groupBy("lead_id")
