@@ -1,12 +1,17 @@
 """Consecutive rows per key, computed without putting a hot key in one task.
 
 A window partitioned by lead would send all calls of one lead to one task; a
-placeholder lead can hold a large share of the call log. Instead the rows are
-range-partitioned on (key, order): the range partitioner samples the sort
-keys, so one key's rows may spread over several chunks of similar size. Pairs
-inside a chunk come from a window over that chunk; the pair that straddles two
-chunks is rebuilt from the first and last row of each chunk, a table with two
-rows per chunk.
+placeholder lead can hold a large share of the call log. Instead each key's
+rows are cut into runs that are contiguous in the key's order: the run of a
+row is its key, its leading order values and its unique id shifted right by
+``RUN_BITS``. A run therefore holds at most ``2**RUN_BITS`` rows, and the runs
+of a hot key hash to many tasks. Pairs inside a run come from a window over
+the run; the pair that joins two adjacent runs comes from the first and last
+row of each run, an aggregate that Spark combines on the map side. Only those
+two rows per run meet again in a window per key.
+
+Every step is a deterministic function of the rows, so a re-run or a lost
+executor recomputes the same runs.
 """
 
 from __future__ import annotations
@@ -14,45 +19,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+RUN_BITS = 20
+
 
 def consecutive_pairs(rows: DataFrame, key: str, order: list[str], value: str,
-                      chunks: int | None = None) -> DataFrame:
+                      run_bits: int = RUN_BITS) -> DataFrame:
     """All pairs of consecutive rows of each key: ``key, prev_value, value``.
 
-    Rows are ordered by ``order`` within each key; ``order`` must make that
-    order total (end it with a unique id). ``rows`` must be deterministic,
-    since its chunks are derived from a sample. ``chunks`` defaults to the
-    session's shuffle partitions.
+    Rows are ordered by ``order`` within each key. The last ``order`` column
+    must be an integral id that is unique within the key, which makes the
+    order total; it also cuts a key's rows into runs of at most
+    ``2**run_bits`` rows.
     """
-    spark = rows.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [key, *order]
-    chunked = (
-        rows.select(*sort_cols, value)
-        .repartitionByRange(n, *sort_cols)
-        .withColumn("_chunk", F.spark_partition_id())
-    )
-    w = Window.partitionBy("_chunk").orderBy(*sort_cols)
-    lagged = (
-        chunked.withColumn("_prev_key", F.lag(key).over(w))
-        .withColumn("_prev_value", F.lag(value).over(w))
-        .withColumn("_pos", F.row_number().over(w))
-    )
-    inside = lagged.where(F.col("_pos") > 1).where(F.col("_prev_key") == F.col(key)).select(
-        key, F.col("_prev_value").alias("prev_value"), value
+    *lead_order, uid = order
+    run = [key, *lead_order, "_run"]
+    tagged = rows.select(key, *order, value).withColumn("_run", F.shiftright(F.col(uid), run_bits))
+
+    in_run = Window.partitionBy(*run).orderBy(uid)
+    inside = (
+        tagged.withColumn("prev_value", F.lag(value).over(in_run))
+        .withColumn("_prev_id", F.lag(uid).over(in_run))
+        .where(F.col("_prev_id").isNotNull())
+        .select(key, "prev_value", value)
     )
 
-    row = F.struct(*[F.col(c) for c in sort_cols], F.col(value).alias("_v"))
-    ends = lagged.groupBy("_chunk").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
-    by_chunk = Window.orderBy("_chunk")
-    straddling = (
-        ends.withColumn("_before", F.lag("_last").over(by_chunk))
+    item = F.struct(F.col(uid).alias("_id"), F.col(value).alias("_v"))
+    ends = tagged.groupBy(*run).agg(F.min(item).alias("_first"), F.max(item).alias("_last"))
+    by_run = Window.partitionBy(key).orderBy(*lead_order, "_run")
+    across = (
+        ends.withColumn("_before", F.lag("_last").over(by_run))
         .where(F.col("_before").isNotNull())
-        .where(F.col(f"_before.{key}") == F.col(f"_first.{key}"))
-        .select(
-            F.col(f"_first.{key}").alias(key),
-            F.col("_before._v").alias("prev_value"),
-            F.col("_first._v").alias(value),
-        )
+        .select(key, F.col("_before._v").alias("prev_value"), F.col("_first._v").alias(value))
     )
-    return inside.unionByName(straddling)
+    return inside.unionByName(across)

@@ -169,13 +169,13 @@ def objection_counts_by_step(objections: DataFrame) -> DataFrame:
     return values.where(F.col("reason").isNotNull()).groupBy("step", "reason").agg(F.count("*").alias("cnt"))
 
 
-def stage_transition_counts(calls: DataFrame, chunks: int | None = None) -> DataFrame:
+def stage_transition_counts(calls: DataFrame) -> DataFrame:
     """Counts of stage changes between consecutive successful calls of a lead.
 
     A lead's successful calls with a stage and a date, one per ``call_id``,
     are ordered by date then ``call_id``; each consecutive pair with different
     stages is a transition. The pairs come from :func:`consecutive_pairs`,
-    which splits a lead with very many calls over several tasks.
+    which spreads a lead with very many calls over many tasks.
     """
     events = (
         calls.where(successful_call() & F.col("lead_id").isNotNull()
@@ -183,7 +183,7 @@ def stage_transition_counts(calls: DataFrame, chunks: int | None = None) -> Data
         .select("lead_id", "call_done_date", "call_id", "lead_stage")
         .dropDuplicates(["call_id"])
     )
-    pairs = consecutive_pairs(events, "lead_id", ["call_done_date", "call_id"], "lead_stage", chunks)
+    pairs = consecutive_pairs(events, "lead_id", ["call_done_date", "call_id"], "lead_stage")
     return (
         pairs.where(F.col("prev_value") != F.col("lead_stage"))
         .groupBy(F.col("prev_value").alias("from_stage"), F.col("lead_stage").alias("to_stage"))
