@@ -181,7 +181,7 @@ def stage_transition_counts(calls: DataFrame) -> DataFrame:
         calls.where(successful_call() & F.col("lead_id").isNotNull()
                     & F.col("lead_stage").isNotNull() & F.col("call_done_date").isNotNull())
         .select("lead_id", "call_done_date", "call_id", "lead_stage")
-        .dropDuplicates(["call_id"])
+        .distinct()
     )
     pairs = consecutive_pairs(events, "lead_id", ["call_done_date", "call_id"], "lead_stage")
     return (
@@ -232,15 +232,20 @@ def lead_profile(leads: DataFrame, calls: DataFrame, demos: DataFrame, assignmen
     """One wide row per lead: current attributes, calls, demo views, assignment, conversion, stage.
 
     Attributes come from the lead's latest row, picked as for the lead
-    snapshot. Calls are reduced in a single
-    aggregate per lead (distinct calls, conversion, latest successful call);
+    snapshot. Calls are reduced to distinct call events, then in a single
+    aggregate per lead (calls, conversion, latest successful call);
     every side is at lead grain before the joins, which therefore all use the
     same hash partitioning on ``lead_id``.
     """
     current = latest_versions(leads, "lead_id", "updated_at").select("lead_id", "current_city", "lead_gen_source")
     order = latest_call_order(calls, UNLISTED_LAST)
-    call_stats = calls.where(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
-        F.count_distinct("call_id").alias("call_count"),
+    # Copies of a call event are identical in every column, so distinct rows
+    # are distinct calls; the other aggregates ignore copies anyway.
+    distinct_calls = calls.where(F.col("lead_id").isNotNull()).select(
+        "call_id", "lead_id", "call_status", "call_reason", "call_done_date", "lead_stage"
+    ).distinct()
+    call_stats = distinct_calls.groupBy("lead_id").agg(
+        F.count("call_id").alias("call_count"),
         F.max(conversion_call()).alias("converted"),
         F.min(F.when(successful_call(), order)).alias("latest"),
     )
