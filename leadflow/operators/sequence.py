@@ -7,8 +7,8 @@ row is its key, its leading order values and its unique id shifted right by
 ``RUN_BITS``. A run therefore holds at most ``2**RUN_BITS`` rows, and the runs
 of a hot key hash to many tasks. Pairs inside a run come from a window over
 the run; the pair that joins two adjacent runs comes from the first and last
-row of each run, an aggregate that Spark combines on the map side. Only those
-two rows per run meet again in a window per key.
+row of each run, read from the same window over the run, so the rows are
+shuffled once. Only one summary row per run meets again in a window per key.
 
 Every step is a deterministic function of the rows, so a re-run or a lost
 executor recomputes the same runs.
@@ -36,19 +36,21 @@ def consecutive_pairs(rows: DataFrame, key: str, order: list[str], value: str,
     tagged = rows.select(key, *order, value).withColumn("_run", F.shiftright(F.col(uid), run_bits))
 
     in_run = Window.partitionBy(*run).orderBy(uid)
-    inside = (
+    whole_run = in_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    windowed = (
         tagged.withColumn("prev_value", F.lag(value).over(in_run))
         .withColumn("_prev_id", F.lag(uid).over(in_run))
-        .where(F.col("_prev_id").isNotNull())
-        .select(key, "prev_value", value)
+        .withColumn("_last_value", F.last(value).over(whole_run))
     )
+    inside = windowed.where(F.col("_prev_id").isNotNull()).select(key, "prev_value", value)
 
-    item = F.struct(F.col(uid).alias("_id"), F.col(value).alias("_v"))
-    ends = tagged.groupBy(*run).agg(F.min(item).alias("_first"), F.max(item).alias("_last"))
+    # The first row of each run carries the run's first and last value.
+    ends = windowed.where(F.col("_prev_id").isNull())
     by_run = Window.partitionBy(key).orderBy(*lead_order, "_run")
     across = (
-        ends.withColumn("_before", F.lag("_last").over(by_run))
-        .where(F.col("_before").isNotNull())
-        .select(key, F.col("_before._v").alias("prev_value"), F.col("_first._v").alias(value))
+        ends.withColumn("_before", F.lag("_last_value").over(by_run))
+        .withColumn("_has_before", F.lag("_run").over(by_run).isNotNull())
+        .where(F.col("_has_before"))
+        .select(key, F.col("_before").alias("prev_value"), value)
     )
     return inside.unionByName(across)

@@ -84,13 +84,15 @@ def demo_coverage(leads: DataFrame, demos: DataFrame) -> DataFrame:
     id with its row count, so the join is one-to-one at lead grain.
     """
     lead_rows = leads.where(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(F.count("*").alias("rows"))
-    demo_ids = demos.where(F.col("lead_id").isNotNull()).select("lead_id").distinct().withColumn("has_demo", F.lit(1))
+    # One distinct pass over the demo ids (NULL included) feeds both the match and the NULL check.
+    demo_keys = demos.select("lead_id").distinct()
+    demo_ids = demo_keys.where(F.col("lead_id").isNotNull()).withColumn("has_demo", F.lit(1))
     counts = one_row(
         lead_rows.join(demo_ids, "lead_id", "left"),
         F.coalesce(F.sum(F.when(F.col("has_demo").isNull(), F.col("rows"))), F.lit(0)).alias("without"),
         F.coalesce(F.sum(F.when(F.col("has_demo").isNotNull(), F.col("rows"))), F.lit(0)).alias("with"),
     )
-    null_ids = one_row(demos, F.max(F.col("lead_id").isNull().cast("int")).alias("null_ids"))
+    null_ids = one_row(demo_keys, F.max(F.col("lead_id").isNull().cast("int")).alias("null_ids"))
     return attach_scalars(counts, null_ids).select(
         F.when(F.col("null_ids") == 1, F.lit(0)).otherwise(F.col("without")).cast("long").alias("leads_without_demo"),
         F.col("with").cast("long").alias("leads_with_demo"),

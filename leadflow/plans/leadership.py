@@ -7,7 +7,7 @@ which need not be the junior the lead is assigned to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import int_div, truncated_mean, whole_percent
@@ -38,23 +38,25 @@ def team_performance(calls: DataFrame, assignments: DataFrame) -> DataFrame:
     called count once and add no conversions. Despite the names, these count
     leads. The percentage is whole and truncated; NULL when nothing converts.
 
-    The matching runs on per-junior totals (how many converting rows a junior
-    has and their conversions), a table with one row per junior, so no
-    junior's rows are multiplied.
+    The per-junior totals (how many converting rows a junior has and their
+    conversions) are window aggregates over the junior's (senior, junior)
+    rows, one per team it called for, so no row is multiplied and the call
+    log is reduced once.
     """
     counts = team_lead_counts(calls, assignments)
-    per_junior = (
-        counts.where((F.col("converted") >= 1) & F.col("jnr_sm_id").isNotNull())
-        .groupBy("jnr_sm_id")
-        .agg(F.count("*").alias("matches"), F.sum("converted").alias("junior_converted"))
-    )
+    junior = Window.partitionBy("jnr_sm_id")
+    converting = F.col("converted") >= 1
+    matches = F.count(F.when(converting, True)).over(junior)
+    junior_converted = F.sum(F.when(converting, F.col("converted"))).over(junior)
+    matched = F.col("jnr_sm_id").isNotNull() & (F.col("matches") > 0)
     per_senior = (
-        counts.join(per_junior, "jnr_sm_id", "left")
+        counts.withColumn("matches", matches)
+        .withColumn("junior_converted", junior_converted)
         .groupBy("snr_sm_id")
         .agg(
-            F.sum(F.col("called") * F.coalesce(F.col("matches"), F.lit(1))).cast("long")
+            F.sum(F.col("called") * F.when(matched, F.col("matches")).otherwise(F.lit(1))).cast("long")
             .alias("total_calls_made_by_juniors"),
-            F.sum("junior_converted").cast("long").alias("final_converted_calls"),
+            F.sum(F.when(matched, F.col("junior_converted"))).cast("long").alias("final_converted_calls"),
         )
     )
     return per_senior.select(
