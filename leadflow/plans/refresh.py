@@ -2,13 +2,14 @@
 
 Each report is written with Spark's commit protocol to ``<out>/<report>``,
 replacing the table of the previous run. The reports are independent Spark
-jobs; they read the same Parquet tables, which Catalyst prunes to the columns
-each report needs.
+jobs, submitted a few at a time from threads of the driver; they read the
+same Parquet tables, which Catalyst prunes to the columns each report needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,19 +43,30 @@ REPORTS: tuple[tuple[str, Callable[[FunnelTables], DataFrame]], ...] = (
 )
 
 
-def write_reports(spark: SparkSession, tables: FunnelTables, out_dir: str) -> DataFrame:
+def write_reports(spark: SparkSession, tables: FunnelTables, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Write every report to ``out_dir/<report>`` (replacing it) and return ``report, row_count``.
 
-    The returned frame reads the written tables back, so its counts are those
-    of the committed output.
+    The reports are submitted as concurrent Spark jobs, up to
+    ``parallel_jobs`` at a time, so the small reports run while the large
+    ones wait on their shuffles and the cluster stays busy. Each write
+    commits on its own; a failed report fails the refresh after the others
+    have finished. The returned frame reads the written tables back, so its
+    counts are those of the committed output.
     """
     root = out_dir.rstrip("/")
-    counts = []
-    for name, build in REPORTS:
+
+    def write(item: tuple[str, Callable[[FunnelTables], DataFrame]]) -> str:
+        name, build = item
         path = f"{root}/{name}"
         build(tables).write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count("*").alias("row_count"))
-                      .select(F.lit(name).alias("report"), "row_count"))
+        return path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        paths = list(pool.map(write, REPORTS))
+    counts = [
+        spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+        for (name, _), path in zip(REPORTS, paths)
+    ]
     out = counts[0]
     for df in counts[1:]:
         out = out.unionByName(df)
