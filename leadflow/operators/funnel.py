@@ -171,12 +171,13 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame to every row of ``df``.
 
     ``scalars`` must be a global aggregate (see :func:`one_row`), so it is
-    exactly one row; it is broadcast and matched on a constant key, so every
-    row of ``df`` meets that one row and the join never multiplies rows.
+    exactly one row. Each of its columns becomes a scalar subquery, which
+    Spark runs once and reads like a literal: no join, no shuffle of ``df``.
     """
-    key = "_scalars_key"
-    one = F.broadcast(scalars.withColumn(key, F.lit(0)))
-    return df.withColumn(key, F.lit(0)).join(one, key).drop(key)
+    out = df
+    for name in scalars.columns:
+        out = out.withColumn(name, scalars.select(name).scalar())
+    return out
 
 
 def share_of_total(parts: DataFrame, part_col: str, total: DataFrame, total_col: str,
