@@ -201,6 +201,14 @@ def senior_team_roster(spark, tables_dir):
     return insights.senior_team_roster(_t(spark, tables_dir, "assignments"))
 
 
+def source_funnel_reach(spark, tables_dir):
+    return insights.source_funnel_reach(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "calls"))
+
+
+def junior_stage_success(spark, tables_dir):
+    return insights.junior_stage_success(_t(spark, tables_dir, "calls"))
+
+
 def lead_profile(spark, tables_dir):
     t = read_tables(spark, tables_dir, ("leads", "calls", "demos", "assignments"))
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)

@@ -266,3 +266,49 @@ def lead_profile(leads: DataFrame, calls: DataFrame, demos: DataFrame, assignmen
             F.col("latest.stage").alias("latest_stage"),
         )
     )
+
+
+def source_funnel_reach(leads: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per acquisition channel and funnel step, distinct leads with a successful call of that step.
+
+    ``lead_gen_source, step_no, call_reason, leads``. A lead's channel is that
+    of its current row (the latest version, picked as for the lead
+    snapshot); leads absent from ``leads`` have no channel and are left out,
+    and a NULL channel is a group. Only (channel, step) pairs with a lead
+    appear. Calls are reduced to distinct (lead, step) pairs first, at most
+    eight rows per lead however many calls it has, before the join by lead.
+    """
+    spark = calls.sparkSession
+    steps = spark.createDataFrame(
+        [(n, reason) for n, reason in enumerate(FUNNEL_STEPS, start=1)], "step_no int, call_reason string"
+    )
+    reached = (
+        calls.where(successful_call() & F.col("lead_id").isNotNull() & F.col("call_reason").isin(*FUNNEL_STEPS))
+        .select("lead_id", "call_reason")
+        .distinct()
+    )
+    channel = latest_versions(leads, "lead_id", "updated_at").select("lead_id", "lead_gen_source")
+    counts = reached.join(channel, "lead_id").groupBy("lead_gen_source", "call_reason").agg(
+        F.count("*").alias("leads")
+    )
+    return counts.join(F.broadcast(steps), "call_reason").select("lead_gen_source", "step_no", "call_reason", "leads")
+
+
+def junior_stage_success(calls: DataFrame) -> DataFrame:
+    """Per junior and stage, distinct calls made, how many succeeded, and the whole success percentage.
+
+    ``jnr_sm_id, lead_stage, calls, successful_calls, success_pct``. Calls
+    without a junior are left out; a NULL stage is a group. Copies of a call
+    event count once. Success means status exactly 'successful'.
+    """
+    per_call = (
+        calls.where(F.col("jnr_sm_id").isNotNull())
+        .select("jnr_sm_id", "lead_stage", "call_id", successful_call().cast("int").alias("ok"))
+        .distinct()
+    )
+    per_stage = per_call.groupBy("jnr_sm_id", "lead_stage").agg(
+        F.count("call_id").alias("calls"),
+        F.count(F.when(F.col("ok") == 1, True)).alias("successful_calls"),
+    )
+    return per_stage.select("jnr_sm_id", "lead_stage", "calls", "successful_calls",
+                            whole_percent("successful_calls", "calls").alias("success_pct"))
