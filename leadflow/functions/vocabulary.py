@@ -30,3 +30,6 @@ FUNNEL_STEPS = tuple(reversed(REASON_PRIORITY))
 
 # Stages whose successful calls count as follow-up attempts before conversion.
 EARLY_STAGES = ("lead", "awareness", "consideration")
+
+# The four lead stages in the order a lead moves through them.
+FUNNEL_STAGES = ("lead", "awareness", "consideration", "conversion")

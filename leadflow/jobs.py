@@ -209,6 +209,18 @@ def junior_stage_success(spark, tables_dir):
     return insights.junior_stage_success(_t(spark, tables_dir, "calls"))
 
 
+def stage_conversion_time(spark, tables_dir):
+    return insights.stage_conversion_time(_t(spark, tables_dir, "calls"))
+
+
+def junior_reassignment_effect(spark, tables_dir):
+    return insights.junior_reassignment_effect(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
+
+
+def objection_by_source(spark, tables_dir):
+    return insights.objection_by_source(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "objections"))
+
+
 def lead_profile(spark, tables_dir):
     t = read_tables(spark, tables_dir, ("leads", "calls", "demos", "assignments"))
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)

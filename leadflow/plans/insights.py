@@ -7,11 +7,11 @@ removes them on the map side, before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import conversion_call, day_difference, successful_call, whole_percent
-from leadflow.functions.vocabulary import CONVERSION_REASON, FUNNEL_STEPS, INTRODUCTION_REASON
+from leadflow.functions.vocabulary import CONVERSION_REASON, FUNNEL_STAGES, FUNNEL_STEPS, INTRODUCTION_REASON
 from leadflow.operators.funnel import (
     UNLISTED_LAST,
     conversion_by,
@@ -312,3 +312,118 @@ def junior_stage_success(calls: DataFrame) -> DataFrame:
     )
     return per_stage.select("jnr_sm_id", "lead_stage", "calls", "successful_calls",
                             whole_percent("successful_calls", "calls").alias("success_pct"))
+
+
+def stage_conversion_time(calls: DataFrame) -> DataFrame:
+    """Per lead stage, how many days leads spend there before reaching the next stage.
+
+    ``lead_stage, next_stage, leads, median_days, avg_days, out_of_order_leads``,
+    one row for each of the three steps between the four stages. A lead's
+    time at a stage runs from its first successful call at that stage to its
+    first successful call at the next one, in calendar days. ``leads`` counts
+    the leads with both calls in that order (a span of 0 days included);
+    ``median_days`` (interpolated) and ``avg_days`` are taken over their spans
+    and are NULL when there is none. Leads whose first call at the next stage
+    comes before the one at this stage are counted in ``out_of_order_leads``
+    and left out of the figures.
+
+    Calls collapse to one row per lead with four first dates in one aggregate,
+    combined on the map side, so a lead with very many calls never reaches one
+    task whole. The exact median keeps a count per distinct span, which the
+    data's time span bounds.
+    """
+    stage = F.col("lead_stage")
+    firsts = (
+        calls.where(successful_call() & F.col("lead_id").isNotNull() & stage.isin(*FUNNEL_STAGES))
+        .groupBy("lead_id")
+        .agg(*[F.min(F.when(stage == s, F.col("call_done_date"))).alias(s) for s in FUNNEL_STAGES])
+    )
+    steps = list(zip(FUNNEL_STAGES, FUNNEL_STAGES[1:]))
+    spans = firsts.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(a).alias("lead_stage"), day_difference(a, b).alias("days")) for a, b in steps
+        ])).alias("s")
+    ).select("s.lead_stage", "s.days").where(F.col("days").isNotNull())
+    per_stage = spans.groupBy("lead_stage").agg(
+        F.count(F.when(F.col("days") >= 0, True)).alias("leads"),
+        F.median(F.when(F.col("days") >= 0, F.col("days"))).alias("median_days"),
+        F.avg(F.when(F.col("days") >= 0, F.col("days"))).alias("avg_days"),
+        F.count(F.when(F.col("days") < 0, True)).alias("out_of_order_leads"),
+    )
+    spark = calls.sparkSession
+    all_steps = spark.createDataFrame(steps, "lead_stage string, next_stage string")
+    return F.broadcast(all_steps).join(per_stage, "lead_stage", "left").select(
+        "lead_stage", "next_stage",
+        F.coalesce(F.col("leads"), F.lit(0)).alias("leads"),
+        F.col("median_days").cast("double").alias("median_days"),
+        F.col("avg_days").cast("double").alias("avg_days"),
+        F.coalesce(F.col("out_of_order_leads"), F.lit(0)).alias("out_of_order_leads"),
+    )
+
+
+def junior_reassignment_effect(assignments: DataFrame, calls: DataFrame) -> DataFrame:
+    """Conversion of leads that changed junior between assignments against leads that kept theirs.
+
+    ``assignment_path, leads, converted, conversion_pct``, one row per path
+    that occurs. Each assigned lead with at least one named junior takes one
+    path: ``changed_junior`` when its assignment rows name two or more
+    juniors, ``kept_junior`` when they name one junior over two or more
+    cycles, and ``single_cycle`` when they name one junior in at most one
+    cycle (rows without a junior, and NULL cycles, are not counted). ``converted`` counts those that ever converted, and
+    ``conversion_pct`` is the whole percentage. Assignments are reduced to one
+    row per lead before the join with the converted leads, so both sides are
+    at lead grain.
+    """
+    per_lead = (
+        assignments.where(F.col("lead_id").isNotNull() & F.col("jnr_sm_id").isNotNull())
+        .groupBy("lead_id")
+        .agg(F.count_distinct("jnr_sm_id").alias("juniors"), F.count_distinct("cycle").alias("cycles"))
+    )
+    path = (
+        F.when(F.col("juniors") >= 2, "changed_junior")
+        .when(F.col("cycles") >= 2, "kept_junior")
+        .otherwise("single_cycle")
+    )
+    conv = converted_leads(calls).withColumn("converts", F.lit(True))
+    per_path = per_lead.join(conv, "lead_id", "left").groupBy(path.alias("assignment_path")).agg(
+        F.count("*").alias("leads"), F.count("converts").alias("converted")
+    )
+    return per_path.select("assignment_path", "leads", "converted",
+                           whole_percent("converted", "leads").alias("conversion_pct"))
+
+
+def tidy_reason(reason: Column | str) -> Column:
+    """A refusal reason with runs of whitespace made one space, trimmed and lower-cased."""
+    c = F.col(reason) if isinstance(reason, str) else reason
+    return F.lower(F.trim(F.regexp_replace(c, "[ \\t\\r\\n]+", " ")))
+
+
+def objection_by_source(leads: DataFrame, objections: DataFrame) -> DataFrame:
+    """Refusal reasons per acquisition channel and funnel step.
+
+    ``lead_gen_source, step, reason, refusals, leads``. Each non-NULL reason
+    of each refusal row counts once in ``refusals`` (copies of a row
+    included), and ``leads`` counts the distinct leads giving it. Reasons are
+    compared after :func:`tidy_reason`, so case and spacing variants of a
+    phrase meet; free-text reasons keep their whole text. A lead's channel is
+    that of its current row (the latest version, as in the lead snapshot);
+    refusals of leads absent from ``leads`` are left out, and a NULL channel
+    is a group.
+
+    Refusals are first counted per (lead, step, reason), on the map side,
+    so a lead with very many refusal rows reaches the join by lead as a few
+    rows.
+    """
+    named = objections.where(F.col("lead_id").isNotNull()).select(
+        "lead_id", *[F.col(column).alias(step) for step, column in OBJECTION_STEPS]
+    )
+    values = named.unpivot(["lead_id"], [step for step, _ in OBJECTION_STEPS], "step", "reason")
+    per_lead = (
+        values.where(F.col("reason").isNotNull())
+        .groupBy("lead_id", "step", tidy_reason("reason").alias("reason"))
+        .agg(F.count("*").alias("n"))
+    )
+    channel = latest_versions(leads, "lead_id", "updated_at").select("lead_id", "lead_gen_source")
+    return per_lead.join(channel, "lead_id").groupBy("lead_gen_source", "step", "reason").agg(
+        F.sum("n").alias("refusals"), F.count("*").alias("leads")
+    )
