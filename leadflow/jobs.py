@@ -221,6 +221,14 @@ def objection_by_source(spark, tables_dir):
     return insights.objection_by_source(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "objections"))
 
 
+def assignment_follow_through(spark, tables_dir):
+    return insights.assignment_follow_through(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
+
+
+def conversion_effort(spark, tables_dir):
+    return insights.conversion_effort(_t(spark, tables_dir, "calls"))
+
+
 def lead_profile(spark, tables_dir):
     t = read_tables(spark, tables_dir, ("leads", "calls", "demos", "assignments"))
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)

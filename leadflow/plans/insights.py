@@ -427,3 +427,81 @@ def objection_by_source(leads: DataFrame, objections: DataFrame) -> DataFrame:
     return per_lead.join(channel, "lead_id").groupBy("lead_gen_source", "step", "reason").agg(
         F.sum("n").alias("refusals"), F.count("*").alias("leads")
     )
+
+
+def assignment_follow_through(assignments: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per senior and cycle, whether the juniors called the leads assigned to them.
+
+    ``snr_sm_id, cycle, assignments, called_by_assigned, called_by_others_only,
+    never_called``. An assignment is a distinct (junior, lead) pair of the
+    senior's rows in the cycle, both non-NULL. It is ``called_by_assigned``
+    when that junior ever called the lead, ``called_by_others_only`` when the
+    lead was called only by other juniors (or by calls without a junior), and
+    ``never_called`` otherwise; the three add up to ``assignments``. Calls of
+    any status and date count. NULL seniors and cycles form groups.
+
+    Calls are reduced to distinct (lead, junior) pairs first, so a lead with
+    very many calls joins as at most one row per junior who called it.
+    """
+    units = (
+        assignments.where(F.col("lead_id").isNotNull() & F.col("jnr_sm_id").isNotNull())
+        .select("snr_sm_id", "cycle", "jnr_sm_id", "lead_id")
+        .distinct()
+    )
+    callers = (
+        calls.where(F.col("lead_id").isNotNull())
+        .select("lead_id", F.col("jnr_sm_id").alias("caller"))
+        .distinct()
+        .withColumn("called", F.lit(True))
+    )
+    per_unit = units.join(callers, "lead_id", "left").groupBy("snr_sm_id", "cycle", "jnr_sm_id", "lead_id").agg(
+        F.max(F.coalesce(F.col("caller") == F.col("jnr_sm_id"), F.lit(False))).alias("by_assigned"),
+        F.max(F.coalesce(F.col("called"), F.lit(False))).alias("called"),
+    )
+    return per_unit.groupBy("snr_sm_id", "cycle").agg(
+        F.count("*").alias("assignments"),
+        F.count(F.when(F.col("by_assigned"), True)).alias("called_by_assigned"),
+        F.count(F.when(F.col("called") & ~F.col("by_assigned"), True)).alias("called_by_others_only"),
+        F.count(F.when(~F.col("called"), True)).alias("never_called"),
+    )
+
+
+def conversion_effort(calls: DataFrame) -> DataFrame:
+    """Per converted lead, the calling it took: calls on the days before its first conversion.
+
+    ``lead_id, first_conversion_date, calls_before, successful_calls_before,
+    call_days_before``. The first conversion is the lead's earliest dated
+    conversion call. Distinct call ids of the lead, by any junior and of any
+    status, on earlier days are counted, with how many succeeded and on how
+    many distinct days they fell; calls on the conversion day itself, or
+    without a date, are not. Leads without a dated conversion call are absent.
+
+    Calls collapse to one row per (lead, day) on the map side before any
+    shuffle, so the window that finds the first conversion works on at most
+    one row per day of the data's time span for each lead, however many calls
+    the lead has.
+    """
+    dated = calls.where(F.col("lead_id").isNotNull() & F.col("call_done_date").isNotNull())
+    # Copies of a call event are identical rows, so distinct rows are distinct calls.
+    per_call = dated.select(
+        "lead_id", "call_done_date", "call_id",
+        successful_call().alias("ok"), conversion_call().alias("converts"),
+    ).distinct()
+    per_day = per_call.groupBy("lead_id", "call_done_date").agg(
+        F.count("call_id").alias("calls"),
+        F.count(F.when(F.col("ok"), F.col("call_id"))).alias("successful_calls"),
+        F.max(F.col("converts")).alias("converts"),
+    )
+    first = F.min(F.when(F.col("converts"), F.col("call_done_date"))).over(Window.partitionBy("lead_id"))
+    before = F.col("call_done_date") < F.col("first_conversion_date")
+    return (
+        per_day.withColumn("first_conversion_date", first)
+        .where(F.col("first_conversion_date").isNotNull())
+        .groupBy("lead_id", "first_conversion_date")
+        .agg(
+            F.coalesce(F.sum(F.when(before, F.col("calls"))), F.lit(0)).cast("long").alias("calls_before"),
+            F.coalesce(F.sum(F.when(before, F.col("successful_calls"))), F.lit(0)).cast("long")
+            .alias("successful_calls_before"),
+            F.count(F.when(before, True)).alias("call_days_before"),
+        )
+    )

@@ -1,4 +1,7 @@
-"""Time between stages, the effect of a junior change, and refusals per channel, on hand-built rows.
+"""Lead movement analyses on hand-built rows.
+
+Time between stages, the effect of a junior change, refusals per channel,
+who called the assigned leads, and the calls it took to convert.
 
 The rows are small and made up for these tests; each carries one of the odd
 cases the reports must handle: re-sent copies, NULL keys and dates, status
@@ -7,10 +10,11 @@ variants, out-of-order stages, leads absent from the lead table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from leadflow.plans import insights
-from leadflow.sources.tables import OBJECTIONS_SCHEMA
+from leadflow.sources.tables import CALLS_SCHEMA, OBJECTIONS_SCHEMA
 from tests.conftest import build_tables
 
 
@@ -107,3 +111,57 @@ def test_objection_by_source_tidies_reasons_and_counts_refusals_and_leads(spark)
         ("ads", "demo", "price", 1, 1): 1,
         ("ads", "demo", "other: the fee is too high — can’t afford", 1, 1): 1,
     })
+
+
+def test_assignment_follow_through_splits_assignments_by_who_called(spark):
+    assignments = [
+        ("S1", "J1", 1, 1), ("S1", "J1", 1, 1),  # a copied row
+        ("S1", "J1", 1, 2),  # called by another junior only
+        ("S1", "J2", 1, 3),  # never called
+        ("S1", "J2", 1, 4),  # called without a junior only
+        ("S1", "J1", 2, 2),
+        (None, "J3", None, 5),
+        ("S1", None, 1, 6),
+        ("S1", "J1", 1, None),
+    ]
+    calls = [
+        (1, "J1", 1, "lead", "unsuccessful", "lead_introduction"),
+        (2, "J2", 1, "lead", "successful", "lead_introduction"),
+        (4, None, 1, "lead", "successful", "lead_introduction"),
+        (5, "J3", None, "lead", "successful", "lead_introduction"),
+        (None, "J2", 1, "lead", "successful", "lead_introduction"),
+    ]
+    t = build_tables(spark, calls=calls, assignments=assignments)
+    got = rows(insights.assignment_follow_through(t.assignments, t.calls))
+    assert got == Counter({
+        ("S1", 1, 4, 1, 2, 1): 1,
+        ("S1", 2, 1, 0, 1, 0): 1,
+        (None, None, 1, 1, 0, 0): 1,
+    })
+
+
+def test_conversion_effort_counts_distinct_calls_on_earlier_days(spark):
+    ts = dt.datetime(2024, 2, 1)
+    raw = [
+        (1, 1, "J1", "lead", "successful", "lead_introduction", 1),
+        (1, 1, "J1", "lead", "successful", "lead_introduction", 1),  # a re-sent copy
+        (2, 1, "J1", "awareness", "unsuccessful", "demo_schedule", 1),
+        (3, 1, "J2", "awareness", "successful", "demo_schedule", 3),
+        (4, 1, "J2", "conversion", "successful", "successful_conversion", 5),
+        (5, 1, "J2", "conversion", "unsuccessful", "followup_for_conversion", 5),  # same day: not before
+        (6, 1, "J2", "conversion", "successful", "successful_conversion", 9),
+        (7, 1, "J1", "lead", "successful", "callback", None),
+        (8, 2, "J1", "conversion", "successful", "successful_conversion", 2),
+        (9, 3, "J1", "lead", "successful", "lead_introduction", 1),
+        (10, 3, "J1", "conversion", "Successful", "successful_conversion", 2),
+        (11, None, "J1", "conversion", "successful", "successful_conversion", 1),
+        (12, 4, "J1", "conversion", "successful", "successful_conversion", None),
+    ]
+    calls = spark.createDataFrame(
+        [(*r[:6], None if r[6] is None else dt.date(2024, 1, r[6]), ts) for r in raw], CALLS_SCHEMA
+    )
+    got = rows(insights.conversion_effort(calls))
+    assert got == Counter({
+        (1, dt.date(2024, 1, 5), 3, 2, 2): 1,
+        (2, dt.date(2024, 1, 2), 0, 0, 0): 1,
+    })
