@@ -229,6 +229,14 @@ def conversion_effort(spark, tables_dir):
     return insights.conversion_effort(_t(spark, tables_dir, "calls"))
 
 
+def registration_cohort_conversion(spark, tables_dir):
+    return insights.registration_cohort_conversion(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "calls"))
+
+
+def demo_watch_conversion(spark, tables_dir):
+    return insights.demo_watch_conversion(_t(spark, tables_dir, "demos"), _t(spark, tables_dir, "calls"))
+
+
 def lead_profile(spark, tables_dir):
     t = read_tables(spark, tables_dir, ("leads", "calls", "demos", "assignments"))
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)

@@ -505,3 +505,70 @@ def conversion_effort(calls: DataFrame) -> DataFrame:
             F.count(F.when(before, True)).alias("call_days_before"),
         )
     )
+
+
+def registration_cohort_conversion(leads: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per month of registration, how many leads converted by day 30, by day 90 and at all.
+
+    ``cohort_month, leads, converted_by_day_30, converted_by_day_90, converted,
+    conversion_pct``. Each lead counts once, in the month of ``registered_at``
+    on its current row (the latest version, as in the lead snapshot); a NULL
+    registration time is a group of its own. A lead is converted by day N when
+    its first dated conversion call falls at most N calendar days after the
+    day it registered (earlier is also by day N). ``conversion_pct`` is the
+    whole percentage of all leads of the month that ever converted, counting
+    conversion calls without a date.
+
+    Conversion calls are reduced to one row per converted lead, with its
+    first dated conversion, before the join, so both join sides are at lead
+    grain.
+    """
+    current = latest_versions(leads, "lead_id", "updated_at").select("lead_id", "registered_at")
+    conversions = (
+        calls.where(conversion_call() & F.col("lead_id").isNotNull())
+        .groupBy("lead_id")
+        .agg(F.min("call_done_date").alias("first_conversion_date"))
+        .withColumn("converts", F.lit(True))
+    )
+    days = day_difference(F.to_date("registered_at"), "first_conversion_date")
+    per_lead = current.join(conversions, "lead_id", "left").select(
+        F.trunc(F.to_date("registered_at"), "month").alias("cohort_month"), "converts", days.alias("days")
+    )
+    per_month = per_lead.groupBy("cohort_month").agg(
+        F.count("*").alias("leads"),
+        F.count(F.when(F.col("days") <= 30, True)).alias("converted_by_day_30"),
+        F.count(F.when(F.col("days") <= 90, True)).alias("converted_by_day_90"),
+        F.count("converts").alias("converted"),
+    )
+    return per_month.select("cohort_month", "leads", "converted_by_day_30", "converted_by_day_90", "converted",
+                            whole_percent("converted", "leads").alias("conversion_pct"))
+
+
+def demo_watch_conversion(demos: DataFrame, calls: DataFrame) -> DataFrame:
+    """Conversion of demo viewers by how much of the demo they watched.
+
+    ``watch_band, leads, converted, conversion_pct``. Each lead with a demo
+    viewing falls in one band by the largest share it watched over all its
+    viewings: ``0-24``, ``25-49``, ``50-74``, ``75-100``, ``invalid`` for a
+    share below 0 or above 100, and ``unknown`` when no viewing has a share.
+    ``converted`` counts those that ever converted, ``conversion_pct`` is the
+    whole percentage. Viewings are reduced to one row per lead on the map
+    side before the join with the converted leads.
+    """
+    share = F.col("max_watched")
+    band = (
+        F.when(share.isNull(), "unknown")
+        .when((share < 0) | (share > 100), "invalid")
+        .when(share < 25, "0-24")
+        .when(share < 50, "25-49")
+        .when(share < 75, "50-74")
+        .otherwise("75-100")
+    )
+    per_lead = demos.where(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
+        F.max("watched_percentage").alias("max_watched")
+    )
+    conv = converted_leads(calls).withColumn("converts", F.lit(True))
+    per_band = per_lead.join(conv, "lead_id", "left").groupBy(band.alias("watch_band")).agg(
+        F.count("*").alias("leads"), F.count("converts").alias("converted")
+    )
+    return per_band.select("watch_band", "leads", "converted", whole_percent("converted", "leads").alias("conversion_pct"))

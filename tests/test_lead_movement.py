@@ -1,7 +1,8 @@
 """Lead movement analyses on hand-built rows.
 
 Time between stages, the effect of a junior change, refusals per channel,
-who called the assigned leads, and the calls it took to convert.
+who called the assigned leads, the calls it took to convert, conversion by
+registration month and by how much of the demo a lead watched.
 
 The rows are small and made up for these tests; each carries one of the odd
 cases the reports must handle: re-sent copies, NULL keys and dates, status
@@ -14,7 +15,7 @@ import datetime as dt
 from collections import Counter
 
 from leadflow.plans import insights
-from leadflow.sources.tables import CALLS_SCHEMA, OBJECTIONS_SCHEMA
+from leadflow.sources.tables import CALLS_SCHEMA, DEMOS_SCHEMA, LEADS_SCHEMA, OBJECTIONS_SCHEMA
 from tests.conftest import build_tables
 
 
@@ -165,3 +166,70 @@ def test_conversion_effort_counts_distinct_calls_on_earlier_days(spark):
         (1, dt.date(2024, 1, 5), 3, 2, 2): 1,
         (2, dt.date(2024, 1, 2), 0, 0, 0): 1,
     })
+
+
+def _calls(spark, raw):
+    """Call rows ``(call_id, lead_id, status, reason, day in 2024 or None)`` in the call schema."""
+    ts = dt.datetime(2024, 12, 1)
+    return spark.createDataFrame(
+        [(cid, lead, "J1", "conversion", status, reason, day, ts) for cid, lead, status, reason, day in raw],
+        CALLS_SCHEMA,
+    )
+
+
+def test_registration_cohort_conversion_counts_each_current_lead_once(spark):
+    at = dt.datetime
+    lead_rows = [
+        (1, at(2024, 1, 10, 9), at(2024, 1, 10, 9)),
+        (1, at(2024, 2, 3, 9), at(2024, 2, 5, 9)),  # newer version: registered in February
+        (2, at(2024, 1, 31, 23, 30), at(2024, 1, 31, 23, 30)),
+        (3, at(2024, 1, 5), at(2024, 1, 5)),
+        (4, at(2024, 1, 20), at(2024, 1, 20)),
+        (5, at(2024, 1, 2), at(2024, 1, 2)),
+        (6, at(2024, 1, 2), at(2024, 1, 2)), (6, at(2024, 1, 2), at(2024, 1, 2)),  # a copied row
+        (None, at(2024, 1, 2), at(2024, 1, 2)),
+        (7, at(2024, 2, 10), at(2024, 2, 10)),
+    ]
+    leads = spark.createDataFrame(
+        [(i, 30, "other", "Avon", "graduate", "business", "search", r, u) for i, r, u in lead_rows], LEADS_SCHEMA
+    )
+    conversion = ("successful", "successful_conversion")
+    calls = _calls(spark, [
+        (1, 1, *conversion, dt.date(2024, 3, 1)),  # 27 days after registering
+        (2, 2, *conversion, dt.date(2024, 4, 15)),  # 75 days
+        (3, 3, *conversion, None),  # converted, date unknown
+        (4, 4, *conversion, dt.date(2024, 1, 10)),  # before registering
+        (5, 5, "Successful", "successful_conversion", dt.date(2024, 1, 3)),
+        (6, 7, *conversion, dt.date(2024, 9, 1)),
+        (7, 8, *conversion, dt.date(2024, 1, 3)),  # not in the lead table
+    ])
+    got = rows(insights.registration_cohort_conversion(leads, calls))
+    assert got == Counter({
+        (dt.date(2024, 1, 1), 5, 1, 2, 3, 60): 1,
+        (dt.date(2024, 2, 1), 2, 1, 1, 2, 100): 1,
+    })
+
+
+def test_demo_watch_conversion_bands_leads_by_their_largest_share(spark):
+    day = dt.date(2024, 1, 10)
+    demos = spark.createDataFrame([
+        (1, day, "en", 10), (1, day, "en", 80),
+        (2, day, "en", None),
+        (3, day, "en", 24),
+        (4, day, "en", 25),
+        (5, day, "en", 150), (5, day, "en", None),
+        (6, day, "en", 100),
+        (7, day, "en", -5),
+        (None, day, "en", 50),
+        (8, day, "en", 74), (8, day, "en", 49),
+    ], DEMOS_SCHEMA)
+    calls = _calls(spark, [(n, lead, "successful", "successful_conversion", day) for n, lead in enumerate((1, 3, 5))])
+    got = rows(insights.demo_watch_conversion(demos, calls))
+    assert got == Counter({
+        ("75-100", 2, 1, 50): 1,
+        ("unknown", 1, 0, 0): 1,
+        ("0-24", 1, 1, 100): 1,
+        ("25-49", 1, 0, 0): 1,
+        ("invalid", 2, 1, 50): 1,
+        ("50-74", 1, 0, 0): 1,
+    })
