@@ -237,6 +237,18 @@ def demo_watch_conversion(spark, tables_dir):
     return insights.demo_watch_conversion(_t(spark, tables_dir, "demos"), _t(spark, tables_dir, "calls"))
 
 
+def call_cadence_by_junior(spark, tables_dir):
+    return insights.call_cadence_by_junior(_t(spark, tables_dir, "calls"))
+
+
+def demo_language_conversion(spark, tables_dir):
+    return insights.demo_language_conversion(_t(spark, tables_dir, "demos"), _t(spark, tables_dir, "calls"))
+
+
+def lead_reentry_conversion(spark, tables_dir):
+    return insights.lead_reentry_conversion(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "calls"))
+
+
 def lead_profile(spark, tables_dir):
     t = read_tables(spark, tables_dir, ("leads", "calls", "demos", "assignments"))
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)

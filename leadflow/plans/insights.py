@@ -572,3 +572,79 @@ def demo_watch_conversion(demos: DataFrame, calls: DataFrame) -> DataFrame:
         F.count("*").alias("leads"), F.count("converts").alias("converted")
     )
     return per_band.select("watch_band", "leads", "converted", whole_percent("converted", "leads").alias("conversion_pct"))
+
+
+def call_cadence_by_junior(calls: DataFrame) -> DataFrame:
+    """Per junior, how long its leads wait between one call and the next.
+
+    ``jnr_sm_id, leads_followed, gaps, median_gap_days, avg_gap_days,
+    max_gap_days``. For every (junior, lead), the distinct days on which the
+    junior called the lead (any status) are put in order; each step from one
+    call day to the next is a gap in calendar days. ``leads_followed`` counts
+    the leads the junior called on two or more days. Calls without a junior,
+    lead or date are left out; juniors with no gap are absent.
+
+    Calls are reduced to distinct (junior, lead, day) rows on the map side,
+    so the window over a (junior, lead) holds at most one row per day of the
+    data's time span, however many calls the lead has.
+    """
+    days = (
+        calls.where(F.col("jnr_sm_id").isNotNull() & F.col("lead_id").isNotNull()
+                    & F.col("call_done_date").isNotNull())
+        .select("jnr_sm_id", "lead_id", "call_done_date")
+        .distinct()
+    )
+    in_order = Window.partitionBy("jnr_sm_id", "lead_id").orderBy("call_done_date")
+    gaps = (
+        days.withColumn("previous_day", F.lag("call_done_date").over(in_order))
+        .withColumn("nth_day", F.row_number().over(in_order))
+        .where(F.col("previous_day").isNotNull())
+        .select("jnr_sm_id", "nth_day", day_difference("previous_day", "call_done_date").alias("gap"))
+    )
+    # Each followed lead has exactly one gap that ends on its second call day.
+    return gaps.groupBy("jnr_sm_id").agg(
+        F.count(F.when(F.col("nth_day") == 2, True)).alias("leads_followed"),
+        F.count("*").alias("gaps"),
+        F.median("gap").cast("double").alias("median_gap_days"),
+        F.avg("gap").alias("avg_gap_days"),
+        F.max("gap").alias("max_gap_days"),
+    )
+
+
+def tidy_label(value: Column | str) -> Column:
+    """A short label with surrounding spaces removed and lower-cased, so case and spacing variants meet."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.lower(F.trim(c))
+
+
+def demo_language_conversion(demos: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per demo language, the leads who watched a demo in it and how many of them converted.
+
+    ``language, leads, converted, conversion_pct``. Languages are compared
+    after :func:`tidy_label`; a lead counts once in every language it watched
+    and a NULL language is a group. ``conversion_pct`` is the whole
+    percentage. Viewings are reduced to distinct (language, lead) pairs before
+    the join with the converted leads.
+    """
+    pairs = demos.where(F.col("lead_id").isNotNull()).select(tidy_label("language").alias("language"), "lead_id")
+    counts = conversion_by(pairs, ["language"], converted_leads(calls))
+    return counts.select("language", F.col("total").alias("leads"), "converted",
+                         whole_percent("converted", "total").alias("conversion_pct"))
+
+
+def lead_reentry_conversion(leads: DataFrame, calls: DataFrame) -> DataFrame:
+    """Conversion of leads that came back with a newer row against leads registered once.
+
+    ``reentered, leads, converted, conversion_pct``, at most two rows. A lead
+    re-entered when its rows carry two or more distinct ``updated_at`` values;
+    exact copies of one row do not count. ``converted`` counts leads that ever
+    converted, ``conversion_pct`` is the whole percentage.
+    """
+    per_lead = leads.where(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
+        (F.count_distinct("updated_at") >= 2).alias("reentered")
+    )
+    conv = converted_leads(calls).withColumn("converts", F.lit(True))
+    per_group = per_lead.join(conv, "lead_id", "left").groupBy("reentered").agg(
+        F.count("*").alias("leads"), F.count("converts").alias("converted")
+    )
+    return per_group.select("reentered", "leads", "converted", whole_percent("converted", "leads").alias("conversion_pct"))

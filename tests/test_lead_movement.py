@@ -2,7 +2,8 @@
 
 Time between stages, the effect of a junior change, refusals per channel,
 who called the assigned leads, the calls it took to convert, conversion by
-registration month and by how much of the demo a lead watched.
+registration month, by how much of the demo a lead watched, by demo language
+and by re-entry, and the gaps between a junior's calls to a lead.
 
 The rows are small and made up for these tests; each carries one of the odd
 cases the reports must handle: re-sent copies, NULL keys and dates, status
@@ -233,3 +234,69 @@ def test_demo_watch_conversion_bands_leads_by_their_largest_share(spark):
         ("invalid", 2, 1, 50): 1,
         ("50-74", 1, 0, 0): 1,
     })
+
+
+def test_call_cadence_by_junior_measures_gaps_between_call_days(spark):
+    calls = [
+        (1, "J1", 1, "lead", "successful", "lead_introduction"),
+        (1, "J1", 1, "lead", "unsuccessful", "callback"),  # same day: one call day
+        (1, "J1", 4, "awareness", "successful", "demo_schedule"),
+        (1, "J1", 10, "awareness", "unsuccessful", "demo_not_attended"),
+        (1, "J1", None, "awareness", "successful", "demo_schedule"),
+        (2, "J1", 2, "lead", "successful", "lead_introduction"),
+        (2, "J1", 3, "awareness", "successful", "demo_schedule"),
+        (3, "J1", 5, "lead", "successful", "lead_introduction"),  # one day: no gap
+        (1, "J2", 1, "lead", "successful", "lead_introduction"),
+        (1, "J2", 8, "awareness", "successful", "demo_schedule"),
+        (None, "J2", 1, "lead", "successful", "lead_introduction"),
+        (None, "J2", 2, "lead", "successful", "lead_introduction"),
+        (4, None, 1, "lead", "successful", "lead_introduction"),
+        (4, None, 2, "lead", "successful", "lead_introduction"),
+        (5, "J3", 3, "lead", "successful", "lead_introduction"),
+    ]
+    t = build_tables(spark, calls=calls)
+    got = rows(insights.call_cadence_by_junior(t.calls))
+    assert got == Counter({
+        ("J1", 2, 3, 3.0, 10 / 3, 6): 1,
+        ("J2", 1, 1, 7.0, 7.0, 7): 1,
+    })
+
+
+def test_demo_language_conversion_merges_spelling_variants(spark):
+    demos = [
+        (1, "English", 50), (1, " english ", 60),
+        (2, "english", None),
+        (3, "Hindi", 10), (3, "english", 20),
+        (4, None, 30),
+        (None, "english", 30),
+    ]
+    calls = [
+        (1, "J1", 4, "conversion", "successful", "successful_conversion"),
+        (3, "J1", 4, "conversion", "successful", "successful_conversion"),
+    ]
+    t = build_tables(spark, demos=demos, calls=calls)
+    got = rows(insights.demo_language_conversion(t.demos, t.calls))
+    assert got == Counter({
+        ("english", 3, 2, 66): 1,
+        ("hindi", 1, 1, 100): 1,
+        (None, 1, 0, 0): 1,
+    })
+
+
+def test_lead_reentry_conversion_ignores_copied_rows(spark):
+    at = dt.datetime
+    lead_rows = [
+        (1, at(2024, 1, 1)), (1, at(2024, 2, 1)),  # came back a month later
+        (2, at(2024, 1, 1)), (2, at(2024, 1, 1)),  # a copied row
+        (3, at(2024, 1, 1)),
+        (4, None), (4, at(2024, 1, 1)),
+        (None, at(2024, 1, 1)), (None, at(2024, 3, 1)),
+    ]
+    leads = spark.createDataFrame(
+        [(i, 30, "other", "Avon", "graduate", "business", "search", at(2024, 1, 1), u) for i, u in lead_rows],
+        LEADS_SCHEMA,
+    )
+    calls = _calls(spark, [(1, 1, "successful", "successful_conversion", dt.date(2024, 3, 1)),
+                           (2, 3, "successful", "successful_conversion", dt.date(2024, 3, 1))])
+    got = rows(insights.lead_reentry_conversion(leads, calls))
+    assert got == Counter({(True, 1, 1, 100): 1, (False, 3, 1, 33): 1})
