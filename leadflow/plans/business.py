@@ -18,13 +18,12 @@ from leadflow.functions.columns import (
 from leadflow.functions.vocabulary import CONVERSION_REASON, UNSUCCESSFUL
 from leadflow.operators.funnel import (
     UNLISTED_FIRST,
-    UNLISTED_LAST,
     attach_scalars,
     conversion_by,
-    converted_leads,
     latest_state,
     one_row,
 )
+from leadflow.operators.shared import CallReductions, reductions
 
 OBJECTION_COLUMNS = (
     "reasons_for_not_interested_in_demo",
@@ -38,9 +37,9 @@ def call_reasons(calls: DataFrame) -> DataFrame:
     return calls.select("call_reason").distinct()
 
 
-def conversion_count(calls: DataFrame) -> DataFrame:
+def conversion_count(calls: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """One row: the number of leads with at least one conversion call (0 on empty input)."""
-    return one_row(converted_leads(calls), F.count("*").alias("conversion_count"))
+    return one_row(reductions(calls, shared=shared).converted, F.count("*").alias("conversion_count"))
 
 
 def current_conversions(calls: DataFrame) -> DataFrame:
@@ -135,14 +134,15 @@ def lead_volume_by_source(leads: DataFrame) -> DataFrame:
     )
 
 
-def city_conversion_rate(leads: DataFrame, calls: DataFrame) -> DataFrame:
+def city_conversion_rate(leads: DataFrame, calls: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """For every city, 100 x converted leads div distinct leads; highest first.
 
     A city with leads but no conversion gets 0. The NULL city never matches a
     conversion, so it gets 0 as well. A city whose rows all lack a lead id has
     no leads and gets NULL. A lead with rows in two cities counts in both.
     """
-    counts = conversion_by(leads.select("current_city", "lead_id"), ["current_city"], converted_leads(calls))
+    counts = conversion_by(leads.select("current_city", "lead_id"), ["current_city"],
+                           reductions(calls, shared=shared).converted)
     matched = F.when(F.col("current_city").isNotNull(), F.col("converted")).otherwise(F.lit(0))
     return (
         counts.select("current_city", whole_percent(matched, "total").alias("conversion_rate_in_percentage"))
@@ -162,13 +162,13 @@ def objection_counts(objections: DataFrame) -> DataFrame:
     return values.groupBy("common_reasons").agg(F.count("*").alias("cnt")).select("cnt", "common_reasons")
 
 
-def funnel_stage_counts(calls: DataFrame) -> DataFrame:
+def funnel_stage_counts(calls: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """Leads by the stage of their latest successful call; unreached leads are absent.
 
     Reasons outside the eight listed ones rank last on a date tie.
     """
     return (
-        latest_state(calls, unlisted=UNLISTED_LAST)
+        reductions(calls, shared=shared).latest
         .groupBy("lead_stage")
         .agg(F.count("lead_id").alias("lead_count"))
     )

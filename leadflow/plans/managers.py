@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.columns import int_div, successful_call, whole_percent
 from leadflow.functions.vocabulary import EARLY_STAGES
-from leadflow.operators.funnel import conversion_by, converted_leads, one_row, share_of_total, team_lead_counts
+from leadflow.operators.funnel import conversion_by, one_row, share_of_total
+from leadflow.operators.shared import CallReductions, reductions
 from leadflow.plans.leadership import senior_aging, team_performance
 
 
-def team_score(calls: DataFrame, assignments: DataFrame) -> DataFrame:
+def team_score(calls: DataFrame, assignments: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """Per senior in both reports: team conversion percentage div team aging days.
 
     Both inputs are whole numbers and the quotient is truncated; NULL when the
     percentage is NULL or the aging is 0. The NULL senior never matches.
     """
-    perf = team_performance(calls, assignments).select("snr_sm_id", "conversion_percent_by_snr_managers")
-    aging = senior_aging(calls, assignments)
+    r = reductions(calls, assignments, shared)
+    perf = team_performance(calls, assignments, r).select("snr_sm_id", "conversion_percent_by_snr_managers")
+    aging = senior_aging(calls, assignments, r)
     return perf.join(aging, "snr_sm_id").select(
         "snr_sm_id", int_div("conversion_percent_by_snr_managers", "avg_aging_days").alias("team_score")
     )
 
 
-def team_contribution(calls: DataFrame, assignments: DataFrame) -> DataFrame:
+def team_contribution(calls: DataFrame, assignments: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """Each team's converted leads as a percentage of all converted leads, to two places.
 
     A team's leads are summed over its calling juniors, so a lead converted
@@ -32,24 +34,26 @@ def team_contribution(calls: DataFrame, assignments: DataFrame) -> DataFrame:
     shares can sum above 100, and unassigned conversions pull them below.
     Teams without conversions are absent.
     """
+    r = reductions(calls, assignments, shared)
     per_team = (
-        team_lead_counts(calls, assignments)
+        r.team_counts
         .where(F.col("converted") >= 1)
         .groupBy("snr_sm_id")
         .agg(F.sum("converted").alias("converted"))
     )
-    total = one_row(converted_leads(calls), F.count("*").alias("all_converted"))
+    total = one_row(r.converted, F.count("*").alias("all_converted"))
     return share_of_total(per_team, "converted", total, "all_converted",
                           "conversion_percent_breakdown").select("snr_sm_id", "conversion_percent_breakdown")
 
 
-def city_lead_distribution(leads: DataFrame, calls: DataFrame) -> DataFrame:
+def city_lead_distribution(leads: DataFrame, calls: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """For cities with a converted lead: distinct leads, converted leads and whole percentage.
 
     The NULL city can have conversions but never matches the city totals, so
     its total and percentage are NULL.
     """
-    counts = conversion_by(leads.select("current_city", "lead_id"), ["current_city"], converted_leads(calls))
+    counts = conversion_by(leads.select("current_city", "lead_id"), ["current_city"],
+                           reductions(calls, shared=shared).converted)
     total = F.when(F.col("current_city").isNotNull(), F.col("total"))
     return counts.where(F.col("converted") > 0).select(
         "current_city",
@@ -79,7 +83,8 @@ def follow_up_attempts(calls: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
-def top_juniors(calls: DataFrame, assignments: DataFrame, ranks: int = 2) -> DataFrame:
+def top_juniors(calls: DataFrame, assignments: DataFrame, ranks: int = 2,
+                shared: CallReductions | None = None) -> DataFrame:
     """Per senior, the juniors in the top ``ranks`` dense ranks by converted leads.
 
     Ties share a rank, so a senior can have more than ``ranks`` rows. Juniors
@@ -87,7 +92,7 @@ def top_juniors(calls: DataFrame, assignments: DataFrame, ranks: int = 2) -> Dat
     totals, one row per junior of a team.
     """
     conv = (
-        team_lead_counts(calls, assignments)
+        reductions(calls, assignments, shared).team_counts
         .where(F.col("converted") >= 1)
         .select("snr_sm_id", "jnr_sm_id", F.col("converted").alias("conv_call"))
     )

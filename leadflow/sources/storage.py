@@ -57,6 +57,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the calling job created itself earlier in the same run.
+
+    Only for scratch output a job made under a fresh name of its own; never
+    call it on a path that came from an argument, a setting or the data.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)

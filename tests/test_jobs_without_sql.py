@@ -76,8 +76,10 @@ def test_refresh_writes_every_report_and_replaces_the_last_run(spark, odd_dir):
     second = dict(refresh.write_reports(spark, tables, out).collect())
     assert first == second
     assert set(first) == {name for name, _ in refresh.REPORTS}
+    # The written reports read the shared reductions; each must equal the
+    # report built straight from the tables.
     for name, build in refresh.REPORTS:
-        assert bag(spark.read.parquet(f"{out}/{name}")) == bag(build(tables)), name
+        assert bag(spark.read.parquet(f"{out}/{name}")) == bag(build(tables, None)), name
 
 
 def test_lead_snapshot_is_idempotent_and_newest_wins(spark, odd_dir):

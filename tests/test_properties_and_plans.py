@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from leadflow import jobs
 from leadflow.functions.vocabulary import REASON_PRIORITY
-from leadflow.plans import business, managers
+from leadflow.operators.shared import CallReductions
+from leadflow.plans import business, leadership, managers
 from leadflow.sources.tables import CALLS_SCHEMA, read_table, read_tables
 
 
@@ -163,3 +164,26 @@ def test_one_scan_of_the_table(spark, odd_dir, name, table):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert plan.count(f"{table}.parquet") == 1
+
+
+def test_reports_on_written_shared_reductions_do_not_scan_the_call_log(spark, odd_dir, tmp_path):
+    tables = read_tables(spark, odd_dir)
+    shared = CallReductions(tables.calls, tables.assignments).written(str(tmp_path / "shared"))
+    plans = {
+        "conversion_count": business.conversion_count(tables.calls, shared),
+        "funnel_stage_counts": business.funnel_stage_counts(tables.calls, shared),
+        "age_conversion_share": leadership.age_conversion_share(tables.leads, tables.calls, shared),
+        "best_juniors": leadership.best_juniors(tables.calls, shared),
+        "team_score": managers.team_score(tables.calls, tables.assignments, shared),
+        "team_contribution": managers.team_contribution(tables.calls, tables.assignments, shared),
+        "top_juniors": managers.top_juniors(tables.calls, tables.assignments, shared=shared),
+    }
+    for name, df in plans.items():
+        assert "calls.parquet" not in physical_plan(df), name
+        assert bag(df) == bag(getattr(jobs, name)(spark, odd_dir)), name
+
+
+def test_team_counts_need_the_assignments(spark, odd_dir):
+    calls = read_tables(spark, odd_dir).calls
+    with pytest.raises(ValueError):
+        CallReductions(calls).team_counts
