@@ -84,6 +84,10 @@ def latest_state(calls: DataFrame, unlisted: str = UNLISTED_LAST, payload: tuple
         .groupBy("lead_id")
         .agg(F.min(order).alias("pick"))
     )
+    return _unpack_pick(picked, payload)
+
+
+def _unpack_pick(picked: DataFrame, payload: tuple[str, ...] = ()) -> DataFrame:
     return picked.select(
         "lead_id",
         F.col("pick.call_done_date").alias("call_done_date"),
@@ -128,9 +132,15 @@ def team_lead_counts(calls: DataFrame, assignments: DataFrame) -> DataFrame:
         .groupBy("lead_id", "jnr_sm_id")
         .agg(F.max(conversion_call().cast("int")).alias("converts"))
     )
+    return team_counts_from(by_junior, assignments)
+
+
+def team_counts_from(by_junior: DataFrame, assignments: DataFrame) -> DataFrame:
+    """:func:`team_lead_counts` from one row per (lead, calling junior) with its ``converts`` flag."""
     seniors = assignments.where(F.col("lead_id").isNotNull()).select("lead_id", "snr_sm_id").distinct()
     return (
-        by_junior.join(seniors, "lead_id")
+        by_junior.select("lead_id", "jnr_sm_id", "converts")
+        .join(seniors, "lead_id")
         .groupBy("snr_sm_id", "jnr_sm_id")
         .agg(F.count("*").alias("called"), F.sum("converts").cast("long").alias("converted"))
     )
@@ -155,13 +165,56 @@ def lead_aging(calls: DataFrame, start_reason: str = INTRODUCTION_REASON,
         F.min(F.when(F.col("call_reason") == start_reason, F.col("call_done_date"))).alias("start_date"),
         F.max(F.when(F.col("call_reason") == end_reason, F.col("call_done_date"))).alias("end_date"),
     )
+    return aging_from(spans)
+
+
+def aging_from(spans: DataFrame) -> DataFrame:
+    """:func:`lead_aging` from rows of (junior, lead) with their ``start_date`` and ``end_date``."""
     return (
-        spans.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+        spans.where(F.col("jnr_sm_id").isNotNull() & F.col("lead_id").isNotNull()
+                    & F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
         .select("jnr_sm_id", "lead_id", day_difference("start_date", "end_date").alias("aging_days"))
         .where(F.col("aging_days") > 0)
     )
 
 
+def lead_junior_calls(calls: DataFrame, with_latest: bool = False) -> DataFrame:
+    """One row per (lead, calling junior) summing up their calls; the grain several reductions share.
+
+    ``lead_id, jnr_sm_id, converts, start_date, end_date`` and, with
+    ``with_latest``, ``pick``. Calls without a lead are left out; a NULL
+    junior is a row of its own. ``converts`` is 1 when the junior made a
+    conversion call to the lead; ``start_date`` is the first successful
+    introduction and ``end_date`` the last conversion of that junior; ``pick``
+    is the junior's latest successful call to the lead in the order of
+    :func:`latest_state` with unlisted reasons last. Because ``min`` and
+    ``max`` compose, :func:`converted_from`, :func:`latest_from`,
+    :func:`team_counts_from` and :func:`aging_from` give from this one
+    aggregate exactly what the operators give from the call log.
+    """
+    ok = successful_call()
+    reason, day = F.col("call_reason"), F.col("call_done_date")
+    aggs = [
+        F.max(conversion_call().cast("int")).alias("converts"),
+        F.min(F.when(ok & (reason == INTRODUCTION_REASON), day)).alias("start_date"),
+        F.max(F.when(ok & (reason == CONVERSION_REASON), day)).alias("end_date"),
+    ]
+    if with_latest:
+        aggs.append(F.min(F.when(ok, latest_call_order(calls, UNLISTED_LAST))).alias("pick"))
+    return calls.where(F.col("lead_id").isNotNull()).groupBy("lead_id", "jnr_sm_id").agg(*aggs)
+
+
+def converted_from(summary: DataFrame) -> DataFrame:
+    """:func:`converted_leads` from :func:`lead_junior_calls`."""
+    return summary.where(F.col("converts") == 1).select("lead_id").distinct()
+
+
+def latest_from(summary: DataFrame) -> DataFrame:
+    """:func:`latest_state` (unlisted reasons last) from :func:`lead_junior_calls` with ``pick``."""
+    picked = summary.where(F.col("pick").isNotNull()).groupBy("lead_id").agg(F.min("pick").alias("pick"))
+    return _unpack_pick(picked)
+
+
 def one_row(df: DataFrame, *aggs: Column) -> DataFrame:
     """A global aggregate: always exactly one row, even on empty input."""
     return df.agg(*aggs)

@@ -2,87 +2,91 @@
 
 Reports that need one of these reductions take an optional ``shared``
 argument. Without it a report derives what it needs from the call log
-itself. With it, all reports read the same reduction, so a job that builds
-many reports, such as the report refresh, passes over the call log once per
-reduction instead of once per report. :meth:`CallReductions.written` writes
-each reduction to a folder on shared storage and reads it back, which also
-cuts the lineage: a lost executor then costs a re-read of the small written
-tables, not another pass over the call log.
+itself. With it, all reports read the same reductions, so a job that builds
+many reports, such as the report refresh, does not pass over the call log
+once per report. :meth:`CallReductions.written` reduces the call log once to
+one row per (lead, calling junior), from which every shared reduction
+follows (:func:`~leadflow.operators.funnel.lead_junior_calls`), writes that
+summary to a folder on shared storage and reads it back. Writing it also cuts
+the lineage: a lost executor then costs a re-read of the written summary, not
+another pass over the call log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame
 
-from leadflow.operators.funnel import UNLISTED_LAST, converted_leads, latest_state, lead_aging, team_lead_counts
+from leadflow.operators.funnel import (
+    UNLISTED_LAST,
+    aging_from,
+    converted_from,
+    converted_leads,
+    latest_from,
+    latest_state,
+    lead_aging,
+    lead_junior_calls,
+    team_counts_from,
+    team_lead_counts,
+)
 
 
 class CallReductions:
-    """Lazily derived reductions of one call log (and its assignments), each built at most once.
+    """The shared reductions of one call log (and its assignments).
 
     ``converted``: distinct converted leads; ``latest``: each lead's latest
     successful call, unlisted reasons last; ``team_counts``: distinct leads
     called and converted per (senior, junior), which needs the assignments;
     ``aging``: days from introduction to conversion per (junior, lead).
-    """
 
-    NAMES = ("converted", "latest", "team_counts", "aging")
+    Given a ``summary`` from :func:`~leadflow.operators.funnel.lead_junior_calls`,
+    every reduction is derived from it (``latest`` only if it has ``pick``);
+    otherwise each is derived from the call log by its own operator.
+    """
 
-    def __init__(self, calls: DataFrame, assignments: DataFrame | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+    def __init__(self, calls: DataFrame, assignments: DataFrame | None = None, summary: DataFrame | None = None):
         self.calls = calls
         self.assignments = assignments
-        self._frames = dict(frames or {})
-
-    def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = build()
-        return self._frames[name]
+        self.summary = summary
 
     @property
     def converted(self) -> DataFrame:
-        return self._get("converted", lambda: converted_leads(self.calls))
+        if self.summary is not None:
+            return converted_from(self.summary)
+        return converted_leads(self.calls)
 
     @property
     def latest(self) -> DataFrame:
-        return self._get("latest", lambda: latest_state(self.calls, unlisted=UNLISTED_LAST))
+        if self.summary is not None and "pick" in self.summary.columns:
+            return latest_from(self.summary)
+        return latest_state(self.calls, unlisted=UNLISTED_LAST)
 
     @property
     def team_counts(self) -> DataFrame:
-        if self.assignments is None and "team_counts" not in self._frames:
+        if self.assignments is None:
             raise ValueError("team lead counts need the assignments")
-        return self._get("team_counts", lambda: team_lead_counts(self.calls, self.assignments))
+        if self.summary is not None:
+            return team_counts_from(self.summary, self.assignments)
+        return team_lead_counts(self.calls, self.assignments)
 
     @property
     def aging(self) -> DataFrame:
-        return self._get("aging", lambda: lead_aging(self.calls))
+        if self.summary is not None:
+            return aging_from(self.summary)
+        return lead_aging(self.calls)
 
-    def written(self, folder: str, parallel_jobs: int = 4) -> CallReductions:
-        """Write every reduction to ``folder/<name>`` and return reductions that read them back.
+    def written(self, folder: str) -> CallReductions:
+        """Reduce the call log once, write the summary to ``folder/lead_junior`` and derive from it.
 
-        ``folder`` must not exist yet: each reduction is written once, with
+        ``folder`` must not exist yet: the summary is written once, with
         Spark's commit protocol, and nothing there is replaced.
         """
-        spark = self.calls.sparkSession
-        root = folder.rstrip("/")
-        names = [n for n in self.NAMES if n != "team_counts" or self.assignments is not None
-                 or "team_counts" in self._frames]
-
-        def write(name: str) -> str:
-            path = f"{root}/{name}"
-            getattr(self, name).write.mode("errorifexists").parquet(path)
-            return path
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-            paths = list(pool.map(write, names))
-        frames = {name: spark.read.parquet(path) for name, path in zip(names, paths)}
-        return CallReductions(self.calls, self.assignments, frames)
+        path = f"{folder.rstrip('/')}/lead_junior"
+        lead_junior_calls(self.calls, with_latest=True).write.mode("errorifexists").parquet(path)
+        summary = self.calls.sparkSession.read.parquet(path)
+        return CallReductions(self.calls, self.assignments, summary)
 
 
 def reductions(calls: DataFrame, assignments: DataFrame | None = None,
                shared: CallReductions | None = None) -> CallReductions:
-    """``shared`` if given, else fresh reductions of ``calls`` (and ``assignments``)."""
+    """``shared`` if given, else reductions derived from ``calls`` (and ``assignments``) directly."""
     return shared if shared is not None else CallReductions(calls, assignments)

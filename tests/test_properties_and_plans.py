@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from leadflow import jobs
 from leadflow.functions.vocabulary import REASON_PRIORITY
+from leadflow.operators.funnel import lead_junior_calls
 from leadflow.operators.shared import CallReductions
 from leadflow.plans import business, leadership, managers
 from leadflow.sources.tables import CALLS_SCHEMA, read_table, read_tables
@@ -187,3 +188,12 @@ def test_team_counts_need_the_assignments(spark, odd_dir):
     calls = read_tables(spark, odd_dir).calls
     with pytest.raises(ValueError):
         CallReductions(calls).team_counts
+
+
+def test_reductions_from_the_lead_junior_summary_equal_the_operators(spark, odd_dir):
+    tables = read_tables(spark, odd_dir)
+    direct = CallReductions(tables.calls, tables.assignments)
+    summary = lead_junior_calls(tables.calls, with_latest=True)
+    derived = CallReductions(tables.calls, tables.assignments, summary)
+    for name in ("converted", "latest", "team_counts", "aging"):
+        assert bag(getattr(derived, name)) == bag(getattr(direct, name)), name
