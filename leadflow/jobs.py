@@ -249,6 +249,10 @@ def lead_reentry_conversion(spark, tables_dir):
     return insights.lead_reentry_conversion(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "calls"))
 
 
+def junior_response_time(spark, tables_dir):
+    return insights.junior_response_time(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
+
+
 def lead_profile(spark, tables_dir):
     t = read_tables(spark, tables_dir, ("leads", "calls", "demos", "assignments"))
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)

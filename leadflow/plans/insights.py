@@ -648,3 +648,45 @@ def lead_reentry_conversion(leads: DataFrame, calls: DataFrame) -> DataFrame:
         F.count("*").alias("leads"), F.count("converts").alias("converted")
     )
     return per_group.select("reentered", "leads", "converted", whole_percent("converted", "leads").alias("conversion_pct"))
+
+
+def junior_response_time(assignments: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per assigned junior, how many days pass from an assignment to the junior's first call.
+
+    ``jnr_sm_id, assignments, answered, median_days, avg_days``. An
+    assignment is a distinct (lead, junior, assigned date) of the assignment
+    rows, all three non-NULL. It is answered when the junior called the lead
+    (any status) on or after the assigned day; its response time is the days
+    from the assigned day to the first such call. ``median_days``
+    (interpolated) and ``avg_days`` are over answered assignments, NULL when
+    there is none. Calls by other juniors do not answer an assignment.
+
+    Calls are reduced to distinct (lead, junior, day) rows on the map side
+    before the join with the assignments on (lead, junior), so a lead with
+    very many calls joins as at most one row per junior and day.
+    """
+    units = (
+        assignments.where(F.col("lead_id").isNotNull() & F.col("jnr_sm_id").isNotNull()
+                          & F.col("assigned_date").isNotNull())
+        .select("lead_id", "jnr_sm_id", "assigned_date")
+        .distinct()
+    )
+    call_days = (
+        calls.where(F.col("lead_id").isNotNull() & F.col("jnr_sm_id").isNotNull()
+                    & F.col("call_done_date").isNotNull())
+        .select("lead_id", "jnr_sm_id", "call_done_date")
+        .distinct()
+    )
+    first_call = (
+        units.join(call_days, ["lead_id", "jnr_sm_id"], "left")
+        .groupBy("lead_id", "jnr_sm_id", "assigned_date")
+        .agg(F.min(F.when(F.col("call_done_date") >= F.col("assigned_date"), F.col("call_done_date")))
+             .alias("first_call"))
+    )
+    days = day_difference("assigned_date", "first_call")
+    return first_call.groupBy("jnr_sm_id").agg(
+        F.count("*").alias("assignments"),
+        F.count("first_call").alias("answered"),
+        F.median(days).cast("double").alias("median_days"),
+        F.avg(days).alias("avg_days"),
+    )

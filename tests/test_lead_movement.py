@@ -3,7 +3,8 @@
 Time between stages, the effect of a junior change, refusals per channel,
 who called the assigned leads, the calls it took to convert, conversion by
 registration month, by how much of the demo a lead watched, by demo language
-and by re-entry, and the gaps between a junior's calls to a lead.
+and by re-entry, the gaps between a junior's calls to a lead, and how soon
+juniors call the leads assigned to them.
 
 The rows are small and made up for these tests; each carries one of the odd
 cases the reports must handle: re-sent copies, NULL keys and dates, status
@@ -16,7 +17,13 @@ import datetime as dt
 from collections import Counter
 
 from leadflow.plans import insights
-from leadflow.sources.tables import CALLS_SCHEMA, DEMOS_SCHEMA, LEADS_SCHEMA, OBJECTIONS_SCHEMA
+from leadflow.sources.tables import (
+    ASSIGNMENTS_SCHEMA,
+    CALLS_SCHEMA,
+    DEMOS_SCHEMA,
+    LEADS_SCHEMA,
+    OBJECTIONS_SCHEMA,
+)
 from tests.conftest import build_tables
 
 
@@ -300,3 +307,33 @@ def test_lead_reentry_conversion_ignores_copied_rows(spark):
                            (2, 3, "successful", "successful_conversion", dt.date(2024, 3, 1))])
     got = rows(insights.lead_reentry_conversion(leads, calls))
     assert got == Counter({(True, 1, 1, 100): 1, (False, 3, 1, 33): 1})
+
+
+def test_junior_response_time_counts_days_to_the_assigned_juniors_first_call(spark):
+    raw = [
+        ("S1", "J1", 1, 1, 1), ("S1", "J1", 1, 1, 1),  # a copied row
+        ("S1", "J1", 2, 1, 10),  # reassigned to the same junior later
+        ("S1", "J2", 1, 2, 4),
+        ("S1", "J2", 1, 3, 4),
+        ("S1", None, 1, 4, 1),
+        ("S1", "J2", 1, 5, None),
+        ("S2", "J3", 1, 6, 1),
+    ]
+    assignments = spark.createDataFrame(
+        [(*r[:4], None if r[4] is None else dt.date(2024, 1, r[4])) for r in raw], ASSIGNMENTS_SCHEMA
+    )
+    calls = build_tables(spark, calls=[
+        (1, "J1", 3, "lead", "unsuccessful", "lead_introduction"),
+        (1, "J1", 5, "lead", "successful", "lead_introduction"),
+        (1, "J1", 12, "awareness", "successful", "demo_schedule"),
+        (2, "J2", 2, "lead", "successful", "lead_introduction"),  # before the assignment
+        (2, "J1", 6, "lead", "successful", "lead_introduction"),  # another junior
+        (3, "J2", 4, "lead", "successful", "lead_introduction"),  # the same day
+        (3, "J2", None, "lead", "successful", "lead_introduction"),
+    ]).calls
+    got = rows(insights.junior_response_time(assignments, calls))
+    assert got == Counter({
+        ("J1", 2, 2, 2.0, 2.0): 1,
+        ("J2", 2, 1, 0.0, 0.0): 1,
+        ("J3", 1, 0, None, None): 1,
+    })
