@@ -253,6 +253,14 @@ def junior_response_time(spark, tables_dir):
     return insights.junior_response_time(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
 
 
+def stage_regression_leads(spark, tables_dir):
+    return insights.stage_regression_leads(_t(spark, tables_dir, "calls"))
+
+
+def senior_cycle_trend(spark, tables_dir):
+    return insights.senior_cycle_trend(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
+
+
 def lead_profile(spark, tables_dir):
     t = read_tables(spark, tables_dir, ("leads", "calls", "demos", "assignments"))
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)

@@ -690,3 +690,67 @@ def junior_response_time(assignments: DataFrame, calls: DataFrame) -> DataFrame:
         F.median(days).cast("double").alias("median_days"),
         F.avg(days).alias("avg_days"),
     )
+
+
+def stage_rank(stage: Column | str = "lead_stage") -> Column:
+    """Position 1-4 of a lead stage in the funnel; NULL for any other or NULL stage."""
+    c = F.col(stage) if isinstance(stage, str) else stage
+    expr = None
+    for rank, name in enumerate(FUNNEL_STAGES, start=1):
+        expr = F.when(c == name, rank) if expr is None else expr.when(c == name, rank)
+    return expr
+
+
+def stage_regression_leads(calls: DataFrame) -> DataFrame:
+    """Leads whose current stage lies behind the furthest stage they had reached.
+
+    ``lead_id, furthest_stage, current_stage, latest_call_date``. The current
+    stage is that of the lead's latest successful call, picked as in
+    :func:`latest_successful_call` (unlisted reasons last on a date tie); the
+    furthest stage is the most advanced of the four funnel stages among all
+    its successful calls. Leads whose latest call has no funnel stage are left
+    out, as are leads at their furthest stage.
+
+    Both come from one aggregate per lead, combined on the map side.
+    """
+    per_lead = (
+        calls.where(successful_call() & F.col("lead_id").isNotNull())
+        .groupBy("lead_id")
+        .agg(F.max(stage_rank()).alias("furthest"), F.min(latest_call_order(calls, UNLISTED_LAST)).alias("pick"))
+    )
+    stages = F.array(*[F.lit(s) for s in FUNNEL_STAGES])
+    current = stage_rank(F.col("pick.stage"))
+    return per_lead.where(current < F.col("furthest")).select(
+        "lead_id",
+        F.element_at(stages, F.col("furthest")).alias("furthest_stage"),
+        F.col("pick.stage").alias("current_stage"),
+        F.col("pick.call_done_date").alias("latest_call_date"),
+    )
+
+
+def senior_cycle_trend(assignments: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per senior and cycle, the conversion percentage and its change since the senior's previous cycle.
+
+    ``snr_sm_id, cycle, leads_assigned, leads_converted, conversion_pct,
+    previous_cycle, change_pct``. Leads are the distinct leads assigned under
+    the senior in the cycle, converted if they ever converted (as in
+    :func:`cycle_senior_conversions`); ``conversion_pct`` is whole. The
+    previous cycle is the senior's latest earlier cycle with assignments, and
+    ``change_pct`` is the difference of the two whole percentages, NULL for a
+    senior's first cycle. Rows with a NULL cycle are left out; the NULL senior
+    is a group. The window runs over one row per (senior, cycle).
+    """
+    counts = conversion_by(
+        assignments.where(F.col("cycle").isNotNull()).select("cycle", "snr_sm_id", "lead_id"),
+        ["snr_sm_id", "cycle"], converted_leads(calls),
+    )
+    per_cycle = counts.select(
+        "snr_sm_id", "cycle", F.col("total").alias("leads_assigned"), F.col("converted").alias("leads_converted"),
+        whole_percent("converted", "total").alias("conversion_pct"),
+    )
+    by_senior = Window.partitionBy("snr_sm_id").orderBy("cycle")
+    return per_cycle.select(
+        "*",
+        F.lag("cycle").over(by_senior).alias("previous_cycle"),
+        (F.col("conversion_pct") - F.lag("conversion_pct").over(by_senior)).alias("change_pct"),
+    )

@@ -3,8 +3,9 @@
 Time between stages, the effect of a junior change, refusals per channel,
 who called the assigned leads, the calls it took to convert, conversion by
 registration month, by how much of the demo a lead watched, by demo language
-and by re-entry, the gaps between a junior's calls to a lead, and how soon
-juniors call the leads assigned to them.
+and by re-entry, the gaps between a junior's calls to a lead, how soon
+juniors call the leads assigned to them, leads that fell behind their furthest
+stage, and each senior's conversion trend over cycles.
 
 The rows are small and made up for these tests; each carries one of the odd
 cases the reports must handle: re-sent copies, NULL keys and dates, status
@@ -24,7 +25,7 @@ from leadflow.sources.tables import (
     LEADS_SCHEMA,
     OBJECTIONS_SCHEMA,
 )
-from tests.conftest import build_tables
+from tests.conftest import CALLS_ROWS, build_tables
 
 
 def rows(df):
@@ -337,3 +338,42 @@ def test_junior_response_time_counts_days_to_the_assigned_juniors_first_call(spa
         ("J2", 2, 1, 0.0, 0.0): 1,
         ("J3", 1, 0, None, None): 1,
     })
+
+
+def test_stage_regression_leads_finds_leads_behind_their_furthest_stage(spark):
+    extra = [
+        (10, "J1", 1, "lead", "successful", "lead_introduction"),
+        (10, "J1", 2, "awareness", "successful", "demo_schedule"),
+        (10, "J1", 3, None, "successful", "callback"),  # latest call without a stage: left out
+        (11, "J1", 1, "consideration", "successful", "followup_for_consideration"),
+        (11, "J1", 2, "Lead", "successful", "callback"),  # not a funnel stage: left out
+        (12, "J1", 1, "consideration", "successful", "followup_for_consideration"),
+        (12, "J1", 2, "lead", "successful", "callback"),
+        (12, "J1", 3, "conversion", "unsuccessful", "successful_conversion"),  # failed: ignored
+    ]
+    t = build_tables(spark, calls=CALLS_ROWS + extra)
+    got = rows(insights.stage_regression_leads(t.calls))
+    # Lead 2 converts, then is called again at consideration.
+    assert got == Counter({
+        (2, "conversion", "consideration", dt.date(2024, 1, 6)): 1,
+        (12, "consideration", "lead", dt.date(2024, 1, 2)): 1,
+    })
+
+
+def test_senior_cycle_trend_compares_each_cycle_with_the_seniors_previous_one(spark):
+    assignments = [
+        ("S1", "J1", 1, 1), ("S1", "J1", 1, 2),
+        ("S1", "J1", 3, 3), ("S1", "J2", 3, 4),  # no cycle 2 for this senior
+        ("S1", "J2", None, 5),  # no cycle: left out
+        ("S2", "J3", 2, 6),
+        (None, "J4", 1, 7),
+    ]
+    calls = [(lead, "J1", 4, "conversion", "successful", "successful_conversion") for lead in (1, 3, 4)]
+    t = build_tables(spark, calls=calls, assignments=assignments)
+    got = rows(insights.senior_cycle_trend(t.assignments, t.calls))
+    assert got == Counter({
+        ("S1", 1, 2, 1, 50, None, None): 1,
+        ("S1", 3, 2, 2, 100, 1, 50): 1,
+        ("S2", 2, 1, 0, 0, None, None): 1,
+        (None, 1, 1, 0, 0, None, None): 1,
+    })
