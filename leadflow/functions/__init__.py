@@ -3,6 +3,7 @@
 from leadflow.functions.vocabulary import (
     CONVERSION_REASON,
     EARLY_STAGES,
+    FUNNEL_STAGES,
     FUNNEL_STEPS,
     INTRODUCTION_REASON,
     REASON_PRIORITY,
@@ -16,7 +17,10 @@ from leadflow.functions.columns import (
     int_div,
     percent_2dp,
     reason_rank,
+    stage_rank,
     successful_call,
+    tidy_label,
+    tidy_reason,
     truncated_mean,
     whole_percent,
 )
@@ -24,6 +28,7 @@ from leadflow.functions.columns import (
 __all__ = [
     "CONVERSION_REASON",
     "EARLY_STAGES",
+    "FUNNEL_STAGES",
     "FUNNEL_STEPS",
     "INTRODUCTION_REASON",
     "REASON_PRIORITY",
@@ -35,7 +40,10 @@ __all__ = [
     "int_div",
     "percent_2dp",
     "reason_rank",
+    "stage_rank",
     "successful_call",
+    "tidy_label",
+    "tidy_reason",
     "truncated_mean",
     "whole_percent",
 ]

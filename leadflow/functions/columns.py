@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
 
-from leadflow.functions.vocabulary import CONVERSION_REASON, REASON_PRIORITY, SUCCESSFUL
+from leadflow.functions.vocabulary import CONVERSION_REASON, FUNNEL_STAGES, REASON_PRIORITY, SUCCESSFUL
 
 
 def _col(c: Column | str) -> Column:
@@ -92,3 +92,24 @@ def descending_key(c: Column | str, dtype: DataType) -> Column:
     if isinstance(dtype, DateType):
         return -F.unix_date(c)
     return -F.unix_micros(c.cast("timestamp"))
+
+
+def tidy_reason(reason: Column | str) -> Column:
+    """A refusal reason with runs of whitespace made one space, trimmed and lower-cased."""
+    c = _col(reason)
+    return F.lower(F.trim(F.regexp_replace(c, "[ \\t\\r\\n]+", " ")))
+
+
+def tidy_label(value: Column | str) -> Column:
+    """A short label with surrounding spaces removed and lower-cased, so case and spacing variants meet."""
+    c = _col(value)
+    return F.lower(F.trim(c))
+
+
+def stage_rank(stage: Column | str = "lead_stage") -> Column:
+    """Position 1-4 of a lead stage in the funnel; NULL for any other or NULL stage."""
+    c = _col(stage)
+    expr = None
+    for rank, name in enumerate(FUNNEL_STAGES, start=1):
+        expr = F.when(c == name, rank) if expr is None else expr.when(c == name, rank)
+    return expr

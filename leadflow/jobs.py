@@ -18,7 +18,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow import operators
-from leadflow.plans import approximate, business, insights, leadership, managers, quality, refresh
+from leadflow.plans import approximate, business, insights, journeys, leadership, managers, quality, refresh, teams
 from leadflow.sources import ingest
 from leadflow.sources.storage import job_dir
 from leadflow.sources.tables import read_table, read_tables, table_path
@@ -210,55 +210,55 @@ def junior_stage_success(spark, tables_dir):
 
 
 def stage_conversion_time(spark, tables_dir):
-    return insights.stage_conversion_time(_t(spark, tables_dir, "calls"))
+    return journeys.stage_conversion_time(_t(spark, tables_dir, "calls"))
 
 
 def junior_reassignment_effect(spark, tables_dir):
-    return insights.junior_reassignment_effect(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
+    return teams.junior_reassignment_effect(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
 
 
 def objection_by_source(spark, tables_dir):
-    return insights.objection_by_source(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "objections"))
+    return journeys.objection_by_source(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "objections"))
 
 
 def assignment_follow_through(spark, tables_dir):
-    return insights.assignment_follow_through(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
+    return teams.assignment_follow_through(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
 
 
 def conversion_effort(spark, tables_dir):
-    return insights.conversion_effort(_t(spark, tables_dir, "calls"))
+    return journeys.conversion_effort(_t(spark, tables_dir, "calls"))
 
 
 def registration_cohort_conversion(spark, tables_dir):
-    return insights.registration_cohort_conversion(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "calls"))
+    return journeys.registration_cohort_conversion(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "calls"))
 
 
 def demo_watch_conversion(spark, tables_dir):
-    return insights.demo_watch_conversion(_t(spark, tables_dir, "demos"), _t(spark, tables_dir, "calls"))
+    return journeys.demo_watch_conversion(_t(spark, tables_dir, "demos"), _t(spark, tables_dir, "calls"))
 
 
 def call_cadence_by_junior(spark, tables_dir):
-    return insights.call_cadence_by_junior(_t(spark, tables_dir, "calls"))
+    return teams.call_cadence_by_junior(_t(spark, tables_dir, "calls"))
 
 
 def demo_language_conversion(spark, tables_dir):
-    return insights.demo_language_conversion(_t(spark, tables_dir, "demos"), _t(spark, tables_dir, "calls"))
+    return journeys.demo_language_conversion(_t(spark, tables_dir, "demos"), _t(spark, tables_dir, "calls"))
 
 
 def lead_reentry_conversion(spark, tables_dir):
-    return insights.lead_reentry_conversion(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "calls"))
+    return journeys.lead_reentry_conversion(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "calls"))
 
 
 def junior_response_time(spark, tables_dir):
-    return insights.junior_response_time(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
+    return teams.junior_response_time(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
 
 
 def stage_regression_leads(spark, tables_dir):
-    return insights.stage_regression_leads(_t(spark, tables_dir, "calls"))
+    return journeys.stage_regression_leads(_t(spark, tables_dir, "calls"))
 
 
 def senior_cycle_trend(spark, tables_dir):
-    return insights.senior_cycle_trend(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
+    return teams.senior_cycle_trend(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
 
 
 def lead_profile(spark, tables_dir):

@@ -15,9 +15,11 @@ from leadflow.operators.funnel import (
     team_lead_counts,
 )
 from leadflow.operators.sequence import consecutive_pairs
+from leadflow.operators.shared import CallReductions
 from leadflow.operators.versions import latest_versions, merge_snapshot
 
 __all__ = [
+    "CallReductions",
     "UNLISTED_FIRST",
     "UNLISTED_LAST",
     "attach_scalars",

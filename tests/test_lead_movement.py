@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from leadflow.plans import insights
+from leadflow.plans import journeys, teams
 from leadflow.sources.tables import (
     ASSIGNMENTS_SCHEMA,
     CALLS_SCHEMA,
@@ -56,7 +56,7 @@ STAGE_CALLS = [
 
 def test_stage_conversion_time_spans_medians_and_out_of_order_leads(spark):
     t = build_tables(spark, calls=STAGE_CALLS)
-    got = rows(insights.stage_conversion_time(t.calls))
+    got = rows(journeys.stage_conversion_time(t.calls))
     # Spans lead -> awareness: 2, 4, 5 and 9 days; lead 5 goes backwards.
     assert got == Counter({
         ("lead", "awareness", 4, 4.5, 5.0, 1): 1,
@@ -66,7 +66,7 @@ def test_stage_conversion_time_spans_medians_and_out_of_order_leads(spark):
 
 
 def test_stage_conversion_time_on_the_golden_leads(golden):
-    got = rows(insights.stage_conversion_time(golden.calls))
+    got = rows(journeys.stage_conversion_time(golden.calls))
     # Lead 6 needs 2 days to awareness; lead 4 reaches consideration and
     # conversion on one day; lead 2 converts before its consideration call.
     assert got == Counter({
@@ -93,7 +93,7 @@ def test_junior_reassignment_effect_groups_leads_by_assignment_path(spark):
         (2, "J1", 4, "conversion", "Successful", "successful_conversion"),  # not exact: no conversion
     ]
     t = build_tables(spark, calls=calls, assignments=assignments)
-    got = rows(insights.junior_reassignment_effect(t.assignments, t.calls))
+    got = rows(teams.junior_reassignment_effect(t.assignments, t.calls))
     assert got == Counter({
         ("changed_junior", 1, 1, 100): 1,
         ("kept_junior", 1, 0, 0): 1,
@@ -114,7 +114,7 @@ def test_objection_by_source_tidies_reasons_and_counts_refusals_and_leads(spark)
         # Made-up free text for this test.
         (7, "Other: the fee is too high — can’t afford", None, None),
     ], OBJECTIONS_SCHEMA)
-    got = rows(insights.objection_by_source(t.leads, objections))
+    got = rows(journeys.objection_by_source(t.leads, objections))
     assert got == Counter({
         ("search", "demo", "price", 3, 2): 1,
         ("search", "consider", "too far", 1, 1): 1,
@@ -142,7 +142,7 @@ def test_assignment_follow_through_splits_assignments_by_who_called(spark):
         (None, "J2", 1, "lead", "successful", "lead_introduction"),
     ]
     t = build_tables(spark, calls=calls, assignments=assignments)
-    got = rows(insights.assignment_follow_through(t.assignments, t.calls))
+    got = rows(teams.assignment_follow_through(t.assignments, t.calls))
     assert got == Counter({
         ("S1", 1, 4, 1, 2, 1): 1,
         ("S1", 2, 1, 0, 1, 0): 1,
@@ -170,7 +170,7 @@ def test_conversion_effort_counts_distinct_calls_on_earlier_days(spark):
     calls = spark.createDataFrame(
         [(*r[:6], None if r[6] is None else dt.date(2024, 1, r[6]), ts) for r in raw], CALLS_SCHEMA
     )
-    got = rows(insights.conversion_effort(calls))
+    got = rows(journeys.conversion_effort(calls))
     assert got == Counter({
         (1, dt.date(2024, 1, 5), 3, 2, 2): 1,
         (2, dt.date(2024, 1, 2), 0, 0, 0): 1,
@@ -212,7 +212,7 @@ def test_registration_cohort_conversion_counts_each_current_lead_once(spark):
         (6, 7, *conversion, dt.date(2024, 9, 1)),
         (7, 8, *conversion, dt.date(2024, 1, 3)),  # not in the lead table
     ])
-    got = rows(insights.registration_cohort_conversion(leads, calls))
+    got = rows(journeys.registration_cohort_conversion(leads, calls))
     assert got == Counter({
         (dt.date(2024, 1, 1), 5, 1, 2, 3, 60): 1,
         (dt.date(2024, 2, 1), 2, 1, 1, 2, 100): 1,
@@ -233,7 +233,7 @@ def test_demo_watch_conversion_bands_leads_by_their_largest_share(spark):
         (8, day, "en", 74), (8, day, "en", 49),
     ], DEMOS_SCHEMA)
     calls = _calls(spark, [(n, lead, "successful", "successful_conversion", day) for n, lead in enumerate((1, 3, 5))])
-    got = rows(insights.demo_watch_conversion(demos, calls))
+    got = rows(journeys.demo_watch_conversion(demos, calls))
     assert got == Counter({
         ("75-100", 2, 1, 50): 1,
         ("unknown", 1, 0, 0): 1,
@@ -263,7 +263,7 @@ def test_call_cadence_by_junior_measures_gaps_between_call_days(spark):
         (5, "J3", 3, "lead", "successful", "lead_introduction"),
     ]
     t = build_tables(spark, calls=calls)
-    got = rows(insights.call_cadence_by_junior(t.calls))
+    got = rows(teams.call_cadence_by_junior(t.calls))
     assert got == Counter({
         ("J1", 2, 3, 3.0, 10 / 3, 6): 1,
         ("J2", 1, 1, 7.0, 7.0, 7): 1,
@@ -283,7 +283,7 @@ def test_demo_language_conversion_merges_spelling_variants(spark):
         (3, "J1", 4, "conversion", "successful", "successful_conversion"),
     ]
     t = build_tables(spark, demos=demos, calls=calls)
-    got = rows(insights.demo_language_conversion(t.demos, t.calls))
+    got = rows(journeys.demo_language_conversion(t.demos, t.calls))
     assert got == Counter({
         ("english", 3, 2, 66): 1,
         ("hindi", 1, 1, 100): 1,
@@ -306,7 +306,7 @@ def test_lead_reentry_conversion_ignores_copied_rows(spark):
     )
     calls = _calls(spark, [(1, 1, "successful", "successful_conversion", dt.date(2024, 3, 1)),
                            (2, 3, "successful", "successful_conversion", dt.date(2024, 3, 1))])
-    got = rows(insights.lead_reentry_conversion(leads, calls))
+    got = rows(journeys.lead_reentry_conversion(leads, calls))
     assert got == Counter({(True, 1, 1, 100): 1, (False, 3, 1, 33): 1})
 
 
@@ -332,7 +332,7 @@ def test_junior_response_time_counts_days_to_the_assigned_juniors_first_call(spa
         (3, "J2", 4, "lead", "successful", "lead_introduction"),  # the same day
         (3, "J2", None, "lead", "successful", "lead_introduction"),
     ]).calls
-    got = rows(insights.junior_response_time(assignments, calls))
+    got = rows(teams.junior_response_time(assignments, calls))
     assert got == Counter({
         ("J1", 2, 2, 2.0, 2.0): 1,
         ("J2", 2, 1, 0.0, 0.0): 1,
@@ -352,7 +352,7 @@ def test_stage_regression_leads_finds_leads_behind_their_furthest_stage(spark):
         (12, "J1", 3, "conversion", "unsuccessful", "successful_conversion"),  # failed: ignored
     ]
     t = build_tables(spark, calls=CALLS_ROWS + extra)
-    got = rows(insights.stage_regression_leads(t.calls))
+    got = rows(journeys.stage_regression_leads(t.calls))
     # Lead 2 converts, then is called again at consideration.
     assert got == Counter({
         (2, "conversion", "consideration", dt.date(2024, 1, 6)): 1,
@@ -370,7 +370,7 @@ def test_senior_cycle_trend_compares_each_cycle_with_the_seniors_previous_one(sp
     ]
     calls = [(lead, "J1", 4, "conversion", "successful", "successful_conversion") for lead in (1, 3, 4)]
     t = build_tables(spark, calls=calls, assignments=assignments)
-    got = rows(insights.senior_cycle_trend(t.assignments, t.calls))
+    got = rows(teams.senior_cycle_trend(t.assignments, t.calls))
     assert got == Counter({
         ("S1", 1, 2, 1, 50, None, None): 1,
         ("S1", 3, 2, 2, 100, 1, 50): 1,
