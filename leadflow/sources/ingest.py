@@ -2,10 +2,11 @@
 
 Every job checks the declared columns and types before reading any data
 (a missing or mistyped column fails the job), copies values unchanged, and
-routes rows without a ``lead_id`` to a quarantine table next to the clean
-one. Outputs are Parquet, written with Spark's commit protocol, and replaced
-on each run. The quarantine pass filters on ``lead_id IS NULL``, which the
-Parquet reader pushes down to skip row groups without NULLs.
+routes rows without a ``lead_id`` to a quarantine. The clean rows and the
+quarantine are written in one pass over the raw table, as the two partitions
+``rows=clean`` and ``rows=quarantine`` of ``<out>/<table>``; each partition
+folder is a Parquet table of its own. Outputs are written with Spark's commit
+protocol and replaced on each run.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators.versions import merge_snapshot
-from leadflow.sources.storage import read_latest, write_new_version
+from leadflow.sources.storage import path_exists, read_latest, write_new_version
 from leadflow.sources.tables import SCHEMAS, conform
 
-QUARANTINE_SUFFIX = "_quarantine"
+# The partition column that splits an ingest output, and its two values.
+SPLIT_COLUMN = "rows"
+CLEAN = "clean"
+QUARANTINE = "quarantine"
 
 
 def read_conformed(spark: SparkSession, source_path: str, table: str) -> DataFrame:
@@ -25,26 +29,34 @@ def read_conformed(spark: SparkSession, source_path: str, table: str) -> DataFra
     return conform(spark.read.parquet(source_path), SCHEMAS[table], table)
 
 
+def split_paths(table: str, out_dir: str) -> tuple[str, str]:
+    """The clean table and the quarantine written by an ingest job for ``table`` under ``out_dir``."""
+    root = f"{out_dir.rstrip('/')}/{table}"
+    return f"{root}/{SPLIT_COLUMN}={CLEAN}", f"{root}/{SPLIT_COLUMN}={QUARANTINE}"
+
+
 def _split_and_write(rows: DataFrame, table: str, out_dir: str, dedupe_key: str | None = None,
                      partition_by: str | None = None) -> tuple[str, str]:
-    clean_path = f"{out_dir.rstrip('/')}/{table}"
-    quarantine_path = f"{clean_path}{QUARANTINE_SUFFIX}"
-    clean = rows.where(F.col("lead_id").isNotNull())
-    quarantined = rows.where(F.col("lead_id").isNull())
+    """Write rows with a lead id and the quarantine of the others in one pass; return both paths.
+
+    With ``dedupe_key``, rows sharing the key are kept once on each side;
+    the deduplication shuffles on the key, which has no hot values.
+    """
+    flagged = rows.withColumn(
+        SPLIT_COLUMN, F.when(F.col("lead_id").isNull(), F.lit(QUARANTINE)).otherwise(F.lit(CLEAN))
+    )
     if dedupe_key:
-        clean = clean.dropDuplicates([dedupe_key])
-        quarantined = quarantined.dropDuplicates([dedupe_key])
-    writer = clean.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(clean_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    return clean_path, quarantine_path
+        flagged = flagged.dropDuplicates([dedupe_key, SPLIT_COLUMN])
+    parts = [SPLIT_COLUMN, *([partition_by] if partition_by else [])]
+    flagged.write.mode("overwrite").partitionBy(*parts).parquet(f"{out_dir.rstrip('/')}/{table}")
+    return split_paths(table, out_dir)
 
 
 def read_clean(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read a written clean table back in its declared schema and column order."""
+    """Read a written table back in its declared schema and column order (empty if nothing was written)."""
     schema = SCHEMAS[table]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -81,9 +93,9 @@ def ingest_objections(spark: SparkSession, source_path: str, out_dir: str) -> Da
 def ingest_assignments(spark: SparkSession, source_path: str, out_dir: str) -> DataFrame:
     """Validate raw assignments and write all of them, laid out by ``cycle``.
 
-    Rows with a NULL senior or cycle are kept (the reports group them); the
-    NULL cycle gets its own partition folder. Assignments always name a lead,
-    so the quarantine is normally empty.
+    Every row is kept, repeated rows and rows with a NULL senior or cycle
+    included (the reports group them), so there is no quarantine; the NULL
+    cycle gets its own partition folder.
     """
     rows = read_conformed(spark, source_path, "assignments")
     path = f"{out_dir.rstrip('/')}/assignments"

@@ -93,3 +93,18 @@ def test_lead_snapshot_is_idempotent_and_newest_wins(spark, odd_dir):
         "current_city", F.lit("Elsewhere")
     )
     assert bag(ingest.refresh_lead_snapshot(spark, older, snapshot)) == expected
+
+
+def test_call_ingest_splits_clean_calls_and_quarantine_in_one_output(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "calls")
+    out = tempfile.mkdtemp(prefix="ingest-")
+    clean = ingest.ingest_calls(spark, table_path(odd_dir, "calls"), out)
+    _, quarantine_path = ingest.split_paths("calls", out)
+    quarantine = ingest.read_clean(spark, "calls", quarantine_path)
+    assert clean.where(F.col("lead_id").isNull()).count() == 0
+    assert quarantine.where(F.col("lead_id").isNotNull()).count() == 0
+    # One row per call id on each side; together they hold every call id of the input.
+    for side in (clean, quarantine):
+        assert side.count() == side.select("call_id").distinct().count()
+    assert bag(quarantine) == bag(raw.where(F.col("lead_id").isNull()).distinct())
+    assert clean.count() + quarantine.count() == raw.select("call_id").distinct().count()
