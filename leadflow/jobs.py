@@ -414,7 +414,8 @@ def main(argv: list[str]) -> int:
         return 2
     name, tables_dir, output = argv
     job = globals().get(name)
-    if job is None or name.startswith("_") or name == "main":
+    # Only the query functions defined here, not the names this module imports.
+    if not callable(job) or getattr(job, "__module__", None) != __name__ or name.startswith("_") or name == "main":
         print(f"unknown query {name!r}", file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName(f"leadflow-{name}").getOrCreate()
