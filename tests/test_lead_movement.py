@@ -377,3 +377,27 @@ def test_senior_cycle_trend_compares_each_cycle_with_the_seniors_previous_one(sp
         ("S2", 2, 1, 0, 0, None, None): 1,
         (None, 1, 1, 0, 0, None, None): 1,
     })
+
+
+def test_empty_tables_give_empty_analyses(spark):
+    t = build_tables(spark, leads=[], demos=[], calls=[], objections=[], assignments=[])
+    assert rows(journeys.stage_conversion_time(t.calls)) == Counter({
+        ("lead", "awareness", 0, None, None, 0): 1,
+        ("awareness", "consideration", 0, None, None, 0): 1,
+        ("consideration", "conversion", 0, None, None, 0): 1,
+    })
+    for df in (
+        journeys.objection_by_source(t.leads, t.objections),
+        journeys.conversion_effort(t.calls),
+        journeys.registration_cohort_conversion(t.leads, t.calls),
+        journeys.demo_watch_conversion(t.demos, t.calls),
+        journeys.demo_language_conversion(t.demos, t.calls),
+        journeys.lead_reentry_conversion(t.leads, t.calls),
+        journeys.stage_regression_leads(t.calls),
+        teams.junior_reassignment_effect(t.assignments, t.calls),
+        teams.assignment_follow_through(t.assignments, t.calls),
+        teams.call_cadence_by_junior(t.calls),
+        teams.junior_response_time(t.assignments, t.calls),
+        teams.senior_cycle_trend(t.assignments, t.calls),
+    ):
+        assert df.collect() == []
