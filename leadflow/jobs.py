@@ -261,6 +261,14 @@ def senior_cycle_trend(spark, tables_dir):
     return teams.senior_cycle_trend(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "calls"))
 
 
+def objection_after_demo(spark, tables_dir):
+    return journeys.objection_after_demo(_t(spark, tables_dir, "objections"), _t(spark, tables_dir, "demos"))
+
+
+def source_cycle_mix(spark, tables_dir):
+    return teams.source_cycle_mix(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "leads"))
+
+
 def lead_profile(spark, tables_dir):
     t = read_tables(spark, tables_dir, ("leads", "calls", "demos", "assignments"))
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)

@@ -271,3 +271,32 @@ def stage_regression_leads(calls: DataFrame) -> DataFrame:
         F.col("pick.stage").alias("current_stage"),
         F.col("pick.call_done_date").alias("latest_call_date"),
     )
+
+
+def objection_after_demo(objections: DataFrame, demos: DataFrame) -> DataFrame:
+    """Refusal reasons of leads that watched a demo against leads that did not.
+
+    ``has_demo, step, reason, refusals, leads``. Each non-NULL reason of each
+    refusal row counts once in ``refusals`` (copies of a row included) and
+    ``leads`` counts the distinct leads giving it; reasons are compared after
+    :func:`~leadflow.functions.columns.tidy_reason`. A lead has a demo when
+    it has any viewing row. Rows without a lead id are left out.
+
+    Refusals are counted per (lead, step, reason) on the map side, and the
+    viewings reduced to distinct leads, before the join by lead.
+    """
+    named = objections.where(F.col("lead_id").isNotNull()).select(
+        "lead_id", *[F.col(column).alias(step) for step, column in OBJECTION_STEPS]
+    )
+    values = named.unpivot(["lead_id"], [step for step, _ in OBJECTION_STEPS], "step", "reason")
+    per_lead = (
+        values.where(F.col("reason").isNotNull())
+        .groupBy("lead_id", "step", tidy_reason("reason").alias("reason"))
+        .agg(F.count("*").alias("n"))
+    )
+    watched = demos.where(F.col("lead_id").isNotNull()).select("lead_id").distinct().withColumn("seen", F.lit(True))
+    return (
+        per_lead.join(watched, "lead_id", "left")
+        .groupBy(F.coalesce(F.col("seen"), F.lit(False)).alias("has_demo"), "step", "reason")
+        .agg(F.sum("n").alias("refusals"), F.count("*").alias("leads"))
+    )

@@ -1,4 +1,4 @@
-"""How juniors and seniors work their leads: follow-through, cadence, response time, trends.
+"""How juniors and seniors work their leads: follow-through, cadence, response time, trends, lead mix.
 
 Each analysis reduces the call log to the grain it needs, (lead, junior) or
 (junior, lead, day), with aggregates combined on the map side before any join
@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.columns import day_difference, whole_percent
+from leadflow.functions.columns import day_difference, percent_2dp, whole_percent
 from leadflow.operators.funnel import conversion_by, converted_leads
+from leadflow.operators.versions import latest_versions
 
 
 def junior_reassignment_effect(assignments: DataFrame, calls: DataFrame) -> DataFrame:
@@ -187,3 +188,23 @@ def senior_cycle_trend(assignments: DataFrame, calls: DataFrame) -> DataFrame:
         F.lag("cycle").over(by_senior).alias("previous_cycle"),
         (F.col("conversion_pct") - F.lag("conversion_pct").over(by_senior)).alias("change_pct"),
     )
+
+
+def source_cycle_mix(assignments: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per assignment cycle, how the assigned leads split over acquisition channels.
+
+    ``cycle, lead_gen_source, leads, share_pct``. Leads are the distinct
+    leads assigned in the cycle; a lead's channel is that of its current row
+    (the latest version, as in the lead snapshot), NULL when the lead has no
+    row or no channel. ``share_pct`` is the percentage of the cycle's assigned
+    leads, rounded half away from zero to two places. The NULL cycle is a
+    group. The cycle total is a window over one row per (cycle, channel).
+    """
+    assigned = assignments.where(F.col("lead_id").isNotNull()).select("cycle", "lead_id").distinct()
+    channel = latest_versions(leads, "lead_id", "updated_at").select("lead_id", "lead_gen_source")
+    per_channel = assigned.join(channel, "lead_id", "left").groupBy("cycle", "lead_gen_source").agg(
+        F.count("*").alias("leads")
+    )
+    cycle_total = F.sum("leads").over(Window.partitionBy("cycle"))
+    return per_channel.select("cycle", "lead_gen_source", "leads",
+                              percent_2dp(F.col("leads"), cycle_total).alias("share_pct"))

@@ -5,7 +5,8 @@ who called the assigned leads, the calls it took to convert, conversion by
 registration month, by how much of the demo a lead watched, by demo language
 and by re-entry, the gaps between a junior's calls to a lead, how soon
 juniors call the leads assigned to them, leads that fell behind their furthest
-stage, and each senior's conversion trend over cycles.
+stage, each senior's conversion trend over cycles, refusals
+against demo viewing, and each cycle's mix of channels.
 
 The rows are small and made up for these tests; each carries one of the odd
 cases the reports must handle: re-sent copies, NULL keys and dates, status
@@ -401,3 +402,37 @@ def test_empty_tables_give_empty_analyses(spark):
         teams.senior_cycle_trend(t.assignments, t.calls),
     ):
         assert df.collect() == []
+
+
+def test_objection_after_demo_splits_refusals_by_demo_viewing(spark):
+    objections = spark.createDataFrame([
+        (1, "Price", None, None),
+        (1, "Price", None, None),  # a copied row
+        (2, "price", "Too far", None),
+        (3, None, None, "Timing"),
+        (None, "price", None, None),
+    ], OBJECTIONS_SCHEMA)
+    t = build_tables(spark, demos=[(1, "en", 40), (1, "en", 90), (None, "en", 10)])
+    got = rows(journeys.objection_after_demo(objections, t.demos))
+    assert got == Counter({
+        (True, "demo", "price", 2, 1): 1,
+        (False, "demo", "price", 1, 1): 1,
+        (False, "consider", "too far", 1, 1): 1,
+        (False, "convert", "timing", 1, 1): 1,
+    })
+
+
+def test_source_cycle_mix_shares_each_cycles_leads_over_channels(spark):
+    assignments = [
+        ("S1", "J1", 1, 1), ("S1", "J1", 1, 2), ("S1", "J1", 1, 3), ("S1", "J2", 1, 4),
+        ("S2", "J3", 2, 5), ("S2", "J3", 2, 7), ("S2", "J5", 2, 8),
+        ("S3", "J4", 3, 6), ("S3", "J4", 3, 6),  # a copied row
+        ("S3", "J4", 3, 99),  # a lead absent from the lead table
+    ]
+    t = build_tables(spark, assignments=assignments)
+    got = rows(teams.source_cycle_mix(t.assignments, t.leads))
+    assert got == Counter({
+        (1, "search", 2, 50.0): 1, (1, "ads", 2, 50.0): 1,
+        (2, "referral", 2, 66.67): 1, (2, "ads", 1, 33.33): 1,
+        (3, "search", 1, 50.0): 1, (3, None, 1, 50.0): 1,
+    })
