@@ -7,13 +7,15 @@ many reports, such as the report refresh, does not pass over the call log
 once per report. :meth:`CallReductions.written` reduces the call log once to
 one row per (lead, calling junior), from which every shared reduction
 follows (:func:`~leadflow.operators.funnel.lead_junior_calls`), writes that
-summary to a folder on shared storage and reads it back. Writing it also cuts
-the lineage: a lost executor then costs a re-read of the written summary, not
-another pass over the call log.
+summary and each reduction derived from it to a folder on shared storage and
+reads them back. Writing them also cuts the lineage: a lost executor then
+costs a re-read of small written tables, not another pass over the call log.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from leadflow.operators.funnel import (
@@ -43,25 +45,35 @@ class CallReductions:
     otherwise each is derived from the call log by its own operator.
     """
 
-    def __init__(self, calls: DataFrame, assignments: DataFrame | None = None, summary: DataFrame | None = None):
+    NAMES = ("converted", "latest", "team_counts", "aging")
+
+    def __init__(self, calls: DataFrame, assignments: DataFrame | None = None, summary: DataFrame | None = None,
+                 frames: dict[str, DataFrame] | None = None):
         self.calls = calls
         self.assignments = assignments
         self.summary = summary
+        self._frames = dict(frames or {})
 
     @property
     def converted(self) -> DataFrame:
+        if "converted" in self._frames:
+            return self._frames["converted"]
         if self.summary is not None:
             return converted_from(self.summary)
         return converted_leads(self.calls)
 
     @property
     def latest(self) -> DataFrame:
+        if "latest" in self._frames:
+            return self._frames["latest"]
         if self.summary is not None and "pick" in self.summary.columns:
             return latest_from(self.summary)
         return latest_state(self.calls, unlisted=UNLISTED_LAST)
 
     @property
     def team_counts(self) -> DataFrame:
+        if "team_counts" in self._frames:
+            return self._frames["team_counts"]
         if self.assignments is None:
             raise ValueError("team lead counts need the assignments")
         if self.summary is not None:
@@ -70,20 +82,38 @@ class CallReductions:
 
     @property
     def aging(self) -> DataFrame:
+        if "aging" in self._frames:
+            return self._frames["aging"]
         if self.summary is not None:
             return aging_from(self.summary)
         return lead_aging(self.calls)
 
-    def written(self, folder: str) -> CallReductions:
-        """Reduce the call log once, write the summary to ``folder/lead_junior`` and derive from it.
+    def written(self, folder: str, parallel_jobs: int = 4) -> CallReductions:
+        """Reduce the call log once, derive every reduction from it, and write them all under ``folder``.
 
-        ``folder`` must not exist yet: the summary is written once, with
-        Spark's commit protocol, and nothing there is replaced.
+        The (lead, junior) summary is written first, to ``folder/lead_junior``;
+        the reductions are then derived from the written summary, as
+        concurrent jobs, and written to ``folder/<name>``. The returned
+        reductions read those tables, so each report reads a small table and
+        no report reads the call log. ``folder`` must not exist yet: every
+        table is written once, with Spark's commit protocol, and nothing there
+        is replaced.
         """
-        path = f"{folder.rstrip('/')}/lead_junior"
-        lead_junior_calls(self.calls, with_latest=True).write.mode("errorifexists").parquet(path)
-        summary = self.calls.sparkSession.read.parquet(path)
-        return CallReductions(self.calls, self.assignments, summary)
+        spark = self.calls.sparkSession
+        root = folder.rstrip("/")
+        lead_junior_calls(self.calls, with_latest=True).write.mode("errorifexists").parquet(f"{root}/lead_junior")
+        derived = CallReductions(self.calls, self.assignments, spark.read.parquet(f"{root}/lead_junior"))
+        names = [n for n in self.NAMES if n != "team_counts" or self.assignments is not None]
+
+        def write(name: str) -> str:
+            path = f"{root}/{name}"
+            getattr(derived, name).write.mode("errorifexists").parquet(path)
+            return path
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            paths = list(pool.map(write, names))
+        frames = {name: spark.read.parquet(path) for name, path in zip(names, paths)}
+        return CallReductions(self.calls, self.assignments, derived.summary, frames)
 
 
 def reductions(calls: DataFrame, assignments: DataFrame | None = None,

@@ -2,10 +2,11 @@
 
 Each report is written with Spark's commit protocol to ``<out>/<report>``,
 replacing the table of the previous run. The call log is first reduced once
-to one row per (lead, calling junior), written to a fresh folder under the
-session's ``spark.checkpoint.dir``; the 17 reports that need converted leads,
-latest states, team lead counts or aging read that summary instead of each
-passing over the call log again. The reports are then independent Spark jobs,
+to one row per (lead, calling junior), and converted leads, latest states,
+team lead counts and aging are derived from that summary; all of them are
+written to a fresh folder under the session's ``spark.checkpoint.dir``. The
+17 reports that need them read those small tables instead of each passing
+over the call log again. The reports are then independent Spark jobs,
 submitted a few at a time from threads of the driver.
 """
 
@@ -55,9 +56,10 @@ REPORTS: tuple[tuple[str, Report], ...] = (
 def write_reports(spark: SparkSession, tables: FunnelTables, out_dir: str, parallel_jobs: int = 4) -> DataFrame:
     """Write every report to ``out_dir/<report>`` (replacing it) and return ``report, row_count``.
 
-    The (lead, junior) summary of the call log is written first, to a
-    folder of this run under ``spark.checkpoint.dir``, which is removed again
-    once every report is written. The reports are then
+    The (lead, junior) summary of the call log and the reductions derived
+    from it are written first, to a folder of this run under
+    ``spark.checkpoint.dir``, which is removed again once every report is
+    written. The reports are then
     submitted as concurrent Spark jobs, up to ``parallel_jobs`` at a time, so
     the small reports run while the large ones wait on their shuffles and the
     cluster stays busy. Each write commits on its own; a failed report fails
@@ -66,7 +68,7 @@ def write_reports(spark: SparkSession, tables: FunnelTables, out_dir: str, paral
     """
     root = out_dir.rstrip("/")
     shared_dir = f"{work_dir(spark)}/leadflow/refresh-shared/{uuid.uuid4().hex}"
-    shared = CallReductions(tables.calls, tables.assignments).written(shared_dir)
+    shared = CallReductions(tables.calls, tables.assignments).written(shared_dir, parallel_jobs)
 
     def write(item: tuple[str, Report]) -> str:
         name, build = item
