@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators.shared import CallReductions
 from leadflow.plans import business, leadership, managers
-from leadflow.sources.storage import remove_own_folder, work_dir
+from leadflow.sources.storage import path_exists, remove_own_folder, work_dir
 from leadflow.sources.tables import FunnelTables
 
 # Each report is built from the tables and, when given, the shared reductions of the call log.
@@ -58,17 +58,15 @@ def write_reports(spark: SparkSession, tables: FunnelTables, out_dir: str, paral
 
     The (lead, junior) summary of the call log and the reductions derived
     from it are written first, to a folder of this run under
-    ``spark.checkpoint.dir``, which is removed again once every report is
-    written. The reports are then
-    submitted as concurrent Spark jobs, up to ``parallel_jobs`` at a time, so
-    the small reports run while the large ones wait on their shuffles and the
-    cluster stays busy. Each write commits on its own; a failed report fails
+    ``spark.checkpoint.dir``, which is removed again once the reports are
+    written (or have failed). The reports are submitted as concurrent Spark
+    jobs, up to ``parallel_jobs`` at a time, so the small reports run while
+    the large ones wait on their shuffles and the cluster stays busy. Each write commits on its own; a failed report fails
     the refresh after the others have finished. The returned frame reads the
     written tables back, so its counts are those of the committed output.
     """
     root = out_dir.rstrip("/")
     shared_dir = f"{work_dir(spark)}/leadflow/refresh-shared/{uuid.uuid4().hex}"
-    shared = CallReductions(tables.calls, tables.assignments).written(shared_dir, parallel_jobs)
 
     def write(item: tuple[str, Report]) -> str:
         name, build = item
@@ -76,9 +74,14 @@ def write_reports(spark: SparkSession, tables: FunnelTables, out_dir: str, paral
         build(tables, shared).write.mode("overwrite").parquet(path)
         return path
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        paths = list(pool.map(write, REPORTS))
-    remove_own_folder(spark, shared_dir)
+    try:
+        shared = CallReductions(tables.calls, tables.assignments).written(shared_dir, parallel_jobs)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            paths = list(pool.map(write, REPORTS))
+    finally:
+        # The folder is this run's own scratch space; the reports no longer read it.
+        if path_exists(spark, shared_dir):
+            remove_own_folder(spark, shared_dir)
     counts = [
         spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         for (name, _), path in zip(REPORTS, paths)

@@ -19,6 +19,7 @@ from leadflow.functions.columns import conversion_call
 from leadflow.operators.versions import latest_versions
 from leadflow.plans import approximate, refresh
 from leadflow.sources import ingest
+from leadflow.sources.storage import list_children, work_dir
 from leadflow.sources.tables import read_table, read_tables, table_path
 
 
@@ -75,6 +76,8 @@ def test_refresh_writes_every_report_and_replaces_the_last_run(spark, odd_dir):
     first = dict(refresh.write_reports(spark, tables, out).collect())
     second = dict(refresh.write_reports(spark, tables, out).collect())
     assert first == second
+    # Each run removes the scratch folder it wrote its shared reductions to.
+    assert list_children(spark, f"{work_dir(spark)}/leadflow/refresh-shared") == []
     assert set(first) == {name for name, _ in refresh.REPORTS}
     # The written reports read the shared reductions; each must equal the
     # report built straight from the tables.
