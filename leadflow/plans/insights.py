@@ -201,7 +201,8 @@ def demo_to_conversion(leads: DataFrame, demos: DataFrame, calls: DataFrame) ->
         .groupBy(F.coalesce(F.col("watched"), F.lit(False)).alias("has_demo"))
         .agg(F.count("*").alias("leads"), F.count("converts").alias("converted"))
     )
-    return per_group.select("has_demo", "leads", "converted", whole_percent("converted", "leads").alias("conversion_pct"))
+    return per_group.select("has_demo", "leads", "converted",
+                            whole_percent("converted", "leads").alias("conversion_pct"))
 
 
 def assignment_history(assignments: DataFrame) -> DataFrame:

@@ -210,7 +210,8 @@ def demo_watch_conversion(demos: DataFrame, calls: DataFrame) -> DataFrame:
     per_band = per_lead.join(conv, "lead_id", "left").groupBy(band.alias("watch_band")).agg(
         F.count("*").alias("leads"), F.count("converts").alias("converted")
     )
-    return per_band.select("watch_band", "leads", "converted", whole_percent("converted", "leads").alias("conversion_pct"))
+    return per_band.select("watch_band", "leads", "converted",
+                           whole_percent("converted", "leads").alias("conversion_pct"))
 
 
 def demo_language_conversion(demos: DataFrame, calls: DataFrame) -> DataFrame:
@@ -243,7 +244,8 @@ def lead_reentry_conversion(leads: DataFrame, calls: DataFrame) -> DataFrame:
     per_group = per_lead.join(conv, "lead_id", "left").groupBy("reentered").agg(
         F.count("*").alias("leads"), F.count("converts").alias("converted")
     )
-    return per_group.select("reentered", "leads", "converted", whole_percent("converted", "leads").alias("conversion_pct"))
+    return per_group.select("reentered", "leads", "converted",
+                            whole_percent("converted", "leads").alias("conversion_pct"))
 
 
 def stage_regression_leads(calls: DataFrame) -> DataFrame:

@@ -61,9 +61,10 @@ def write_reports(spark: SparkSession, tables: FunnelTables, out_dir: str, paral
     ``spark.checkpoint.dir``, which is removed again once the reports are
     written (or have failed). The reports are submitted as concurrent Spark
     jobs, up to ``parallel_jobs`` at a time, so the small reports run while
-    the large ones wait on their shuffles and the cluster stays busy. Each write commits on its own; a failed report fails
-    the refresh after the others have finished. The returned frame reads the
-    written tables back, so its counts are those of the committed output.
+    the large ones wait on their shuffles and the cluster stays busy. Each
+    write commits on its own; a failed report fails the refresh after the
+    others have finished. The returned frame reads the written tables back,
+    so its counts are those of the committed output.
     """
     root = out_dir.rstrip("/")
     shared_dir = f"{work_dir(spark)}/leadflow/refresh-shared/{uuid.uuid4().hex}"

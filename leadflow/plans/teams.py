@@ -23,10 +23,10 @@ def junior_reassignment_effect(assignments: DataFrame, calls: DataFrame) -> Data
     path: ``changed_junior`` when its assignment rows name two or more
     juniors, ``kept_junior`` when they name one junior over two or more
     cycles, and ``single_cycle`` when they name one junior in at most one
-    cycle (rows without a junior, and NULL cycles, are not counted). ``converted`` counts those that ever converted, and
-    ``conversion_pct`` is the whole percentage. Assignments are reduced to one
-    row per lead before the join with the converted leads, so both sides are
-    at lead grain.
+    cycle (rows without a junior, and NULL cycles, are not counted).
+    ``converted`` counts those that ever converted, and ``conversion_pct`` is
+    the whole percentage. Assignments are reduced to one row per lead before
+    the join with the converted leads, so both sides are at lead grain.
     """
     per_lead = (
         assignments.where(F.col("lead_id").isNotNull() & F.col("jnr_sm_id").isNotNull())
