@@ -182,15 +182,16 @@ def lead_junior_calls(calls: DataFrame, with_latest: bool = False) -> DataFrame:
     """One row per (lead, calling junior) summing up their calls; the grain several reductions share.
 
     ``lead_id, jnr_sm_id, converts, start_date, end_date`` and, with
-    ``with_latest``, ``pick``. Calls without a lead are left out; a NULL
-    junior is a row of its own. ``converts`` is 1 when the junior made a
-    conversion call to the lead; ``start_date`` is the first successful
-    introduction and ``end_date`` the last conversion of that junior; ``pick``
-    is the junior's latest successful call to the lead in the order of
-    :func:`latest_state` with unlisted reasons last. Because ``min`` and
-    ``max`` compose, :func:`converted_from`, :func:`latest_from`,
-    :func:`team_counts_from` and :func:`aging_from` give from this one
-    aggregate exactly what the operators give from the call log.
+    ``with_latest``, ``pick`` and ``pick_first``. Calls without a lead are
+    left out; a NULL junior is a row of its own. ``converts`` is 1 when the
+    junior made a conversion call to the lead; ``start_date`` is the first
+    successful introduction and ``end_date`` the last conversion of that
+    junior; ``pick`` and ``pick_first`` are the junior's latest successful
+    call to the lead in the order of :func:`latest_state`, with unlisted
+    reasons last and first. Because ``min`` and ``max`` compose,
+    :func:`converted_from`, :func:`latest_from`, :func:`team_counts_from` and
+    :func:`aging_from` give from this one aggregate exactly what the
+    operators give from the call log.
     """
     ok = successful_call()
     reason, day = F.col("call_reason"), F.col("call_done_date")
@@ -201,6 +202,7 @@ def lead_junior_calls(calls: DataFrame, with_latest: bool = False) -> DataFrame:
     ]
     if with_latest:
         aggs.append(F.min(F.when(ok, latest_call_order(calls, UNLISTED_LAST))).alias("pick"))
+        aggs.append(F.min(F.when(ok, latest_call_order(calls, UNLISTED_FIRST))).alias("pick_first"))
     return calls.where(F.col("lead_id").isNotNull()).groupBy("lead_id", "jnr_sm_id").agg(*aggs)
 
 
@@ -209,9 +211,10 @@ def converted_from(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("converts") == 1).select("lead_id").distinct()
 
 
-def latest_from(summary: DataFrame) -> DataFrame:
-    """:func:`latest_state` (unlisted reasons last) from :func:`lead_junior_calls` with ``pick``."""
-    picked = summary.where(F.col("pick").isNotNull()).groupBy("lead_id").agg(F.min("pick").alias("pick"))
+def latest_from(summary: DataFrame, unlisted: str = UNLISTED_LAST) -> DataFrame:
+    """:func:`latest_state` from :func:`lead_junior_calls` built ``with_latest``."""
+    column = "pick" if unlisted == UNLISTED_LAST else "pick_first"
+    picked = summary.where(F.col(column).isNotNull()).groupBy("lead_id").agg(F.min(column).alias("pick"))
     return _unpack_pick(picked)
 
 

@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 from leadflow.operators.funnel import (
+    UNLISTED_FIRST,
     UNLISTED_LAST,
     aging_from,
     converted_from,
@@ -35,17 +36,18 @@ from leadflow.operators.funnel import (
 class CallReductions:
     """The shared reductions of one call log (and its assignments).
 
-    ``converted``: distinct converted leads; ``latest``: each lead's latest
-    successful call, unlisted reasons last; ``team_counts``: distinct leads
+    ``converted``: distinct converted leads; ``latest`` and ``latest_first``:
+    each lead's latest successful call, unlisted reasons last and first;
+    ``team_counts``: distinct leads
     called and converted per (senior, junior), which needs the assignments;
     ``aging``: days from introduction to conversion per (junior, lead).
 
     Given a ``summary`` from :func:`~leadflow.operators.funnel.lead_junior_calls`,
-    every reduction is derived from it (``latest`` only if it has ``pick``);
+    every reduction is derived from it (the latest calls only if it has the picks);
     otherwise each is derived from the call log by its own operator.
     """
 
-    NAMES = ("converted", "latest", "team_counts", "aging")
+    NAMES = ("converted", "latest", "latest_first", "team_counts", "aging")
 
     def __init__(self, calls: DataFrame, assignments: DataFrame | None = None, summary: DataFrame | None = None,
                  frames: dict[str, DataFrame] | None = None):
@@ -70,6 +72,14 @@ class CallReductions:
             return latest_from(self.summary)
         return latest_state(self.calls, unlisted=UNLISTED_LAST)
 
+    @property
+    def latest_first(self) -> DataFrame:
+        if "latest_first" in self._frames:
+            return self._frames["latest_first"]
+        if self.summary is not None and "pick_first" in self.summary.columns:
+            return latest_from(self.summary, UNLISTED_FIRST)
+        return latest_state(self.calls, unlisted=UNLISTED_FIRST)
+
     @property
     def team_counts(self) -> DataFrame:
         if "team_counts" in self._frames:

@@ -17,10 +17,8 @@ from leadflow.functions.columns import (
 )
 from leadflow.functions.vocabulary import CONVERSION_REASON, UNSUCCESSFUL
 from leadflow.operators.funnel import (
-    UNLISTED_FIRST,
     attach_scalars,
     conversion_by,
-    latest_state,
     one_row,
 )
 from leadflow.operators.shared import CallReductions, reductions
@@ -42,14 +40,14 @@ def conversion_count(calls: DataFrame, shared: CallReductions | None = None) ->
     return one_row(reductions(calls, shared=shared).converted, F.count("*").alias("conversion_count"))
 
 
-def current_conversions(calls: DataFrame) -> DataFrame:
+def current_conversions(calls: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """Leads whose latest successful call is a conversion, by that call's stage.
 
     Reasons outside the eight listed ones rank first on a date tie, so a lead
     whose conversion shares its date with such a call is not counted. The
     filter on the reason comes after the pick, not before it.
     """
-    latest = latest_state(calls, unlisted=UNLISTED_FIRST)
+    latest = reductions(calls, shared=shared).latest_first
     return (
         latest.where(F.col("call_reason") == CONVERSION_REASON)
         .groupBy("lead_stage")

@@ -172,6 +172,7 @@ def test_reports_on_written_shared_reductions_do_not_scan_the_call_log(spark, od
     shared = CallReductions(tables.calls, tables.assignments).written(str(tmp_path / "shared"))
     plans = {
         "conversion_count": business.conversion_count(tables.calls, shared),
+        "current_conversions": business.current_conversions(tables.calls, shared),
         "funnel_stage_counts": business.funnel_stage_counts(tables.calls, shared),
         "age_conversion_share": leadership.age_conversion_share(tables.leads, tables.calls, shared),
         "best_juniors": leadership.best_juniors(tables.calls, shared),
@@ -195,5 +196,5 @@ def test_reductions_from_the_lead_junior_summary_equal_the_operators(spark, odd_
     direct = CallReductions(tables.calls, tables.assignments)
     summary = lead_junior_calls(tables.calls, with_latest=True)
     derived = CallReductions(tables.calls, tables.assignments, summary)
-    for name in ("converted", "latest", "team_counts", "aging"):
+    for name in ("converted", "latest", "latest_first", "team_counts", "aging"):
         assert bag(getattr(derived, name)) == bag(getattr(direct, name)), name
