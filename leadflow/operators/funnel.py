@@ -22,7 +22,7 @@ from leadflow.functions.columns import (
     reason_rank,
     successful_call,
 )
-from leadflow.functions.vocabulary import CONVERSION_REASON, INTRODUCTION_REASON
+from leadflow.functions.vocabulary import CONVERSION_REASON, INTRODUCTION_REASON, UNSUCCESSFUL
 
 UNLISTED_FIRST = "first"
 UNLISTED_LAST = "last"
@@ -206,6 +206,22 @@ def lead_junior_calls(calls: DataFrame, with_latest: bool = False) -> DataFrame:
     return calls.where(F.col("lead_id").isNotNull()).groupBy("lead_id", "jnr_sm_id").agg(*aggs)
 
 
+def stage_lead_flags(calls: DataFrame) -> DataFrame:
+    """One row per (stage, lead) of the call log: ``lead_stage, lead_id, succeeded, failed``.
+
+    ``succeeded`` is 1 when the lead had a successful call at the stage;
+    ``failed`` counts its unsuccessful call rows there (repeats included), 0
+    for the NULL lead. Calls of any status count, and NULL stages and leads
+    form rows of their own, so the stage reports can count called leads from
+    it as they would from the call log.
+    """
+    failed = (F.col("call_status") == UNSUCCESSFUL) & F.col("lead_id").isNotNull()
+    return calls.groupBy("lead_stage", "lead_id").agg(
+        F.max(successful_call().cast("int")).alias("succeeded"),
+        F.count(F.when(failed, True)).alias("failed"),
+    )
+
+
 def converted_from(summary: DataFrame) -> DataFrame:
     """:func:`converted_leads` from :func:`lead_junior_calls`."""
     return summary.where(F.col("converts") == 1).select("lead_id").distinct()

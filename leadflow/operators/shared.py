@@ -28,6 +28,7 @@ from leadflow.operators.funnel import (
     latest_state,
     lead_aging,
     lead_junior_calls,
+    stage_lead_flags,
     team_counts_from,
     team_lead_counts,
 )
@@ -40,14 +41,16 @@ class CallReductions:
     each lead's latest successful call, unlisted reasons last and first;
     ``team_counts``: distinct leads
     called and converted per (senior, junior), which needs the assignments;
-    ``aging``: days from introduction to conversion per (junior, lead).
+    ``aging``: days from introduction to conversion per (junior, lead);
+    ``stage_leads``: success and failure flags per (stage, lead), which is
+    not derived from the summary but read from the call log.
 
     Given a ``summary`` from :func:`~leadflow.operators.funnel.lead_junior_calls`,
     every reduction is derived from it (the latest calls only if it has the picks);
     otherwise each is derived from the call log by its own operator.
     """
 
-    NAMES = ("converted", "latest", "latest_first", "team_counts", "aging")
+    NAMES = ("converted", "latest", "latest_first", "team_counts", "aging", "stage_leads")
 
     def __init__(self, calls: DataFrame, assignments: DataFrame | None = None, summary: DataFrame | None = None,
                  frames: dict[str, DataFrame] | None = None):
@@ -98,12 +101,19 @@ class CallReductions:
             return aging_from(self.summary)
         return lead_aging(self.calls)
 
+    @property
+    def stage_leads(self) -> DataFrame:
+        if "stage_leads" in self._frames:
+            return self._frames["stage_leads"]
+        return stage_lead_flags(self.calls)
+
     def written(self, folder: str, parallel_jobs: int = 4) -> CallReductions:
         """Reduce the call log once, derive every reduction from it, and write them all under ``folder``.
 
         The (lead, junior) summary is written first, to ``folder/lead_junior``;
-        the reductions are then derived from the written summary, as
-        concurrent jobs, and written to ``folder/<name>``. The returned
+        the reductions are then derived from the written summary (the stage
+        flags from the call log), as concurrent jobs, and written to
+        ``folder/<name>``. The returned
         reductions read those tables, so each report reads a small table and
         no report reads the call log. ``folder`` must not exist yet: every
         table is written once, with Spark's commit protocol, and nothing there

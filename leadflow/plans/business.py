@@ -10,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.columns import (
-    successful_call,
-    truncated_mean,
-    whole_percent,
-)
-from leadflow.functions.vocabulary import CONVERSION_REASON, UNSUCCESSFUL
+from leadflow.functions.columns import truncated_mean, whole_percent
+from leadflow.functions.vocabulary import CONVERSION_REASON
 from leadflow.operators.funnel import (
     attach_scalars,
     conversion_by,
@@ -55,16 +51,14 @@ def current_conversions(calls: DataFrame, shared: CallReductions | None = None)
     )
 
 
-def stage_success_rate(calls: DataFrame) -> DataFrame:
+def stage_success_rate(calls: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """Per stage, 100 x leads with a successful call there div leads called there.
 
     It counts leads, not calls. Computed in two aggregation levels, (stage,
     lead) then stage, instead of two distinct counts, which Spark would plan
     as an expand of every row.
     """
-    per_lead = calls.groupBy("lead_stage", "lead_id").agg(
-        F.max(successful_call().cast("int")).alias("succeeded")
-    )
+    per_lead = reductions(calls, shared=shared).stage_leads
     per_stage = per_lead.groupBy("lead_stage").agg(
         F.count("lead_id").alias("called"),
         F.count(F.when(F.col("lead_id").isNotNull() & (F.col("succeeded") == 1), True)).alias("succeeded"),
@@ -96,15 +90,14 @@ def demo_coverage(leads: DataFrame, demos: DataFrame) -> DataFrame:
     )
 
 
-def stage_drop_off_rate(calls: DataFrame) -> DataFrame:
+def stage_drop_off_rate(calls: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """Per stage, 100 x unsuccessful calls div distinct leads called; highest first.
 
     Failures are call rows (repeats included) with a non-NULL lead, so the
     rate can exceed 100. NULL or other-spelled statuses are neither success
     nor failure.
     """
-    failed = (F.col("call_status") == UNSUCCESSFUL) & F.col("lead_id").isNotNull()
-    per_lead = calls.groupBy("lead_stage", "lead_id").agg(F.count(F.when(failed, True)).alias("failed"))
+    per_lead = reductions(calls, shared=shared).stage_leads
     per_stage = per_lead.groupBy("lead_stage").agg(
         F.count("lead_id").alias("leads"), F.sum("failed").alias("failed")
     )

@@ -3,10 +3,10 @@
 Each report is written with Spark's commit protocol to ``<out>/<report>``,
 replacing the table of the previous run. The call log is first reduced once
 to one row per (lead, calling junior), and converted leads, latest states,
-team lead counts and aging are derived from that summary; all of them are
-written to a fresh folder under the session's ``spark.checkpoint.dir``. The
-18 reports that need them read those small tables instead of each passing
-over the call log again. The reports are then independent Spark jobs,
+team lead counts and aging are derived from that summary; with the stage
+flags per (stage, lead), all of them are written to a fresh folder under the
+session's ``spark.checkpoint.dir``. The 20 reports that need them read those
+small tables instead of each passing over the call log again. The reports are then independent Spark jobs,
 submitted a few at a time from threads of the driver.
 """
 
@@ -31,9 +31,9 @@ REPORTS: tuple[tuple[str, Report], ...] = (
     ("call_reasons", lambda t, r: business.call_reasons(t.calls)),
     ("conversion_count", lambda t, r: business.conversion_count(t.calls, r)),
     ("current_conversions", lambda t, r: business.current_conversions(t.calls, r)),
-    ("stage_success_rate", lambda t, r: business.stage_success_rate(t.calls)),
+    ("stage_success_rate", lambda t, r: business.stage_success_rate(t.calls, r)),
     ("demo_coverage", lambda t, r: business.demo_coverage(t.leads, t.demos)),
-    ("stage_drop_off_rate", lambda t, r: business.stage_drop_off_rate(t.calls)),
+    ("stage_drop_off_rate", lambda t, r: business.stage_drop_off_rate(t.calls, r)),
     ("demo_watch_by_language", lambda t, r: business.demo_watch_by_language(t.demos)),
     ("lead_volume_by_source", lambda t, r: business.lead_volume_by_source(t.leads)),
     ("city_conversion_rate", lambda t, r: business.city_conversion_rate(t.leads, t.calls, r)),

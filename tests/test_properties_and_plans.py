@@ -173,6 +173,8 @@ def test_reports_on_written_shared_reductions_do_not_scan_the_call_log(spark, od
     plans = {
         "conversion_count": business.conversion_count(tables.calls, shared),
         "current_conversions": business.current_conversions(tables.calls, shared),
+        "stage_success_rate": business.stage_success_rate(tables.calls, shared),
+        "stage_drop_off_rate": business.stage_drop_off_rate(tables.calls, shared),
         "funnel_stage_counts": business.funnel_stage_counts(tables.calls, shared),
         "age_conversion_share": leadership.age_conversion_share(tables.leads, tables.calls, shared),
         "best_juniors": leadership.best_juniors(tables.calls, shared),
