@@ -269,6 +269,10 @@ def source_cycle_mix(spark, tables_dir):
     return teams.source_cycle_mix(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "leads"))
 
 
+def junior_load_balance(spark, tables_dir):
+    return teams.junior_load_balance(_t(spark, tables_dir, "assignments"))
+
+
 def lead_profile(spark, tables_dir):
     t = read_tables(spark, tables_dir, ("leads", "calls", "demos", "assignments"))
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)

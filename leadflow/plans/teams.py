@@ -208,3 +208,27 @@ def source_cycle_mix(assignments: DataFrame, leads: DataFrame) -> DataFrame:
     cycle_total = F.sum("leads").over(Window.partitionBy("cycle"))
     return per_channel.select("cycle", "lead_gen_source", "leads",
                               percent_2dp(F.col("leads"), cycle_total).alias("share_pct"))
+
+
+def junior_load_balance(assignments: DataFrame) -> DataFrame:
+    """Per assignment cycle, how evenly the assigned leads spread over juniors.
+
+    ``cycle, juniors, largest_load, median_load, smallest_load``. A junior's
+    load is the number of distinct leads assigned to it in the cycle;
+    ``median_load`` is interpolated. Rows without a junior or lead are left
+    out; the NULL cycle is a group. Loads are counted per (cycle, junior) in
+    one aggregate, combined on the map side, before the per-cycle figures.
+    """
+    loads = (
+        assignments.where(F.col("jnr_sm_id").isNotNull() & F.col("lead_id").isNotNull())
+        .select("cycle", "jnr_sm_id", "lead_id")
+        .distinct()
+        .groupBy("cycle", "jnr_sm_id")
+        .agg(F.count("*").alias("load"))
+    )
+    return loads.groupBy("cycle").agg(
+        F.count("*").alias("juniors"),
+        F.max("load").alias("largest_load"),
+        F.median("load").cast("double").alias("median_load"),
+        F.min("load").alias("smallest_load"),
+    )

@@ -6,7 +6,8 @@ registration month, by how much of the demo a lead watched, by demo language
 and by re-entry, the gaps between a junior's calls to a lead, how soon
 juniors call the leads assigned to them, leads that fell behind their furthest
 stage, each senior's conversion trend over cycles, refusals
-against demo viewing, and each cycle's mix of channels.
+against demo viewing, each cycle's mix of channels, and how
+evenly each cycle's leads spread over juniors.
 
 The rows are small and made up for these tests; each carries one of the odd
 cases the reports must handle: re-sent copies, NULL keys and dates, status
@@ -436,3 +437,22 @@ def test_source_cycle_mix_shares_each_cycles_leads_over_channels(spark):
         (2, "referral", 2, 66.67): 1, (2, "ads", 1, 33.33): 1,
         (3, "search", 1, 50.0): 1, (3, None, 1, 50.0): 1,
     })
+
+
+def test_junior_load_balance_spreads_distinct_leads_over_juniors(spark):
+    assignments = [
+        ("S1", "J1", 1, 1), ("S1", "J1", 1, 2), ("S1", "J1", 1, 3),
+        ("S1", "J1", 1, 3),  # a copied row counts once
+        ("S1", "J2", 1, 4),
+        ("S2", "J3", 1, 5), ("S2", "J3", 1, 6),
+        ("S1", None, 1, 7),
+        ("S2", "J3", 2, 8),
+        ("S2", "J4", None, 9),
+    ]
+    t = build_tables(spark, assignments=assignments)
+    got = rows(teams.junior_load_balance(t.assignments))
+    assert got == Counter({
+        (1, 3, 3, 2.0, 1): 1,
+        (2, 1, 1, 1.0, 1): 1,
+        (None, 1, 1, 1.0, 1): 1,
+    })
