@@ -186,8 +186,11 @@ def stage_transition_counts(calls: DataFrame) -> DataFrame:
     pairs = consecutive_pairs(events, "lead_id", ["call_done_date", "call_id"], "lead_stage")
     return (
         pairs.where(F.col("prev_value") != F.col("lead_stage"))
-        .groupBy(F.col("prev_value").alias("from_stage"), F.col("lead_stage").alias("to_stage"))
-        .agg(F.count("*").alias("transitions"), F.count_distinct("lead_id").alias("leads"))
+        .groupBy(F.col("prev_value").alias("from_stage"), F.col("lead_stage").alias("to_stage"), "lead_id")
+        .agg(F.count("*").alias("n"))
+        # Counted per lead first, then per transition: no distinct aggregate, so no expand of the rows.
+        .groupBy("from_stage", "to_stage")
+        .agg(F.sum("n").alias("transitions"), F.count("lead_id").alias("leads"))
     )
 
 
