@@ -91,10 +91,16 @@ def junior_activity_daily(calls: DataFrame) -> DataFrame:
     per_call = calls.groupBy("jnr_sm_id", "call_done_date", "call_id", "lead_id").agg(
         F.max(successful_call().cast("int")).alias("ok")
     )
-    return per_call.groupBy("jnr_sm_id", "call_done_date").agg(
+    # A call id names one lead, so counting per lead first and then per day
+    # gives the distinct counts without a distinct aggregate.
+    per_lead = per_call.groupBy("jnr_sm_id", "call_done_date", "lead_id").agg(
         F.count("call_id").alias("calls"),
-        F.count(F.when(F.col("ok") == 1, True)).alias("successful_calls"),
-        F.count_distinct("lead_id").alias("leads_called"),
+        F.count(F.when(F.col("ok") == 1, F.col("call_id"))).alias("successful_calls"),
+    )
+    return per_lead.groupBy("jnr_sm_id", "call_done_date").agg(
+        F.sum("calls").alias("calls"),
+        F.sum("successful_calls").alias("successful_calls"),
+        F.count("lead_id").alias("leads_called"),
     )
 
 
