@@ -39,15 +39,15 @@ class CallReductions:
 
     ``converted``: distinct converted leads; ``latest`` and ``latest_first``:
     each lead's latest successful call, unlisted reasons last and first;
-    ``team_counts``: distinct leads
-    called and converted per (senior, junior), which needs the assignments;
-    ``aging``: days from introduction to conversion per (junior, lead);
-    ``stage_leads``: success and failure flags per (stage, lead), which is
-    not derived from the summary but read from the call log.
+    ``team_counts``: distinct leads called and converted per (senior,
+    junior), which needs the assignments; ``aging``: days from introduction
+    to conversion per (junior, lead); ``stage_leads``: success and failure
+    flags per (stage, lead), which is always read from the call log.
 
     Given a ``summary`` from :func:`~leadflow.operators.funnel.lead_junior_calls`,
-    every reduction is derived from it (the latest calls only if it has the picks);
-    otherwise each is derived from the call log by its own operator.
+    the other reductions are derived from it (the latest calls only if it has
+    the picks); otherwise each is derived from the call log by its own
+    operator. Reductions given in ``frames`` are used as they are.
     """
 
     NAMES = ("converted", "latest", "latest_first", "team_counts", "aging", "stage_leads")
