@@ -130,11 +130,17 @@ def team_lead_counts(calls: DataFrame, assignments: DataFrame) -> DataFrame:
     by_junior = (
         calls.where(F.col("lead_id").isNotNull())
         .groupBy("lead_id", "jnr_sm_id")
-        .agg(F.max(conversion_call().cast("int")).alias("converts"))
+        .agg(_converts())
     )
     return team_counts_from(by_junior, assignments)
 
 
+def _converts() -> Column:
+    # A NULL status or reason is not a conversion: the flag is 0, never NULL,
+    # so a pair whose calls all lack one still counts 0 conversions.
+    return F.max(F.coalesce(conversion_call(), F.lit(False)).cast("int")).alias("converts")
+
+
 def team_counts_from(by_junior: DataFrame, assignments: DataFrame) -> DataFrame:
     """:func:`team_lead_counts` from one row per (lead, calling junior) with its ``converts`` flag."""
     seniors = assignments.where(F.col("lead_id").isNotNull()).select("lead_id", "snr_sm_id").distinct()
@@ -196,7 +202,7 @@ def lead_junior_calls(calls: DataFrame, with_latest: bool = False) -> DataFrame:
     ok = successful_call()
     reason, day = F.col("call_reason"), F.col("call_done_date")
     aggs = [
-        F.max(conversion_call().cast("int")).alias("converts"),
+        _converts(),
         F.min(F.when(ok & (reason == INTRODUCTION_REASON), day)).alias("start_date"),
         F.max(F.when(ok & (reason == CONVERSION_REASON), day)).alias("end_date"),
     ]

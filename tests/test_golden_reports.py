@@ -19,6 +19,7 @@ from collections import Counter
 
 import pytest
 
+from leadflow.operators.funnel import team_lead_counts
 from leadflow.plans import business, leadership, managers
 from tests.conftest import CALLS_ROWS, build_tables
 
@@ -117,3 +118,10 @@ def test_empty_tables(spark):
     for name, (build, _) in CASES.items():
         if name not in ("conversion_count", "demo_coverage"):
             assert build(t).collect() == [], name
+
+
+def test_calls_without_status_count_no_conversion(spark):
+    # A conversion reason with a NULL status is no conversion, and the team still counts 0, not NULL.
+    t = build_tables(spark, calls=[(1, "J1", 1, "conversion", None, "successful_conversion")],
+                     assignments=[("S1", "J1", 1, 1)])
+    assert rows(team_lead_counts(t.calls, t.assignments)) == Counter([("S1", "J1", 1, 0)])
