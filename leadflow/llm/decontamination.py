@@ -63,7 +63,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id
     text_words = docs.select(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("text_key"), _words(F.col(text)).alias("w"))
 
     sides = [_small(df, df.count()) for df in (vocabulary.select(F.lower("word").alias("word")).distinct(), windows)]
-    seen = (text_words.select(F.explode("w").alias("word")).select(F.lower("word").alias("word"))
+    seen = (text_words.select(F.explode_outer("w").alias("word")).select(F.lower("word").alias("word"))
             .join(sides[0], "word").groupBy("word").count())
     rarest = (windows.select("item_id", "window", F.posexplode("window").alias("offset", "word"))
               .withColumn("word", F.lower("word")).join(seen, "word")
@@ -73,11 +73,13 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id
               .groupBy("window", "rare").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
               .select(F.col("rare.word").alias("rare_word"), F.col("rare.offset").alias("offset"), "window", "items"))
     rare = rarest.checkpoint()
-    candidates = (text_words.select("doc_id", "text_key", "w", F.posexplode("w").alias("at", "word"))
+    # No lambda functions up to the end of ``hits``: they would end the generated code between the explode and the
+    # join, and every word would then be written out with a copy of its whole text.
+    candidates = (text_words.select("doc_id", "text_key", "w", F.posexplode_outer("w").alias("at", "word"))
                   .join(_small(rare, rare.count()), F.lower("word") == F.col("rare_word")))
     start = F.col("at") - F.col("offset")
     hits = (candidates.filter((start >= 0) & (start + F.size("window") <= F.size("w")))
-            .filter(F.transform(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("window")), _plain) == F.col("window"))
+            .filter(_plain(F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("window")), " ")) == F.array_join("window", " "))
             .select("doc_id", "text_key", F.struct(start.alias("start"), (start + F.size("window")).alias("end")).alias("span"), "items"))
     covered = F.aggregate(
         F.array_sort("spans"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
