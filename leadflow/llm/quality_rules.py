@@ -133,7 +133,9 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = PROSE_RULES, text: str
     NULL, empty and very short texts fail the length rule. Repeated rows are
     judged alike and all stay or all go. An empty table gives an empty result.
     """
-    measures = spare_name(docs.columns, "_measures")
-    judged = measure_quality(docs.withColumnsRenamed({c: f"{measures}{c}" for c in docs.columns}), f"{measures}{text}")
-    return judged.filter(passes(rules, F.col("measures"))).select(
-        *[F.col(f"{measures}{c}").alias(c) for c in docs.columns])
+    given = spare_name(docs.columns, "_given")
+    judged = measure_quality(docs.withColumnsRenamed({c: f"{given}{c}" for c in docs.columns}), f"{given}{text}")
+    # The row number keeps Spark from moving the filter below the measures, where it would compute them once for every rule.
+    numbered = judged.withColumn(given, F.monotonically_increasing_id())
+    return numbered.filter((F.col(given) >= 0) & passes(rules, F.col("measures"))).select(
+        *[F.col(f"{given}{c}").alias(c) for c in docs.columns])
