@@ -46,13 +46,13 @@ def item_windows(items: DataFrame, item_id: str, text: str, size: int) -> DataFr
 
 def find_benchmark_text(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         item_id: str = "item_id", item_text: str = "text", size: int = 13,
-                        contaminated_share: float = 0.05) -> DataFrame:
+                        one_word_in: int = 20) -> DataFrame:
     """One row per document: how many of its words lie inside benchmark windows, and whose.
 
     Columns: ``doc_id``, ``text_key`` (a hash that tells documents with one id
     apart), ``n_words``, ``n_hit`` (words inside any occurrence of a window),
     ``item_ids`` (sorted strings) and ``contaminated`` (some word is hit, and
-    at least ``contaminated_share`` of all words).
+    at least one word in ``one_word_in``).
 
     NULL texts and texts without words have no hits. Repeated rows each get the
     same result. Items without words match nothing; an item without an id counts
@@ -97,7 +97,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id
     return joined.select(
         "doc_id", "text_key", "n_words", n_hit.alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-        ((n_hit > 0) & (n_hit >= contaminated_share * F.col("n_words"))).alias("contaminated"))
+        ((n_hit > 0) & (n_hit * one_word_in >= F.col("n_words"))).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
