@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from leadflow.sources.storage import work_dir
 
 #: Documents that the topic clusters are fitted on at most.
 TOPIC_SAMPLE = 4_000
+#: Up to so many cells (some 100 bytes each) are raked in memory on the driver; more of them in Spark.
+DRIVER_CELLS = 100_000
 _TOPIC_FEATURES = 512
 
 
@@ -32,11 +35,12 @@ def _topic_vectors(docs: DataFrame, text: str, into: str) -> DataFrame:
         count.transform(docs.withColumn(spread, words(F.lower(text))))).drop(spread, counts)
 
 
-def learn_topics(docs: DataFrame, text: str = "text", topics: int = 8, seed: int = 0) -> KMeansModel | None:
-    """Cluster the word counts of at most ``TOPIC_SAMPLE`` documents, chosen by a hash of their text."""
+def learn_topics(docs: DataFrame, text: str = "text", topics: int = 8, seed: int = 0,
+                 sample: int = TOPIC_SAMPLE) -> KMeansModel | None:
+    """Cluster the word counts of at most ``sample`` documents, chosen by a hash of their text."""
     some = docs.select(F.col(text).alias("text")).filter(F.length(F.trim("text")) > 0)
-    share = min(1.0, TOPIC_SAMPLE / max(docs.count(), 1))
-    chosen = some.filter(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(TOPIC_SAMPLE)
+    share = min(1.0, sample / max(docs.count(), 1))
+    chosen = some.filter(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(sample)
     vectors = _topic_vectors(chosen, "text", "vector").select("vector").checkpoint()
     return None if vectors.isEmpty() else KMeans(k=topics, seed=seed, featuresCol="vector", maxIter=10).fit(vectors)
 
@@ -62,6 +66,21 @@ def evened_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     return totals.select(dimension, (F.col("part") / totals.agg(F.sum("part")).scalar()).alias("share"))
 
 
+def _rake_in_memory(tokens: np.ndarray, values: list[np.ndarray], shares: list[np.ndarray], rounds: int, tolerance: float) -> np.ndarray:
+    """The cells' weights; ``values`` numbers each cell's value in every dimension, ``shares`` has each cell's target there."""
+    weight, total = tokens.copy(), tokens.sum()
+    for _ in range(rounds):
+        off = 0.0
+        for value, share in zip(values, shares):
+            now = np.bincount(value, weight)[value]
+            factor = np.divide(share * total, now, out=np.zeros_like(weight), where=now > 0)
+            weight = weight * factor
+            off = max(off, np.abs(factor[weight > 0] - 1).max(initial=0.0))
+        if off <= tolerance:
+            break
+    return weight
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tolerance: float = 1e-3) -> DataFrame:
     """Add ``weight`` to cells with ``tokens``, so that every dimension's weights follow its target shares.
 
@@ -69,7 +88,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tole
     tokens. Values without a target get weight 0. Rounds end when no value is
     off by more than ``tolerance`` of its target.
     """
+    if cells.count() <= DRIVER_CELLS:
+        aimed = cells
+        for i, (dimension, target) in enumerate(targets.items()):
+            aimed = aimed.join(target.select(dimension, F.col("share").alias(f"share{i}")), dimension, "left")
+        local = aimed.toPandas()
+        local["weight"] = _rake_in_memory(
+            local["tokens"].to_numpy(float), [local[d].factorize(use_na_sentinel=False)[0] for d in targets],
+            [local.pop(f"share{i}").fillna(0).to_numpy(float) for i in range(len(targets))], rounds, tolerance)
+        rows = local[[*cells.columns, "weight"]].itertuples(index=False, name=None)
+        return F.broadcast(cells.sparkSession.createDataFrame(list(rows), extend(cells.schema, "weight double")))
+
     total = cells.agg(F.sum("tokens")).first()[0] or 0
+    targets = {dimension: target.checkpoint() for dimension, target in targets.items()}
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(rounds):
         cells = cells.withColumn("off", F.lit(0.0))

@@ -113,6 +113,14 @@ def test_decontamination(spark, docs, empty):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == len(ROWS)
 
 
+def test_one_word_in_twenty_is_contaminated(spark):
+    """The bound itself counts: 13 hit words of 260, but not of 261."""
+    passage = prose(20, 13)
+    rows = spark.createDataFrame([(n, f"{passage} {prose(21, n - 13)}") for n in (260, 261)], "doc_id long, text string")
+    found = decontamination.find_benchmark_text(rows, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert {r.doc_id: (r.n_hit, r.contaminated) for r in found.collect()} == {260: (13, True), 261: (13, False)}
+
+
 def test_sharding(docs, empty):
     got = sharding.shard_evenly(docs, 5).collect()
     slots = collections.defaultdict(list)
@@ -173,7 +181,9 @@ def test_toxicity(spark, empty):
     assert toxicity.score_toxicity(empty, toxicity.learn_chain(empty, labels, ["toxic"])).count() == 0
 
 
-def test_raking_reaches_all_marginals(spark, docs, empty):
+@pytest.mark.parametrize("driver_cells", [0, mixing.DRIVER_CELLS])
+def test_raking_reaches_all_marginals(spark, docs, empty, monkeypatch, driver_cells):
+    monkeypatch.setattr(mixing, "DRIVER_CELLS", driver_cells)
     cells = spark.createDataFrame([(s, t, 10.0 + 7 * i) for i, (s, t) in enumerate((s, t) for s in "abc" for t in "xy")], "s string, t string, tokens double")
     targets = {"s": spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.2)], "s string, share double"),
                "t": spark.createDataFrame([("x", 0.6), ("y", 0.4)], "t string, share double")}
