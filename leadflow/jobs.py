@@ -269,6 +269,10 @@ def source_cycle_mix(spark, tables_dir):
     return teams.source_cycle_mix(_t(spark, tables_dir, "assignments"), _t(spark, tables_dir, "leads"))
 
 
+def lead_touch_sequence(spark, tables_dir):
+    return journeys.lead_touch_sequence(_t(spark, tables_dir, "calls"))
+
+
 def junior_load_balance(spark, tables_dir):
     return teams.junior_load_balance(_t(spark, tables_dir, "assignments"))
 

@@ -1,5 +1,6 @@
 WITH per_lead AS (
-    SELECT lead_id, max(watched_percentage) AS max_watched
+    SELECT lead_id, max(watched_percentage) AS any_watched,
+           max(watched_percentage) FILTER (watched_percentage BETWEEN 0 AND 100) AS max_watched
     FROM demos WHERE lead_id IS NOT NULL
     GROUP BY lead_id
 ),
@@ -8,8 +9,8 @@ converted AS (
     WHERE call_status = 'successful' AND call_reason = 'successful_conversion' AND lead_id IS NOT NULL
 ),
 banded AS (
-    SELECT CASE WHEN p.max_watched IS NULL THEN 'unknown'
-                WHEN p.max_watched < 0 OR p.max_watched > 100 THEN 'invalid'
+    SELECT CASE WHEN p.any_watched IS NULL THEN 'unknown'
+                WHEN p.max_watched IS NULL THEN 'invalid'
                 WHEN p.max_watched < 25 THEN '0-24'
                 WHEN p.max_watched < 50 THEN '25-49'
                 WHEN p.max_watched < 75 THEN '50-74'

@@ -60,7 +60,7 @@ def funnel_reach_counts(calls: DataFrame) -> DataFrame:
         .groupBy("call_reason")
         .agg(F.count_distinct("lead_id").alias("leads"))
     )
-    return F.broadcast(steps).join(reached, "call_reason", "left").select(
+    return steps.join(reached, "call_reason", "left").select(
         "step_no", "call_reason", F.coalesce(F.col("leads"), F.lit(0)).alias("leads")
     )
 
@@ -242,20 +242,16 @@ def lead_profile(leads: DataFrame, calls: DataFrame, demos: DataFrame, assignmen
     """One wide row per lead: current attributes, calls, demo views, assignment, conversion, stage.
 
     Attributes come from the lead's latest row, picked as for the lead
-    snapshot. Calls are reduced to distinct call events, then in a single
-    aggregate per lead (calls, conversion, latest successful call);
-    every side is at lead grain before the joins, which therefore all use the
+    snapshot. Only the ids of calls are made distinct, to count them; conversion
+    and the latest successful call ignore copies, so they are aggregated
+    straight from the log. Every side is at lead grain before the joins, which therefore all use the
     same hash partitioning on ``lead_id``.
     """
     current = latest_versions(leads, "lead_id", "updated_at").select("lead_id", "current_city", "lead_gen_source")
     order = latest_call_order(calls, UNLISTED_LAST)
-    # Copies of a call event are identical in every column, so distinct rows
-    # are distinct calls; the other aggregates ignore copies anyway.
-    distinct_calls = calls.where(F.col("lead_id").isNotNull()).select(
-        "call_id", "lead_id", "call_status", "call_reason", "call_done_date", "lead_stage"
-    ).distinct()
-    call_stats = distinct_calls.groupBy("lead_id").agg(
-        F.count("call_id").alias("call_count"),
+    with_lead = calls.where(F.col("lead_id").isNotNull())
+    call_counts = with_lead.select("lead_id", "call_id").distinct().groupBy("lead_id").agg(F.count("call_id").alias("call_count"))
+    call_states = with_lead.groupBy("lead_id").agg(
         F.max(conversion_call()).alias("converted"),
         F.min(F.when(successful_call(), order)).alias("latest"),
     )
@@ -264,7 +260,8 @@ def lead_profile(leads: DataFrame, calls: DataFrame, demos: DataFrame, assignmen
         "assigned", F.lit(True)
     )
     return (
-        current.join(call_stats, "lead_id", "left")
+        current.join(call_counts, "lead_id", "left")
+        .join(call_states, "lead_id", "left")
         .join(views, "lead_id", "left")
         .join(assigned, "lead_id", "left")
         .select(

@@ -21,7 +21,7 @@ from leadflow.functions.columns import (
     tidy_reason,
     whole_percent,
 )
-from leadflow.functions.vocabulary import FUNNEL_STAGES
+from leadflow.functions.vocabulary import CONVERSION_REASON, FUNNEL_STAGES, FUNNEL_STEPS
 from leadflow.operators.funnel import UNLISTED_LAST, conversion_by, converted_leads, latest_call_order
 from leadflow.operators.versions import latest_versions
 from leadflow.plans.insights import OBJECTION_STEPS
@@ -65,7 +65,7 @@ def stage_conversion_time(calls: DataFrame) -> DataFrame:
     )
     spark = calls.sparkSession
     all_steps = spark.createDataFrame(steps, "lead_stage string, next_stage string")
-    return F.broadcast(all_steps).join(per_stage, "lead_stage", "left").select(
+    return all_steps.join(per_stage, "lead_stage", "left").select(
         "lead_stage", "next_stage",
         F.coalesce(F.col("leads"), F.lit(0)).alias("leads"),
         F.col("median_days").cast("double").alias("median_days"),
@@ -187,24 +187,24 @@ def demo_watch_conversion(demos: DataFrame, calls: DataFrame) -> DataFrame:
     """Conversion of demo viewers by how much of the demo they watched.
 
     ``watch_band, leads, converted, conversion_pct``. Each lead with a demo
-    viewing falls in one band by the largest share it watched over all its
-    viewings: ``0-24``, ``25-49``, ``50-74``, ``75-100``, ``invalid`` for a
-    share below 0 or above 100, and ``unknown`` when no viewing has a share.
+    viewing falls in one band by the largest valid share (0 to 100) of all its
+    viewings: ``0-24``, ``25-49``, ``50-74`` or ``75-100``. Without a valid
+    share it is ``invalid``, or ``unknown`` when no viewing has a share at all.
     ``converted`` counts those that ever converted, ``conversion_pct`` is the
     whole percentage. Viewings are reduced to one row per lead on the map
     side before the join with the converted leads.
     """
     share = F.col("max_watched")
     band = (
-        F.when(share.isNull(), "unknown")
-        .when((share < 0) | (share > 100), "invalid")
+        F.when(share.isNull(), F.when(F.col("any_watched").isNull(), "unknown").otherwise("invalid"))
         .when(share < 25, "0-24")
         .when(share < 50, "25-49")
         .when(share < 75, "50-74")
         .otherwise("75-100")
     )
     per_lead = demos.where(F.col("lead_id").isNotNull()).groupBy("lead_id").agg(
-        F.max("watched_percentage").alias("max_watched")
+        F.max(F.when(F.col("watched_percentage").between(0, 100), F.col("watched_percentage"))).alias("max_watched"),
+        F.max("watched_percentage").alias("any_watched"),
     )
     conv = converted_leads(calls).withColumn("converts", F.lit(True))
     per_band = per_lead.join(conv, "lead_id", "left").groupBy(band.alias("watch_band")).agg(
@@ -302,3 +302,27 @@ def objection_after_demo(objections: DataFrame, demos: DataFrame) -> DataFrame:
         .groupBy(F.coalesce(F.col("seen"), F.lit(False)).alias("has_demo"), "step", "reason")
         .agg(F.sum("n").alias("refusals"), F.count("*").alias("leads"))
     )
+
+
+def lead_touch_sequence(calls: DataFrame) -> DataFrame:
+    """The routes through the funnel that convert: converted leads per path of successful steps.
+
+    ``path, steps, leads``. A lead's path lists the steps of its successful
+    calls by date, those of one day in funnel order, joined by ``>``; equal
+    neighbours are one entry, and calls after the conversion belong to it. A
+    lead brings at most eight (day, step) pairs for each day of the calendar,
+    however many calls it has, so the array of its steps stays small.
+    """
+    step = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STEPS]), F.col("call_reason"))
+    touches = (
+        calls.where(successful_call() & F.col("lead_id").isNotNull() & F.col("call_reason").isin(*FUNNEL_STEPS))
+        .groupBy("lead_id")
+        .agg(F.sort_array(F.collect_set(F.struct("call_done_date", step.alias("step"), "call_reason"))).alias("touches"))
+    )
+    reasons = touches.select(F.col("touches.call_reason").alias("reasons")).where(F.array_contains("reasons", CONVERSION_REASON))
+    entries = F.filter("reasons", lambda reason, i: (i == 0) | (reason != F.get(F.col("reasons"), i - 1)))
+    return (
+        reasons.select(F.array_join(entries, ">").alias("path"), F.size(entries).alias("steps"))
+        .groupBy("path", "steps")
+        .agg(F.count("*").alias("leads"))
+    )

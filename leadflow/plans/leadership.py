@@ -20,34 +20,25 @@ def team_performance(calls: DataFrame, assignments: DataFrame, shared: CallReduc
     """Per senior: leads called and converted by the juniors calling its leads, and the percentage.
 
     ``snr_sm_id, total_calls_made_by_juniors, final_converted_calls,
-    conversion_percent_by_snr_managers``. Starting from the (senior, junior)
-    counts of :func:`team_lead_counts`, each (senior, junior) row is matched
-    with every (senior', junior) row of the same junior that has conversions,
-    whichever the senior'. A junior who converts leads of two teams therefore
-    brings both teams' conversions to each team it called for, and its called
-    count is repeated once per match. Juniors without a match keep their
-    called count once and add no conversions. Despite the names, these count
-    leads. The percentage is whole and truncated; NULL when nothing converts.
-
-    The per-junior totals (how many converting rows a junior has and their
-    conversions) are window aggregates over the junior's (senior, junior)
-    rows, one per team it called for, so no row is multiplied and the call
-    log is reduced once.
+    conversion_percent_by_snr_managers``. Every (senior, junior) row of
+    :func:`team_lead_counts` adds the leads that junior called for the senior,
+    once, and all leads the junior converted, whichever team they belong to.
+    A junior who converts leads of two teams therefore brings both teams'
+    conversions to each. Despite the names, these count leads. The percentage
+    is whole and truncated, and can exceed 100; NULL when nothing converts.
+
+    A junior's conversions are a window sum over its (senior, junior) rows,
+    one per team it called for, so no row is multiplied and the call log is
+    reduced once. The NULL junior brings no conversions.
     """
     counts = reductions(calls, assignments, shared).team_counts
-    junior = Window.partitionBy("jnr_sm_id")
-    converting = F.col("converted") >= 1
-    matches = F.count(F.when(converting, True)).over(junior)
-    junior_converted = F.sum(F.when(converting, F.col("converted"))).over(junior)
-    matched = F.col("jnr_sm_id").isNotNull() & (F.col("matches") > 0)
+    junior_converted = F.sum(F.when(F.col("converted") >= 1, F.col("converted"))).over(Window.partitionBy("jnr_sm_id"))
     per_senior = (
-        counts.withColumn("matches", matches)
-        .withColumn("junior_converted", junior_converted)
+        counts.withColumn("junior_converted", junior_converted)
         .groupBy("snr_sm_id")
         .agg(
-            F.sum(F.col("called") * F.when(matched, F.col("matches")).otherwise(F.lit(1))).cast("long")
-            .alias("total_calls_made_by_juniors"),
-            F.sum(F.when(matched, F.col("junior_converted"))).cast("long").alias("final_converted_calls"),
+            F.sum("called").cast("long").alias("total_calls_made_by_juniors"),
+            F.sum(F.when(F.col("jnr_sm_id").isNotNull(), F.col("junior_converted"))).cast("long").alias("final_converted_calls"),
         )
     )
     return per_senior.select(

@@ -1,9 +1,5 @@
 """Load checks, data-quality profiles and validation outputs for the funnel tables."""
 
-from __future__ import annotations
-
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +8,9 @@ from pyspark.sql.types import StringType
 
 from leadflow.sources.tables import FunnelTables
 
+#: Parts that the calls of one lead are dealt over when looking for orphans.
+ORPHAN_PARTS = 32
+
 
 def table_row_counts(tables: FunnelTables) -> DataFrame:
     """One row per loaded table: ``table_name, row_count``, repeated and NULL rows included."""
@@ -56,17 +55,21 @@ def column_null_counts(tables: FunnelTables) -> DataFrame:
 def orphan_calls(calls: DataFrame, leads: DataFrame) -> DataFrame:
     """Calls whose non-NULL lead is absent from the lead table: ``call_id, lead_id, call_done_date``.
 
-    The orphan lead ids are found at lead grain first, so the call log is only
-    joined with that (small) set of ids.
+    The orphan lead ids are found at lead grain first. A placeholder lead can
+    hold a large share of the log, so the calls of every lead are dealt over
+    ``ORPHAN_PARTS`` parts by their call id, and each orphan id goes to all of
+    its parts.
     """
     known = leads.where(F.col("lead_id").isNotNull()).select("lead_id").distinct()
     called = calls.where(F.col("lead_id").isNotNull()).select("lead_id").distinct()
-    orphans = called.join(known, "lead_id", "left_anti")
+    orphans = called.join(known, "lead_id", "left_anti").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(ORPHAN_PARTS - 1))))
     return (
-        calls.select("call_id", "lead_id", "call_done_date")
-        .join(orphans, "lead_id", "left_semi")
-        .distinct()
+        calls.where(F.col("lead_id").isNotNull())
+        .select("call_id", "lead_id", "call_done_date", F.pmod(F.hash("call_id"), F.lit(ORPHAN_PARTS)).alias("part"))
+        .join(orphans, ["lead_id", "part"], "left_semi")
         .select("call_id", "lead_id", "call_done_date")
+        .distinct()
     )
 
 
@@ -102,24 +105,23 @@ def reassigned_leads(assignments: DataFrame) -> DataFrame:
     )
 
 
-def normalize_city(name: str) -> str:
-    """Unicode NFC form, outer white space removed, inner runs made one space, lower-cased."""
-    return " ".join(unicodedata.normalize("NFC", name).split()).lower()
-
-
-@pandas_udf(StringType())
-def _city_key(names: pd.Series) -> pd.Series:
-    return names.map(normalize_city)
-
-
 def city_name_variants(leads: DataFrame) -> DataFrame:
     """Each raw city spelling with its normalized key and number of lead rows.
 
-    Spark has no built-in Unicode normalization, so the key is computed by a
-    vectorized Python function, applied after the rows are grouped by
-    spelling: it sees each distinct spelling once, not each row.
+    The key is the Unicode NFC form with outer white space removed, inner runs
+    made one space, in lower case. Spark has no built-in Unicode normalization,
+    so the key is computed by a vectorized Python function, applied after the
+    rows are grouped by spelling: it sees each distinct spelling once, not each
+    row. The function is defined here so that it travels to the workers whole;
+    they need not have this package.
     """
+    @pandas_udf(StringType())
+    def city_key(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return names.map(lambda name: " ".join(unicodedata.normalize("NFC", name).split()).lower())
+
     spellings = leads.where(F.col("current_city").isNotNull()).groupBy("current_city").agg(
         F.count("*").alias("lead_rows")
     )
-    return spellings.select("current_city", _city_key("current_city").alias("city_key"), "lead_rows")
+    return spellings.select("current_city", city_key("current_city").alias("city_key"), "lead_rows")

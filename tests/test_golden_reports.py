@@ -102,7 +102,8 @@ def test_null_demo_key_defeats_not_in(spark):
 def test_junior_in_two_teams(spark):
     t = build_tables(spark, calls=CALLS_ROWS + [(8, "J1", 9, "conversion", "successful", "successful_conversion")])
     assert rows(leadership.team_performance(t.calls, t.assignments)) == Counter(
-        [("S1", 7, 4, 57), ("S2", 5, 5, 100), ("S3", 1, None, None)])
+        [("S1", 4, 4, 100), ("S2", 4, 5, 125), ("S3", 1, None, None)])
+    assert rows(managers.team_score(t.calls, t.assignments)) == Counter([("S1", 20), ("S2", 41)])
     assert rows(leadership.junior_aging_rank(t.calls)) == Counter([("J1", 3, 1), ("J3", 3, 1), ("J2", 12, 2)])
 
 

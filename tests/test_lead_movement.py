@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from leadflow.plans import journeys, teams
+from leadflow.plans import journeys, quality, teams
 from leadflow.sources.tables import (
     ASSIGNMENTS_SCHEMA,
     CALLS_SCHEMA,
@@ -232,7 +232,7 @@ def test_demo_watch_conversion_bands_leads_by_their_largest_share(spark):
         (6, day, "en", 100),
         (7, day, "en", -5),
         (None, day, "en", 50),
-        (8, day, "en", 74), (8, day, "en", 49),
+        (8, day, "en", 74), (8, day, "en", 49), (8, day, "en", 250),  # an impossible share hides no valid one
     ], DEMOS_SCHEMA)
     calls = _calls(spark, [(n, lead, "successful", "successful_conversion", day) for n, lead in enumerate((1, 3, 5))])
     got = rows(journeys.demo_watch_conversion(demos, calls))
@@ -456,3 +456,29 @@ def test_junior_load_balance_spreads_distinct_leads_over_juniors(spark):
         (2, 1, 1, 1.0, 1): 1,
         (None, 1, 1, 1.0, 1): 1,
     })
+
+
+def test_lead_touch_sequence_merges_equal_neighbours_and_counts_paths(spark):
+    t = build_tables(spark, calls=[
+        (1, "J1", 1, "lead", "successful", "lead_introduction"),
+        (1, "J1", 2, "lead", "successful", "lead_introduction"),  # the same step again: one entry
+        (1, "J1", 5, "conversion", "successful", "successful_conversion"),
+        (1, "J1", 5, "lead", "successful", "demo_schedule"),  # the same day: funnel order
+        (2, "J1", 3, "conversion", "successful", "successful_conversion"),
+        (2, "J1", 4, "lead", "successful", "demo_schedule"),  # after the conversion
+        (2, "J1", 4, "lead", "successful", "callback"),
+        (3, "J1", 3, "conversion", "successful", "successful_conversion"),
+        (3, "J1", 4, "lead", "successful", "demo_schedule"),
+        (4, "J1", 1, "lead", "successful", "lead_introduction"),  # never converted
+        (None, "J1", 1, "conversion", "successful", "successful_conversion"),
+    ])
+    assert rows(journeys.lead_touch_sequence(t.calls)) == Counter([
+        ("lead_introduction>demo_schedule>successful_conversion", 3, 1), ("successful_conversion>demo_schedule", 2, 2)])
+
+
+def test_orphan_calls_of_a_lead_with_most_of_the_log(spark):
+    calls = [(77, "J1", 1, "lead", "successful", "callback")] * 200 + [(1, "J1", 1, "lead", "successful", "callback"), (None, "J1", 1, "lead", None, None)]
+    t = build_tables(spark, calls=calls)
+    copied = t.calls.unionByName(t.calls.where("call_id <= 50"))
+    got = quality.orphan_calls(copied, t.leads).collect()
+    assert sorted(r.call_id for r in got) == list(range(1, 201)) and {r.lead_id for r in got} == {77}
