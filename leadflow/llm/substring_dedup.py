@@ -96,7 +96,8 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, size: int) -> Data
         "anchor", "id", "key", "start", "seen", "i", "low", F.get("high", F.col("i")).alias("high"))
     order = Window.partitionBy("anchor", "low", "high").orderBy("id", "key", F.col("start") + F.col("i"))
     bits = F.when(F.col("i").isNull(), F.col("seen")).otherwise(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("i")))
-    later = each.withColumn("rank", F.row_number().over(order)).filter("rank > 1 or i is null")
+    # Equal ranks, not row numbers: copies of a row are one document, and its first occurrence stays in all of them.
+    later = each.withColumn("rank", F.rank().over(order)).filter("rank > 1 or i is null")
     return (later.groupBy("anchor", "id", "key", "start").agg(F.bit_or(bits).alias("bits"))
             .groupBy("id", "key").agg(F.collect_list(F.struct("start", "bits")).alias("spans")))
 
