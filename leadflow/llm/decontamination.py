@@ -75,11 +75,16 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id
     rare = rarest.checkpoint()
     # No lambda functions up to the end of ``hits``: they would end the generated code between the explode and the
     # join, and every word would then be written out with a copy of its whole text.
-    candidates = (text_words.select("doc_id", "text_key", "w", F.posexplode_outer("w").alias("at", "word"))
-                  .join(_small(rare, rare.count()), F.lower("word") == F.col("rare_word")))
+    placed = text_words.select("doc_id", "text_key", "w", F.size("w").alias("n_words"), F.posexplode_outer("w").alias("at", "word"))
+    n_rare, before = rare.count(), F.lit(0)
+    if n_rare > BROADCAST_ROWS:
+        # Words travel to the windows: each takes only the words along that a window around it can reach.
+        before = F.greatest(F.col("at") - (size - 1), F.lit(0))
+        placed = placed.withColumn("w", F.slice("w", before + 1, 2 * size - 1))
+    candidates = placed.join(_small(rare, n_rare), F.lower("word") == F.col("rare_word"))
     start = F.col("at") - F.col("offset")
-    hits = (candidates.filter((start >= 0) & (start + F.size("window") <= F.size("w")))
-            .filter(_plain(F.array_join(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("window")), " ")) == F.array_join("window", " "))
+    hits = (candidates.filter((start >= 0) & (start + F.size("window") <= F.col("n_words")))
+            .filter(_plain(F.array_join(F.slice("w", F.greatest(start - before, F.lit(0)) + 1, F.size("window")), " ")) == F.array_join("window", " "))
             .select("doc_id", "text_key", F.struct(start.alias("start"), (start + F.size("window")).alias("end")).alias("span"), "items"))
     covered = F.aggregate(
         F.array_sort("spans"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
