@@ -16,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.text import mix, slices, text_key, window_hashes, window_starts, word_hashes
+from leadflow.llm.text import mix, slices, spare_name, text_key, window_hashes, window_starts, word_hashes
 from leadflow.sources.storage import work_dir
 
 #: Words of one group that a task compares at a time; a larger group is split into blocks.
@@ -144,8 +144,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Columns: ``doc_id``, ``text_key`` (a hash that tells texts with one id
     apart), ``class_id`` (the smallest id among the documents linked with it
-    directly or through others) and ``n_links`` (other documents whose n-gram
-    set is at least ``threshold`` similar, exact copies included).
+    directly or through others), ``n_links`` (other documents whose n-gram
+    set is at least ``threshold`` similar, exact copies included) and
+    ``class_key`` (a number that names the class even where ids are NULL).
 
     Texts without words (NULL, empty, blank) are alike to none: their class is
     their own id. Repeated rows are copies of each other. Classes whose ids are
@@ -183,8 +184,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # One text of each candidate content goes to the task that compares its group, or one of the group's blocks.
     contents = with_words.groupBy("content").agg(
-        F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.min("doc_id").alias("least_id"), F.first("size").alias("size"))
-    near = contents.join(groups, F.col("content") == F.col("id")).select("content", "copies", "text_key", "size", "label").checkpoint()
+        F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.min_by("doc_id", "text_key").alias("text_id"),
+        F.min("doc_id").alias("least_id"), F.first("size").alias("size"))
+    near = contents.join(groups, F.col("content") == F.col("id")).select("content", "copies", "text_key", "text_id", "size", "label").checkpoint()
     tasks = max(1, (near.agg(F.sum("size")).first()[0] or 0) // BLOCK_WORDS)
     blocks = near.groupBy("label").agg(F.ceil(F.sum("size") / BLOCK_WORDS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
@@ -194,7 +196,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "content", "copies", "text_key", "block",
         F.when(whole, F.pmod(F.xxhash64("label"), F.lit(tasks))).otherwise(F.col("label")).alias("task"), whole.alias("whole"),
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    texts = given.join(near.select("text_key", "content"), "text_key").groupBy("content").agg(F.min("text").alias("text"))
+    # Joined on the id too, so that of a text with very many copies only one is fetched.
+    texts = (given.join(near.select("text_key", "text_id", "content"), ["text_key"]).filter(F.col("doc_id").eqNullSafe(F.col("text_id")))
+             .groupBy("content").agg(F.min("text").alias("text")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         links, first = _links([t.encode() for t in group["text"]], group["block"].to_numpy() * (not group["whole"].iloc[0]),
@@ -210,18 +214,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               .select("content", "least_id", F.coalesce("label", "content").alias("label"),
                       (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")))
     least = placed.groupBy("label").agg(F.min("least_id").alias("class_id"))
-    found = placed.join(least, "label").select("content", "class_id", "n_links")
+    found = placed.join(least, "label").select("content", "class_id", "n_links", F.col("label").alias("class_key"))
     return sketched.join(found, "content", "left").select(
         "doc_id", "text_key", F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "class_key")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents without their near duplicates: of every class the one with the smallest id stays.
 
-    Columns are unchanged. Of rows that repeat both id and text one stays.
-    Documents without words all stay. In a class without any id one stays.
+    Columns are unchanged. Where several rows of a class have the smallest id,
+    or no row has any, one of them stays. Documents without words all stay.
     """
-    found = near_duplicates(docs, doc_id, text, **options)
-    spare = found.filter("n_links > 0 and not (doc_id <=> class_id)").select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"))
-    return docs.join(spare, (text_key(docs[text]) == spare["gone_key"]) & docs[doc_id].cast("long").eqNullSafe(spare["gone_id"]), "left_anti")
+    found = near_duplicates(docs, doc_id, text, **options).filter("n_links > 0").checkpoint()
+    key = spare_name(docs.columns, "_class")
+
+    def is_row(rows: DataFrame, other: DataFrame) -> Column:
+        return (text_key(rows[text]) == other["found_key"]) & rows[doc_id].cast("long").eqNullSafe(other["found_id"])
+
+    named = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "class_id", F.col("class_key").alias(key))
+    spare, first = named.filter("not (found_id <=> class_id)"), named.filter("found_id <=> class_id")
+    kept = docs.join(spare, is_row(docs, spare), "left_anti")
+    crowded = first.groupBy(key).agg(F.count("*").alias("n"), F.min("found_key").alias("least")).filter("n > 1").checkpoint()
+    if crowded.isEmpty():  # ids are unique: nothing is left to choose
+        return kept
+    rivals = first.join(crowded, key).select("found_id", "found_key", key, "least").distinct()
+    chosen = rivals.filter("found_key = least").select("found_id", "found_key", key)
+    one = docs.join(chosen, is_row(docs, chosen)).dropDuplicates([key]).select([docs[c] for c in docs.columns])
+    return kept.join(rivals, is_row(kept, rivals), "left_anti").unionByName(one)

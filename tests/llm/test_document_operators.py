@@ -25,7 +25,7 @@ ROWS = [
     (0, BASE, "en"), (1, BASE, "en"), (2, BASE.replace("w", "v", 1), "en"), (3, f"{prose(3, 90)} {PASSAGE}", "de"),
     (4, f"{PASSAGE}\n{prose(4, 80)}\n{PASSAGE}", None), (5, None, "en"), (6, "", "en"), (7, " \t\n", "en"), (8, "three short words", "en"),
     (8, "three short words", "en"), (None, prose(5, 70), "fr"), (9, "a b " * 60, "en"), (9, prose(6, 25), "en"),
-    (10, prose(7, 20_000), "en"), (11, "same line here\nsame line here\n\nother #$", "en"), (12, "x" * 100_000, "en"),
+    (12, PASSAGE, "en"), (12, PASSAGE, "en"), (10, prose(7, 20_000), "en"), (11, "same line here\nsame line here\n\nother #$", "en"), (12, "x" * 100_000, "en"),
 ]
 
 
@@ -76,10 +76,16 @@ def test_near_duplicates(docs, empty):
     assert got[8, 1] == 8 and got[5, 0] == 5 and got[6, 0] == 6 and got[None, 0] is None
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id or -1 for r in kept.collect()).count(1) == 0
-    assert kept.count() == len(ROWS) - 2
+    assert kept.count() == len(ROWS) - 4  # copies 1 and 2, and one each of the repeated rows 8 and 12
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_stays_of_a_class_without_ids(spark):
+    rows = spark.createDataFrame([(None, BASE, 1), (None, f"{BASE} end", 2), (None, PASSAGE, 3), (7, None, 4)], "doc_id long, text string, _class int")
+    left = [r.text for r in near_duplicates.keep_one_of_each(rows).collect()]
+    assert len(left) == 3 and PASSAGE in left and None in left
+
+
 def test_near_duplicates_in_blocks_match_all_pairs(spark, monkeypatch):
     """A group larger than a block is compared block by block with the same links."""
     rng, texts = random.Random(0), []
@@ -100,7 +106,9 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8**rows) ** bands >= 0.9995 and bands * rows <= 200
 
 
-def test_decontamination(spark, docs, empty):
+@pytest.mark.parametrize("broadcast_rows", [0, decontamination.BROADCAST_ROWS])
+def test_decontamination(spark, docs, empty, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     items = [(1, PASSAGE.upper()), (2, "three short"), (3, None), (4, prose(99, 40)), (None, BASE[:200]), (1, PASSAGE.upper())]
     found = decontamination.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string"))
     got = {(r.doc_id, r.n_words): (r.n_hit, r.item_ids, r.contaminated) for r in found.collect()}
@@ -128,7 +136,7 @@ def test_sharding(docs, empty):
         slots[r.shard].append(r.slot)
     assert collections.Counter((r.doc_id, r.text, r.lang) for r in got) == collections.Counter(ROWS)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sorted(map(len, slots.values())) == [3, 3, 3, 3, 4]
+    assert sorted(map(len, slots.values())) == [3, 3, 4, 4, 4]
     assert sharding.shard_evenly(empty, 5).count() == 0
 
 
