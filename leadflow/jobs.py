@@ -18,9 +18,22 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow import operators
-from leadflow.plans import approximate, business, insights, journeys, leadership, managers, quality, refresh, teams
+from leadflow.plans import (
+    approximate,
+    business,
+    facts,
+    insights,
+    journeys,
+    leadership,
+    managers,
+    quality,
+    refresh,
+    scoring,
+    teams,
+    worklists,
+)
 from leadflow.sources import ingest
-from leadflow.sources.storage import job_dir
+from leadflow.sources.storage import job_dir, write_new_version
 from leadflow.sources.tables import read_table, read_tables, table_path
 from leadflow.streaming import calls as call_streams
 from leadflow.streaming import leads as lead_streams
@@ -282,6 +295,27 @@ def lead_profile(spark, tables_dir):
     return insights.lead_profile(t.leads, t.calls, t.demos, t.assignments)
 
 
+# Work lists, credits and scores.
+
+def junior_call_list(spark, tables_dir):
+    t = read_tables(spark, tables_dir, ("assignments", "calls", "objections"))
+    return worklists.junior_call_list(t.assignments, t.calls, t.objections)
+
+
+def assign_waiting_leads(spark, tables_dir):
+    t = read_tables(spark, tables_dir, ("leads", "assignments", "calls"))
+    return worklists.assign_waiting_leads(t.leads, t.assignments, t.calls)
+
+
+def conversion_credit(spark, tables_dir):
+    return worklists.conversion_credit(_t(spark, tables_dir, "calls"))
+
+
+def lead_conversion_score(spark, tables_dir):
+    t = read_tables(spark, tables_dir, ("leads", "calls", "demos"))
+    return scoring.lead_conversion_score(t.leads, t.calls, t.demos)
+
+
 # Load checks, profiles and validation outputs.
 
 def table_row_counts(spark, tables_dir):
@@ -383,6 +417,16 @@ def funnel_report_refresh(spark, tables_dir):
     return refresh.write_reports(spark, read_tables(spark, tables_dir), job_dir(spark, "reports", tables_dir))
 
 
+def tidy_tables(spark, tables_dir):
+    return facts.tidy_tables(read_tables(spark, tables_dir), job_dir(spark, "tidy_tables", tables_dir))
+
+
+def call_facts(spark, tables_dir):
+    t = read_tables(spark, tables_dir, ("calls", "leads", "assignments"))
+    rows = facts.call_facts(t.calls, t.leads, t.assignments)
+    return spark.read.schema(rows.schema).parquet(write_new_version(rows, job_dir(spark, "call_facts", tables_dir)))
+
+
 # Streaming jobs: the table file is read as a stream, to completion.
 
 def _call_stream(spark, tables_dir):
