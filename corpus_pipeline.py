@@ -36,9 +36,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics are more even."""
+    """Sample and repeat documents so that sources, languages and topics are more even."""
     labelled = mixing.add_topic(docs, mixing.learn_topics(docs), topic="_topic").withColumn("_tokens", F.size(words(F.col("text"))).cast("long"))
-    return mixing.mix_sources(labelled, ["source", "lang", "_topic"], "_tokens").select(docs.columns)
+    return mixing.mix_sources(labelled, ["source", "lang", "_topic"], "_tokens", repeat=True).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -117,13 +117,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 20, tole
 
 
 def mix_sources(docs: DataFrame, dimensions: list[str], tokens: str, targets: dict[str, DataFrame] | None = None,
-                power: float = 0.7, seed: int = 0) -> DataFrame:
+                power: float = 0.7, seed: int = 0, repeat: bool = False) -> DataFrame:
     """Draw documents so that the drawn tokens follow the targets; add ``probability`` and ``weight``.
 
     ``targets`` has a table of (value as string, ``share``) for each dimension;
     those not given are the corpus shares evened out by ``power``. Documents
     with a ``weight`` above 1 should be repeated that often in training: their
-    cell has fewer tokens than its target.
+    cell has fewer tokens than its target. With ``repeat`` they are repeated
+    here: by the whole part of the weight, and once more by chance for the rest.
 
     A NULL value is a category of its own. Documents of 0 or NULL tokens weigh
     nothing and are drawn with their cell. Repeated rows are drawn one by one.
@@ -143,4 +144,8 @@ def mix_sources(docs: DataFrame, dimensions: list[str], tokens: str, targets: di
               for d, c in cell.items()}
     ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(1.0)
     rates = rake(cells, wanted).select(*cell.values(), F.least(ratio, F.lit(1.0)).alias("probability"), F.greatest(ratio, F.lit(1.0)).alias("weight"))
-    return staged.join(rates, list(cell.values())).filter(F.col(luck) < F.col("probability")).select(*kept, "probability", "weight")
+    drawn = staged.join(rates, list(cell.values())).filter(F.col(luck) < F.col("probability"))
+    if repeat:  # where a weight is above 1 all documents are drawn, so their luck is still even between 0 and 1
+        times = F.when(F.col("weight") > 1, F.ceil(F.col("weight") - F.col(luck))).otherwise(1).cast("int")
+        drawn = drawn.withColumn(luck, F.explode(F.array_repeat(F.lit(0), times)))
+    return drawn.select(*kept, "probability", "weight")

@@ -22,3 +22,12 @@ def test_stages_on_odd_rows(spark, tmp_path):
         assert docs.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
     assert counts[:3] == [42, 41, 40] and 0 < counts[3] == counts[4] <= 40
     assert docs.columns[5:] == ["shard", "slot"]
+
+
+def test_mixing_stage_raises_small_sources(spark, tmp_path):
+    rows = [(i, f"word{i % 7} thing{i % 3} of the same length", "en", "small" if i % 20 == 0 else "large") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
+    counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    share = 100**0.7 / (100**0.7 + 1900**0.7)
+    assert mixed.columns == docs.columns and abs(counts["small"] / sum(counts.values()) - share) < 0.02

@@ -206,6 +206,17 @@ def test_raking_reaches_all_marginals(spark, docs, empty, monkeypatch, driver_ce
     assert mixing.mix_sources(empty.withColumn("n", F.lit(1)), ["lang"], "n").count() == 0
 
 
+def test_repeated_documents_reach_the_targets(spark):
+    """A source with a tenth of the tokens gets half of them: its documents come 5 times, the others 5 times in 9."""
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit(7).alias("n"))
+    even = {"source": spark.createDataFrame([("small", 0.5), ("large", 0.5)], "source string, share double")}
+    got = {r.source: r["count"] for r in mixing.mix_sources(rows, ["source"], "n", even, repeat=True).groupBy("source").count().collect()}
+    assert abs(got["small"] - 2000) < 50 and abs(got["large"] - 2000) < 150
+    part = {"source": spark.createDataFrame([("small", 0.25), ("large", 0.75)], "source string, share double")}
+    times = [r["count"] for r in mixing.mix_sources(rows, ["source"], "n", part, repeat=True).filter("source = 'small'").groupBy("id").count().collect()]
+    assert len(times) == 400 and set(times) == {2, 3} and abs(sum(times) - 1000) < 50
+
+
 def test_surrogates(spark, docs, empty):
     text = "Mail jo.12@mail.example.com or JO.12@mail.example.com, call +1 (555) 555-0100 or +1### (555)*** 555-0100, card 4111111111111111, host 10.1.2.3, Mrs Anna Weber."
     rows = spark.createDataFrame([(1, text), (2, "jo.12@mail.example.com jo.13@mail.example.com"), (3, None), (4, "plain 12 words"), (1, text)], "doc_id long, text string")
