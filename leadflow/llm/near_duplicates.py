@@ -93,8 +93,8 @@ def connect(members: DataFrame) -> DataFrame:
         state = state.drop("label").join(jumped, "id").checkpoint()
 
 
-def _links(texts: list[bytes], blocks: np.ndarray, weights: np.ndarray, n: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Compare all pairs of texts that the pair of blocks owns, on their full n-gram sets.
+def _links(texts: list[bytes], blocks: np.ndarray, both: bool, weights: np.ndarray, n: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Compare all pairs of texts on their full n-gram sets: those across two blocks (``both``), or those inside one.
 
     Returns the number of linked documents of each text, and for each text the
     first text of its linked group. Only texts that share n-grams are looked at.
@@ -110,7 +110,6 @@ def _links(texts: list[bytes], blocks: np.ndarray, weights: np.ndarray, n: int,
     place = np.empty(len(grams), np.int64)
     place[order] = np.arange(len(grams))
     end_of = end[place] if len(grams) else end
-    both = len(np.unique(blocks)) > 1
     links, group = np.zeros(len(texts), np.int64), np.arange(len(texts))
 
     def top(i: int) -> int:
@@ -201,8 +200,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .groupBy("content").agg(F.min("text").alias("text")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        links, first = _links([t.encode() for t in group["text"]], group["block"].to_numpy() * (not group["whole"].iloc[0]),
-                              group["copies"].to_numpy(), n, threshold)
+        both = group["low"].iloc[0] != group["high"].iloc[0]  # also where one of the two blocks is empty
+        links, first = _links([t.encode() for t in group["text"]], group["block"].to_numpy(), both, group["copies"].to_numpy(), n, threshold)
         content = group["content"].to_numpy()
         return pd.DataFrame({"content": content, "linked": links, "first": content[first]})
 

@@ -101,6 +101,14 @@ def test_near_duplicates_in_blocks_match_all_pairs(spark, monkeypatch):
     assert [r.n_links for r in got.orderBy("doc_id").collect()] == want
 
 
+def test_an_empty_block_adds_no_links(spark, monkeypatch):
+    """Two near copies that are too long for one block have one link each, also if they fall into the same block."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", 150)
+    texts = [t for i in range(12) for t in (prose(30 + i, 120), f"{prose(30 + i, 120)} end")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.n_links for r in got.orderBy("doc_id").collect()] == [1] * len(texts)
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_duplicates.choose_bands(0.8, 0.9995)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.9995 and bands * rows <= 200
