@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from leadflow.llm.text import extend, spare_name, words
 from leadflow.sources.storage import work_dir
 
-#: Documents that the topic clusters are fitted on at most.
-TOPIC_SAMPLE = 4_000
 #: Up to so many cells (some 100 bytes each) are raked in memory on the driver; more of them in Spark.
 DRIVER_CELLS = 100_000
 _TOPIC_FEATURES = 512
@@ -35,14 +33,12 @@ def _topic_vectors(docs: DataFrame, text: str, into: str) -> DataFrame:
         count.transform(docs.withColumn(spread, words(F.lower(text))))).drop(spread, counts)
 
 
-def learn_topics(docs: DataFrame, text: str = "text", topics: int = 8, seed: int = 0,
-                 sample: int = TOPIC_SAMPLE) -> KMeansModel | None:
-    """Cluster the word counts of at most ``sample`` documents, chosen by a hash of their text."""
-    some = docs.select(F.col(text).alias("text")).filter(F.length(F.trim("text")) > 0)
-    share = min(1.0, sample / max(docs.count(), 1))
-    chosen = some.filter(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(sample)
-    vectors = _topic_vectors(chosen, "text", "vector").select("vector").checkpoint()
-    return None if vectors.isEmpty() else KMeans(k=topics, seed=seed, featuresCol="vector", maxIter=10).fit(vectors)
+def learn_topics(docs: DataFrame, text: str = "text", topics: int = 8, seed: int = 0) -> KMeansModel | None:
+    """Cluster the word counts of all documents that are not blank; None if there are none."""
+    filled = docs.select(F.col(text).alias("text")).filter(F.length(F.trim("text")) > 0)
+    if filled.isEmpty():
+        return None
+    return KMeans(k=topics, seed=seed, featuresCol="vector", maxIter=10).fit(_topic_vectors(filled, "text", "vector").select("vector"))
 
 
 def add_topic(docs: DataFrame, model: KMeansModel | None, text: str = "text", topic: str = "topic") -> DataFrame:

@@ -214,6 +214,13 @@ def test_raking_reaches_all_marginals(spark, docs, empty, monkeypatch, driver_ce
     assert mixing.mix_sources(empty.withColumn("n", F.lit(1)), ["lang"], "n").count() == 0
 
 
+def test_topics_are_learned_from_all_documents(spark):
+    """Copies of one text count as often as they occur, and only blank texts are left out."""
+    text = F.when(F.col("id") % 3 == 0, "copied words").when(F.col("id") % 100 == 1, " ").otherwise(F.concat(F.lit("own word"), "id"))
+    rows = spark.range(9000).select(text.alias("text"))
+    assert sum(mixing.learn_topics(rows).summary.clusterSizes) == rows.filter("text != ' '").count() > 8900
+
+
 def test_repeated_documents_reach_the_targets(spark):
     """A source with a tenth of the tokens gets half of them: its documents come 5 times, the others 5 times in 9."""
     rows = spark.range(4000).select("id", F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit(7).alias("n"))
