@@ -37,15 +37,47 @@ _HEX = "0123456789abcdef"
 
 #: Marks that may stand between the groups of a phone number in badly extracted text.
 _GAP = r"[\s#*$%&|!.\-]{0,6}"
+#: What may stand between the groups of a phone number that neither a plus nor brackets mark as one.
+_SEPARATOR = r"(?: ?[.\-] ?| )"
+_TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora"
 _ENTITY = re.compile(
     r"(?P<email>(?<![\w.+\-])[\w.+\-]+@[\w\-]+(?:\.[\w\-]+)+)"
     r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
     r"|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
-    r"|(?P<card>(?<!\d)\d(?:[ \-]?\d){12,18}(?!\d))"
-    rf"|(?P<phone>\+\d{{1,3}}{_GAP}\(?\d{{2,4}}\)?(?:{_GAP}\d{{2,4}}){{2,4}}(?!\d)|(?<!\d)\(\d{{3}}\){_GAP}\d{{3}}{_GAP}\d{{4}}(?!\d))"
+    r"|(?P<card>(?<!\d)(?!00)\d(?:[ \-]?\d){12,18}(?!\d))"
+    rf"|(?P<phone>\+\d{{1,3}}{_GAP}(?:\(0\){_GAP})?(?:\(?\d{{2,4}}\)?(?:{_GAP}\d{{2,4}}){{2,4}}|\d(?:{_GAP}\d{{2}}){{4}})(?!\d)"
+    rf"|(?<!\d)\(\d{{3}}\){_GAP}\d{{3}}{_GAP}\d{{4}}(?!\d)"
+    rf"|(?<![\d.\-])(?:1{_SEPARATOR})?\d{{3}}{_SEPARATOR}\d{{3}}{_SEPARATOR}\d{{4}}(?![\d\-]|\.\d)"
+    # A leading 0 and 9 to 14 digits in groups with one kind of mark between them; dates have 8.
+    r"|(?<![\d.\-])(?=0\d{1,4}(?P<mark>[ ./\-]))(?=0(?:(?P=mark)?\d){8,13}(?!(?P=mark)?\d))0\d{1,4}(?:(?P=mark)\d{2,8})+(?!\d))"
     r"|(?P<taxid>(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-]))"
-    r"|(?:\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? )(?P<name>[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?)")
-_HINT = re.compile(r"[@\d]|\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\b")
+    rf"|(?:\b(?:{_TITLES})\.? )+(?P<name>[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?)")
+_HINT = re.compile(rf"[@\d]|\b(?:{_TITLES})\b")
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+def find_entities(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of all personal data in a text, in order.
+
+    A name is found after a form of address. Its other mentions in the text,
+    whole or in part, count too if they have a capital: `long` is not Mr Long.
+    Single letters do not count, so that Dr A leaves the article alone.
+    """
+    found = [(m.lastgroup, *m.span(m.lastgroup)) for m in _ENTITY.finditer(text)]
+    parts = {part for kind, a, b in found if kind == "name" for part in text[a:b].split(" ") if len(part) > 1}
+    if not parts:
+        return found
+    forms = {form for part in parts for form in (part[0].upper() + part[1:], part.capitalize(), part.upper())} - set(_TITLES.split("|"))
+    every, at = [], 0
+    for entity in [*found, ("", len(text), len(text))]:
+        fresh = len(every)
+        for m in _WORD.finditer(text, at, entity[1]):
+            if m[0] in forms:
+                joined = len(every) > fresh and text[every[-1][2] : m.start()] == " "
+                every.append(("name", every.pop()[1] if joined else m.start(), m.end()))
+        every.append(entity)
+        at = entity[2]
+    return every[:-1]
 
 
 def _permute(places: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -134,7 +166,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
 
     NULL texts stay NULL and texts without entities as they are, both with an
     empty array. Repeated rows are replaced alike. A column named ``entities``
-    is replaced. Names are found after a form of address only.
+    is replaced. :func:`find_entities` says which names are found.
     """
     kept = [c for c in docs.columns if c.lower() != "entities"]
     prefix = spare_name(docs.columns, "_c")
@@ -147,15 +179,15 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         for batch in batches:
             texts, entities = [], []
             for value in batch.column(body).to_pylist():
-                found: list[dict[str, str]] = []
-
-                def swap(m: re.Match) -> str:
-                    old, new = m[m.lastgroup], surrogate(m.lastgroup, m[m.lastgroup], secret)
-                    plain = re.sub(r"[\W_]+", "", old.lower()) if m.lastgroup in ("card", "phone") else old.lower()
-                    found.append({"kind": m.lastgroup, "origin": hashlib.blake2b(plain.encode(), key=secret[:32], digest_size=12).hexdigest(), "surrogate": new})
-                    return m[0][: m.start(m.lastgroup) - m.start()] + new
-
-                texts.append(_ENTITY.sub(swap, value) if value and _HINT.search(value) else value)
+                parts, found, at = [], [], 0
+                for kind, start, end in find_entities(value) if value and _HINT.search(value) else []:
+                    old = value[start:end]
+                    new = surrogate(kind, old, secret)
+                    plain = re.sub(r"[\W_]+", "", old.lower()) if kind in ("card", "phone") else old.lower()
+                    found.append({"kind": kind, "origin": hashlib.blake2b(plain.encode(), key=secret[:32], digest_size=12).hexdigest(), "surrogate": new})
+                    parts += value[at:start], new
+                    at = end
+                texts.append("".join([*parts, value[at:]]) if found else value)
                 entities.append(found)
             columns = [pa.array(texts, pa.string()) if c == body else batch.column(c) for c in batch.schema.names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(entities, pa.list_(entity))], names=[*batch.schema.names, "entities"])

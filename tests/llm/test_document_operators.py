@@ -249,6 +249,26 @@ def test_surrogates(spark, docs, empty):
     assert surrogates.replace_personal_data(docs, "k").columns == [*docs.columns, "entities"]
 
 
+def test_every_mention_of_a_name_is_replaced(spark):
+    """People and numbers are made up."""
+    texts = ["Weber? Mrs Anna Weber called. Anna Weber left; WEBER is back, Anna's long web too.", "Anna met Herr Dr. Long for long.", "Weber alone"]
+    rows = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()
+    first, last = rows[0].entities[1].surrogate.split(" ")
+    assert rows[0].text == f"{last}? Mrs {first} {last} called. {first} {last} left; {last.upper()} is back, {first}'s long web too."
+    assert "Long" not in rows[1].text and rows[1].text.startswith("Anna met Herr Dr. ") and rows[1].text.endswith(" for long.")
+    assert rows[2].text == texts[2] and len(rows[0].entities) == 5
+
+
+def test_phone_numbers_without_plus_or_brackets():
+    """Numbers are made up."""
+    phones = ["504-555-2652", "504 555 2652", "504.555.2652", "1-504-555-2652", "030 1234567", "06 12 34 56 78", "0171/2345678", "0049 30 1234567", "+33 1 23 45 67 89", "+49 (0)30 1234567"]
+    for phone in phones:
+        text = f"Call {phone}, or not."
+        assert [(k, text[a:b]) for k, a, b in surrogates.find_entities(text)] == [("phone", phone)]
+    for other in ("2024-01-15", "01-02-2024 12:30", "01.02.2024", "100 200 300", "0.1234567890", "$100 $200 $3000"):
+        assert surrogates.find_entities(f"On {other}, or not.") == []
+
+
 def test_surrogates_never_meet():
     names = [f"{a}{b}" for a in "abcdefgh" for b in "0123456789"]
     assert len({surrogates.surrogate("email", f"{n}@x.org", b"key") for n in names}) == len(names)
