@@ -5,7 +5,8 @@ format: digits become digits, vowels vowels, and letters stay in their script
 and case. A permutation never gives two originals one surrogate, and gives one
 original the same surrogate in every document, so people stay distinct and
 mentions of one person stay connected without any table of entities. First
-names change within a list of names of the same gender.
+names change within a list of names of the same gender, and other names never
+change into one of those. Phone numbers change alike however they are written.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ LETTERS = (
 )
 _CLASS = {letter: letters for letters in LETTERS for letter in letters}
 _HEX = "0123456789abcdef"
+_LISTED = {name for names in FIRST_NAMES for name in names}
 
 #: Marks that may stand between the groups of a phone number in badly extracted text.
 _GAP = r"[\s#*$%&|!.\-]{0,6}"
@@ -44,15 +46,15 @@ _ENTITY = re.compile(
     r"(?P<email>(?<![\w.+\-])[\w.+\-]+@[\w\-]+(?:\.[\w\-]+)+)"
     r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
     r"|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
-    r"|(?P<card>(?<!\d)(?!00)\d(?:[ \-]?\d){12,18}(?!\d))"
-    rf"|(?P<phone>\+\d{{1,3}}{_GAP}(?:\(0\){_GAP})?(?:\(?\d{{2,4}}\)?(?:{_GAP}\d{{2,4}}){{2,4}}|\d(?:{_GAP}\d{{2}}){{4}})(?!\d)"
+    r"|(?P<card>(?<!\d)\d(?:[ \-]?\d){12,18}(?!\d))"
+    rf"|(?=[\d+(])(?P<phone>\+\d{{1,3}}{_GAP}(?:\(0\){_GAP})?(?:\(?\d{{2,4}}\)?(?:{_GAP}\d{{2,4}}){{2,4}}|\d(?:{_GAP}\d{{2}}){{4}})(?!\d)"
     rf"|(?<!\d)\(\d{{3}}\){_GAP}\d{{3}}{_GAP}\d{{4}}(?!\d)"
     rf"|(?<![\d.\-])(?:1{_SEPARATOR})?\d{{3}}{_SEPARATOR}\d{{3}}{_SEPARATOR}\d{{4}}(?![\d\-]|\.\d)"
     # A leading 0 and 9 to 14 digits in groups with one kind of mark between them; dates have 8.
     r"|(?<![\d.\-])(?=0\d{1,4}(?P<mark>[ ./\-]))(?=0(?:(?P=mark)?\d){8,13}(?!(?P=mark)?\d))0\d{1,4}(?:(?P=mark)\d{2,8})+(?!\d))"
     r"|(?P<taxid>(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-]))"
-    rf"|(?:\b(?:{_TITLES})\.? )+(?P<name>[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?)")
-_HINT = re.compile(rf"[@\d]|\b(?:{_TITLES})\b")
+    rf"|(?=[DFHMS])\b(?:{_TITLES})\.? (?:(?:{_TITLES})\.? )*(?P<name>[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?)")
+_HINT = re.compile(r"[@\d]")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -63,6 +65,8 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     whole or in part, count too if they have a capital: `long` is not Mr Long.
     Single letters do not count, so that Dr A leaves the article alone.
     """
+    if not _HINT.search(text) and not any(title in text for title in _TITLES.split("|")):
+        return []
     found = [(m.lastgroup, *m.span(m.lastgroup)) for m in _ENTITY.finditer(text)]
     parts = {part for kind, a, b in found if kind == "name" for part in text[a:b].split(" ") if len(part) > 1}
     if not parts:
@@ -80,31 +84,27 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return every[:-1]
 
 
-def _permute(places: list[int], sizes: list[int], key: bytes) -> list[int]:
-    """A keyed permutation of all tuples with 0 <= places[i] < sizes[i]: a Feistel network over the two halves."""
+def _permute(places: list[int], sizes: list[int], key: bytes, back: bool = False) -> list[int]:
+    """A keyed permutation of all tuples with 0 <= places[i] < sizes[i], or its inverse: a Feistel network over the two halves."""
     half = len(places) // 2
     sides = [(places[:half], sizes[:half]), (places[half:], sizes[half:])]
-    for turn in range(8 if half else 1):
+    for turn in reversed(range(8)) if back else range(8):
         (other, _), (own, limits) = sides[turn % 2], sides[1 - turn % 2]
         noise = hashlib.shake_128(key + bytes([turn]) + repr((sizes, other)).encode()).digest(4 * len(own))
-        step = [int.from_bytes(noise[4 * i : 4 * i + 4], "big") for i in range(len(own))]
-        if not half and limits[0] > 1:
-            step = [1 + step[0] % (limits[0] - 1)]  # a single place always changes
+        step = [int.from_bytes(noise[4 * i : 4 * i + 4], "big") * (-1 if back else 1) for i in range(len(own))]
         sides[1 - turn % 2] = ([(x + s) % n for x, s, n in zip(own, step, limits)], limits)
     return sides[0][0] + sides[1][0]
 
 
 def _other(places: list[int], sizes: list[int], key: bytes) -> list[int]:
-    """Like :func:`_permute`, but an original that would stay as it is trades surrogates with its neighbour."""
-    new = _permute(places, sizes, key)
+    """A keyed permutation that leaves no tuple as it is: permute, move one place on by a keyed step, and permute back."""
     if not places or max(sizes) < 2:
-        return new
+        return places
     at = max(range(len(sizes)), key=sizes.__getitem__)
-    near = lambda step: [*places[:at], (places[at] + step) % sizes[at], *places[at + 1 :]]
-    if new == places:
-        return _permute(near(1), sizes, key)
-    before = near(-1)
-    return before if _permute(before, sizes, key) == before else new
+    step = 1 + int.from_bytes(hashlib.shake_128(key + repr(sizes).encode()).digest(4), "big") % (sizes[at] - 1)
+    new = _permute(places, sizes, key)
+    new[at] = (new[at] + step) % sizes[at]
+    return _permute(new, sizes, key, back=True)
 
 
 def _letters(text: str, key: bytes, alphabet: str | None = None) -> str:
@@ -123,6 +123,40 @@ def _check_digit(digits: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in double) % 10
 
 
+_COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+_THREE_THREE_FOUR = re.compile(r"(?:1\D+)?(?:\(\d{3}\)\D*\d{3}\D*|\d{3}\D+\d{3}\D+)\d{4}")
+
+
+def _phone(text: str) -> tuple[str, str]:
+    """The country code and the number within the country, the same for all ways to write one phone number.
+
+    Groups of 3, 3 and 4 digits without a country code are North American. The
+    country of other numbers without a code is unknown; they have "0" for it.
+    """
+    digits = re.sub(r"\D", "", text)
+    if _THREE_THREE_FOUR.fullmatch(text):
+        return "1", digits[-10:]
+    if text[0] != "+":
+        if not digits.startswith("00"):
+            return "0", digits.lstrip("0")
+        digits = digits[2:]
+    country = _COUNTRY.match(digits)[0]
+    number = digits[len(country) :]
+    if country == "1":
+        return country, number
+    short = number.lstrip("0")  # Italian numbers keep their 0 abroad, so it tells them apart
+    return country + "0" * (len(number) - len(short)) * (country == "39"), short
+
+
+def canonical(kind: str, text: str) -> str:
+    """The same string for all ways to write one entity."""
+    if kind == "phone":
+        return "-".join(_phone(text))
+    if kind == "address":
+        return ".".join(str(int(part)) for part in text.split("."))
+    return re.sub(r"\D", "", text) if kind == "card" else text.lower()
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The surrogate of one entity."""
     key = key + kind.encode()
@@ -140,12 +174,15 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         new = iter(body + str((_check_digit(body) + int(digits[-1]) - _check_digit(digits[:-1])) % 10))
         return re.sub(r"\d", lambda _: next(new), text)
     if kind == "phone":
-        prefix = re.match(r"(\+\d{1,3}(?!\d))?", text)[0]
-        body = text[len(prefix):]
-        new = iter(_letters(re.sub(r"\D", "", body), key))
-        return prefix + re.sub(r"\d", lambda _: next(new), body)
+        country, number = _phone(text)
+        least = 0 if country == "1" else 1  # elsewhere a 0 in front would not count as part of the number
+        old = [int(d) - least * (i == 0) for i, d in enumerate(number)]
+        changed = _other(old, [10 - least * (i == 0) for i in range(len(old))], key)
+        kept = re.sub(r"\D", "", text)[: -len(old) or None]
+        new = iter([*kept, *(str(d + least * (i == 0)) for i, d in enumerate(changed))])
+        return re.sub(r"\d", lambda _: next(new), text)
     if kind == "name":
-        return " ".join(_first_name(w, key) or _letters(w, key) for w in text.split(" "))
+        return " ".join(_first_name(w, key) or _last_name(w, key) for w in text.split(" "))
     return _letters(text, key)
 
 
@@ -157,17 +194,16 @@ def _first_name(word: str, key: bytes) -> str | None:
     return None
 
 
-def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Replace e-mail addresses, phone, card and tax numbers, IP addresses, secrets and names in every text.
+def _last_name(word: str, key: bytes) -> str:
+    """Permute the letters until the name is none of the listed first names: still a permutation of all others."""
+    new = _letters(word, key)
+    while new.lower() in _LISTED:
+        new = _letters(new, key)
+    return new
 
-    Adds ``entities``, an array of (kind, origin, surrogate): ``origin`` is a
-    keyed hash of the original, so that mentions can be counted without it. The
-    same ``key`` gives the same surrogates in every run.
 
-    NULL texts stay NULL and texts without entities as they are, both with an
-    empty array. Repeated rows are replaced alike. A column named ``entities``
-    is replaced. :func:`find_entities` says which names are found.
-    """
+def _replace(docs: DataFrame, key: str, text: str, draws: dict[str, int]) -> DataFrame:
+    """One pass over the texts. ``draws`` has how often the surrogates of some origins were drawn anew."""
     kept = [c for c in docs.columns if c.lower() != "entities"]
     prefix = spare_name(docs.columns, "_c")
     own = {c: f"{prefix}{i}" for i, c in enumerate(kept)}
@@ -180,11 +216,11 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
             texts, entities = [], []
             for value in batch.column(body).to_pylist():
                 parts, found, at = [], [], 0
-                for kind, start, end in find_entities(value) if value and _HINT.search(value) else []:
+                for kind, start, end in find_entities(value or ""):
                     old = value[start:end]
-                    new = surrogate(kind, old, secret)
-                    plain = re.sub(r"[\W_]+", "", old.lower()) if kind in ("card", "phone") else old.lower()
-                    found.append({"kind": kind, "origin": hashlib.blake2b(plain.encode(), key=secret[:32], digest_size=12).hexdigest(), "surrogate": new})
+                    origin = hashlib.blake2b(canonical(kind, old).encode(), key=secret, digest_size=12).hexdigest()
+                    new = surrogate(kind, old, secret + b"again" * draws.get(origin, 0))
+                    found.append({"kind": kind, "origin": origin, "surrogate": new})
                     parts += value[at:start], new
                     at = end
                 texts.append("".join([*parts, value[at:]]) if found else value)
@@ -196,7 +232,25 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     return rows.mapInArrow(replace, schema).select([F.col(own[c]).alias(c) for c in kept] + ["entities"])
 
 
+def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """Replace e-mail addresses, phone, card and tax numbers, IP addresses, secrets and names in every text.
+
+    Adds ``entities``, an array of (kind, origin, surrogate): ``origin`` is a
+    keyed hash of the original, so that mentions can be counted without it. The
+    same ``key`` gives the same surrogates in every run. A first pass checks that
+    no two originals share a surrogate, and draws anew where they do.
+
+    NULL texts stay NULL and texts without entities as they are, both with an
+    empty array. Repeated rows are replaced alike. A column named ``entities``
+    is replaced. :func:`find_entities` says which names are found.
+    """
+    draws: dict[str, int] = {}
+    while clashing := [r.origin for r in surrogate_clashes(_replace(docs.select(text), key, text, draws)).collect()]:
+        draws |= {origin: draws.get(origin, 0) + 1 for origin in clashing}
+    return _replace(docs, key, text, draws)
+
+
 def surrogate_clashes(replaced: DataFrame) -> DataFrame:
-    """Surrogates that stand for more than one original in a result of :func:`replace_personal_data`: none, if all is well."""
+    """Surrogates that stand for more than one original, each with one of its origins: none in a result of :func:`replace_personal_data`."""
     each = replaced.select(F.explode("entities").alias("e")).select("e.kind", F.lower("e.surrogate").alias("surrogate"), "e.origin")
-    return each.groupBy("kind", "surrogate").agg(F.min("origin").alias("low"), F.max("origin").alias("high")).filter("low < high").select("kind", "surrogate")
+    return each.groupBy("kind", "surrogate").agg(F.min("origin").alias("low"), F.max("origin").alias("origin")).filter("low < origin").drop("low")

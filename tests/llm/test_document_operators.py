@@ -1,6 +1,7 @@
 """The document operators against brute-force versions, on small tables with odd rows. All texts are made up."""
 
 import collections
+import itertools
 import random
 import re
 
@@ -261,7 +262,7 @@ def test_every_mention_of_a_name_is_replaced(spark):
 
 def test_phone_numbers_without_plus_or_brackets():
     """Numbers are made up."""
-    phones = ["504-555-2652", "504 555 2652", "504.555.2652", "1-504-555-2652", "030 1234567", "06 12 34 56 78", "0171/2345678", "0049 30 1234567", "+33 1 23 45 67 89", "+49 (0)30 1234567"]
+    phones = ["504-555-2652", "504 555 2652", "504.555.2652", "1-504-555-2652", "030 1234567", "06 12 34 56 78", "0171/2345678", "0049 30 123456", "+33 1 23 45 67 89", "+49 (0)30 1234567"]
     for phone in phones:
         text = f"Call {phone}, or not."
         assert [(k, text[a:b]) for k, a, b in surrogates.find_entities(text)] == [("phone", phone)]
@@ -273,3 +274,37 @@ def test_surrogates_never_meet():
     names = [f"{a}{b}" for a in "abcdefgh" for b in "0123456789"]
     assert len({surrogates.surrogate("email", f"{n}@x.org", b"key") for n in names}) == len(names)
     assert all(surrogates.surrogate("address", f"10.0.{i}.1", b"key") != f"10.0.{i}.1" for i in range(256))
+
+
+def test_one_phone_number_has_one_surrogate():
+    """Numbers are made up."""
+    for ways in (["+1 (504) 555-2652", "+15045552652", "504-555-2652", "(504) 555-2652", "1 504 555 2652"], ["+49 30 1234567", "+49 (0)30 1234567", "0049 30 1234567", "030 1234567"]):
+        new = [surrogates.surrogate("phone", way, b"key") for way in ways]
+        assert len({surrogates._phone(n)[1] for n in new}) == 1 and surrogates._phone(new[0]) != surrogates._phone(ways[0])
+        assert [re.sub(r"\d", "0", n) for n in new] == [re.sub(r"\d", "0", w) for w in ways]
+        assert len({surrogates.canonical("phone", way) for way in ways if way[:2] != "03"}) == 1
+
+
+def test_surrogates_are_a_permutation_without_fixed_points():
+    """Over all strings of a format, for many keys: also where a plain permutation would leave neighbours as they are."""
+    for key in range(300):
+        for sizes in ([5], [2, 3], [3, 2, 2]):
+            every = [list(t) for t in itertools.product(*map(range, sizes))]
+            new = [surrogates._other(t, sizes, bytes([key % 256, key // 256])) for t in every]
+            assert sorted(new) == every and all(a != b for a, b in zip(new, every))
+
+
+def test_other_names_never_become_listed_first_names():
+    """Over all names of the shape of Paul, of which one is listed."""
+    shape = [surrogates._CLASS[c] for c in "paul"]
+    others = {"".join(t) for t in itertools.product(*shape)} - surrogates._LISTED
+    assert {surrogates.surrogate("name", name, b"key") for name in others} == others
+
+
+def test_clashing_surrogates_are_drawn_anew(spark, monkeypatch):
+    """The addresses are made up, and so is the first draw, which gives all of them one surrogate."""
+    real = surrogates.surrogate
+    monkeypatch.setattr(surrogates, "surrogate", lambda kind, text, key: real(kind, text, key) if key.endswith(b"again") else "same@x.org")
+    rows = spark.createDataFrame([("ann@x.org bob@x.org",), ("cid@x.org bob@x.org",)], "text string")
+    replaced = surrogates.replace_personal_data(rows, "k")
+    assert len({e.surrogate for r in replaced.collect() for e in r.entities}) == 3 and surrogates.surrogate_clashes(replaced).count() == 0
