@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm import (
+    byte_bpe,
     decontamination,
     language_id,
     mixing,
@@ -14,6 +17,7 @@ from leadflow.llm import (
     sharding,
     substring_dedup,
     surrogates,
+    token_alignment,
     toxicity,
     url_filter,
 )
@@ -105,3 +109,31 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates, and how many were replaced."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key="leadflow").select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"))
+
+
+def _tokenizer(file: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model line up in every document."""
+    aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir),
+                                           _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    # As text, groups look like "[{[1, 2], [3]}, {[4], [5]}]"; written "1,2|3;4|5".
+    groups = F.replace(F.replace(F.col("groups").cast("string"), F.lit("}, {"), F.lit(";")), F.lit("], ["), F.lit("|"))
+    listed = token_alignment.group_tokens(aligned).select(
+        "row", "doc_id", *[F.size(c).cast("long").alias(n) for n, c in (
+            ("n_a", F.array_compact("a")), ("n_b", F.array_compact("b")), ("n_groups", F.col("groups")), ("n_links", F.col("a")))],
+        F.when(F.size("groups") > 0, F.sha2(F.translate(groups, "[]{} ", ""), 256)).otherwise("").alias("groups_sha256"))
+    return listed.join(token_alignment.score_links(aligned), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many byte-level tokens every document has, and the hashes of their ids and of the bytes they decode to."""
+    ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir)
+    encoded = byte_bpe.encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    ids = F.translate(F.col("token_ids").cast("string"), "[],", "")
+    return byte_bpe.decode_ids(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
