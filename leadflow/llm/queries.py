@@ -119,13 +119,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     """How the tokens of a byte-level BPE and of a sentencepiece model line up in every document."""
     aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json", tokenizer_dir),
                                            _tokenizer("piece_bpe_32k.model", tokenizer_dir))
-    # As text, groups look like "[{[1, 2], [3]}, {[4], [5]}]"; written "1,2|3;4|5".
-    groups = F.replace(F.replace(F.col("groups").cast("string"), F.lit("}, {"), F.lit(";")), F.lit("], ["), F.lit("|"))
-    listed = token_alignment.group_tokens(aligned).select(
-        "row", "doc_id", *[F.size(c).cast("long").alias(n) for n, c in (
-            ("n_a", F.array_compact("a")), ("n_b", F.array_compact("b")), ("n_groups", F.col("groups")), ("n_links", F.col("a")))],
-        F.when(F.size("groups") > 0, F.sha2(F.translate(groups, "[]{} ", ""), 256)).otherwise("").alias("groups_sha256"))
-    return listed.join(token_alignment.score_links(aligned), "row").select(
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return token_alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "pairs", "times")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

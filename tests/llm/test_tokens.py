@@ -76,13 +76,11 @@ def test_alignment(docs, monkeypatch, frequent_pairs):
     for (a, _), n in count.items():
         best[a] = max(best[a], n)
     expected = collections.Counter(
-        (str(groups), len(links), sum(count[p] == best[p[0]] for p in links), sum(count[p] for p in links)) for groups, links in want)
-
-    aligned = token_alignment.align_tokens(docs, BYTES, PIECES)
-    rows = token_alignment.group_tokens(aligned).join(token_alignment.score_links(aligned), "row").collect()
-    assert collections.Counter((str([(g.a, g.b) for g in r.groups]), len(r.a), r.n_best, r.count_sum) for r in rows) == expected
+        (";".join("|".join(",".join(map(str, ids)) for ids in g) for g in groups), len(groups), *(sum(len(g[k]) for g in groups) for k in (0, 1)),
+         len(links), sum(count[p] == best[p[0]] for p in links), sum(count[p] for p in links)) for groups, links in want)
+    rows = token_alignment.score_links(token_alignment.align_tokens(docs, BYTES, PIECES)).collect()
+    assert collections.Counter((r.groups, r.n_groups, r.n_a, r.n_b, r.n_links, r.n_best, r.count_sum) for r in rows) == expected
 
 
 def test_alignment_of_no_documents(docs):
-    aligned = token_alignment.align_tokens(docs.limit(0), BYTES, PIECES)
-    assert token_alignment.group_tokens(aligned).count() == token_alignment.score_links(aligned).count() == 0
+    assert token_alignment.score_links(token_alignment.align_tokens(docs.limit(0), BYTES, PIECES)).count() == 0
