@@ -11,6 +11,7 @@ from leadflow.llm import (
     byte_bpe,
     decontamination,
     language_id,
+    lexical_search,
     mixing,
     near_duplicates,
     quality_rules,
@@ -124,6 +125,12 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    index, n_docs = lexical_search.index_texts(_table(spark, tables_dir, "documents"))
+    return lexical_search.search(index, n_docs, _table(spark, tables_dir, "benchmark"))
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many byte-level tokens every document has, and the hashes of their ids and of the bytes they decode to."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir)
