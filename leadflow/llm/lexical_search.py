@@ -32,18 +32,24 @@ from leadflow.sources.storage import work_dir
 BLOCK, SHARD_BYTES, QUERIES_AT_ONCE = 128, 8_000_000, 10_000
 #: Terms are runs of ASCII letters and digits and all characters outside ASCII; A to Z count as a to z.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _INDEX = "shard long, term binary, n int, last array<int>, most array<int>, blocks array<binary>, ids array<long>, lengths array<long>"
 _NO_ID = (1 << 63) - 1
 
 
-def count_terms(text: str | None) -> Counter[bytes]:
-    """How often each term occurs. Long texts are split a part at a time."""
-    plain, found, start = (text or "").encode().translate(_TERM_BYTES), Counter(), 0
+def split_terms(text: str | None) -> Iterator[list[bytes]]:
+    """The terms of a text in order, of long texts a part at a time."""
+    plain, start = (text or "").encode().translate(_TERM_BYTES), 0
     while start < len(plain):
         end = plain.find(b" ", start + 1_000_000)
-        found.update(plain[start : end if end > 0 else None].split())
+        yield plain[start : end if end > 0 else None].split()
         start = end if end > 0 else len(plain)
+
+
+def count_terms(text: str | None) -> Counter[bytes]:
+    """How often each term occurs."""
+    found: Counter[bytes] = Counter()
+    for terms in split_terms(text):
+        found.update(terms)
     return found
 
 
@@ -110,8 +116,14 @@ def index_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     NULL and blank texts have no terms and are never found.
     """
     spark = docs.sparkSession
-    n = F.regexp_count(F.col(text), F.lit(_TERM))
-    n_docs, n_terms = docs.agg(F.count_if(n > 0), F.coalesce(F.sum(n.cast("long")), F.lit(0))).first()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = [sum(map(len, split_terms(t.as_py()))) for t in batch.column("text")]
+            yield pa.RecordBatch.from_pylist([{"docs": sum(n > 0 for n in terms), "terms": sum(terms)}])
+
+    n_docs, n_terms = docs.select(F.col(text).alias("text")).mapInArrow(measure, "docs long, terms long").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("docs", "terms")]).first()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
