@@ -22,7 +22,6 @@ from leadflow.llm import (
     toxicity,
     url_filter,
 )
-from leadflow.llm.text import words
 from leadflow.sources.tables import table_path
 
 SHARDS = 16
@@ -74,8 +73,7 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics reach evened-out shares of the tokens."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
-    labelled = mixing.add_topic(docs, mixing.learn_topics(docs)).withColumn("n_tokens", F.size(words(F.col("text"))).cast("long"))
-    return mixing.mix_sources(labelled.drop("text"), ["source", "lang", "topic"], "n_tokens")
+    return mixing.mix_sources(mixing.label_documents(docs, keep_text=False), ["source", "lang", "topic"], "n_tokens")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -308,3 +308,24 @@ def test_clashing_surrogates_are_drawn_anew(spark, monkeypatch):
     rows = spark.createDataFrame([("ann@x.org bob@x.org",), ("cid@x.org bob@x.org",)], "text string")
     replaced = surrogates.replace_personal_data(rows, "k")
     assert len({e.surrogate for r in replaced.collect() for e in r.entities}) == 3 and surrogates.surrogate_clashes(replaced).count() == 0
+
+
+def test_labels(docs, empty):
+    """The same texts have a topic as with a model learned before."""
+    named = docs.withColumn("topic", F.lit("clash"))
+    want = mixing.add_topic(docs, mixing.learn_topics(docs)).select("doc_id", "text", "topic")
+    got = mixing.label_documents(named)
+    assert got.columns == [*docs.columns, "n_tokens", "topic"]
+    blank = {r.text for r in got.collect() if r.topic is None}
+    assert blank == {r.text for r in want.collect() if r.topic is None} == {None, ""}
+    assert all(r.n_tokens == len(WORD.findall(r.text or "")) for r in got.collect())
+    assert "text" not in mixing.label_documents(docs, keep_text=False).columns and mixing.label_documents(empty).count() == 0
+
+
+def test_raking_says_when_targets_contradict_each_other(spark, caplog):
+    cells = spark.createDataFrame([("a", "x", 10.0), ("b", "y", 10.0)], "s string, l string, tokens double")
+    target = lambda d, one, two: spark.createDataFrame([(one[0], one[1]), (two[0], two[1])], f"{d} string, share double")
+    mixing.rake(cells, {"s": target("s", ("a", 0.9), ("b", 0.1)), "l": target("l", ("x", 0.9), ("y", 0.1))})
+    assert not caplog.records
+    mixing.rake(cells, {"s": target("s", ("a", 0.9), ("b", 0.1)), "l": target("l", ("x", 0.5), ("y", 0.5))})
+    assert "missed a target" in caplog.text
