@@ -10,10 +10,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadflow.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
-from leadflow.llm.text import words
 from leadflow.sources.storage import work_dir
 from leadflow.sources.tables import table_path
 
@@ -37,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample and repeat documents so that sources, languages and topics are more even."""
-    labelled = mixing.add_topic(docs, mixing.learn_topics(docs), topic="_topic").withColumn("_tokens", F.size(words(F.col("text"))).cast("long"))
+    labelled = mixing.label_documents(docs, topic="_topic", tokens="_tokens")
     return mixing.mix_sources(labelled, ["source", "lang", "_topic"], "_tokens", repeat=True).select(docs.columns)
 
 
