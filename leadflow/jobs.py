@@ -21,6 +21,7 @@ from leadflow import operators
 from leadflow.plans import (
     approximate,
     business,
+    effects,
     facts,
     insights,
     journeys,
@@ -36,7 +37,9 @@ from leadflow.sources import ingest
 from leadflow.sources.storage import job_dir, write_new_version
 from leadflow.sources.tables import read_table, read_tables, table_path
 from leadflow.streaming import calls as call_streams
+from leadflow.streaming import follow_ups
 from leadflow.streaming import leads as lead_streams
+from leadflow.streaming import team_counts
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -316,6 +319,17 @@ def lead_conversion_score(spark, tables_dir):
     return scoring.lead_conversion_score(t.leads, t.calls, t.demos)
 
 
+# What makes leads convert.
+
+def conversion_survival(spark, tables_dir):
+    return effects.conversion_survival(_t(spark, tables_dir, "leads"), _t(spark, tables_dir, "calls"))
+
+
+def demo_effect(spark, tables_dir):
+    t = read_tables(spark, tables_dir, ("leads", "demos", "calls"))
+    return effects.demo_effect(t.leads, t.demos, t.calls)
+
+
 # Load checks, profiles and validation outputs.
 
 def table_row_counts(spark, tables_dir):
@@ -461,6 +475,18 @@ def stream_latest_lead_state(spark, tables_dir):
     return call_streams.read_latest_lead_state(spark, f"{work}/result")
 
 
+def stream_overdue_follow_ups(spark, tables_dir):
+    work = job_dir(spark, "stream_overdue_follow_ups", tables_dir)
+    call_streams.await_all(follow_ups.start_overdue_follow_ups(_call_stream(spark, tables_dir), f"{work}/result", f"{work}/_checkpoint"))
+    return follow_ups.read_overdue_follow_ups(spark, f"{work}/result")
+
+
+def incremental_team_counts(spark, tables_dir):
+    work = job_dir(spark, "incremental_team_counts", tables_dir)
+    call_streams.await_all(team_counts.start_team_counts(team_counts.read_changes(spark, tables_dir), f"{work}/result", f"{work}/_checkpoint"))
+    return team_counts.read_team_counts(spark, f"{work}/result")
+
+
 def leads_cdc_merge(spark, tables_dir):
     work = job_dir(spark, "leads_cdc_merge", tables_dir)
     stream = lead_streams.read_lead_stream(spark, tables_dir, file_glob="leads.parquet")

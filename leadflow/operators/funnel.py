@@ -63,7 +63,7 @@ def latest_call_order(calls: DataFrame, unlisted: str = UNLISTED_LAST, payload:
     )
 
 
-def latest_state(calls: DataFrame, unlisted: str = UNLISTED_LAST, payload: tuple[str, ...] = ()) -> DataFrame:
+def latest_state(calls: DataFrame, unlisted: str = UNLISTED_LAST, payload: tuple[str, ...] = (), null_lead: bool = False) -> DataFrame:
     """The latest successful call of every lead: ``lead_id, call_done_date, lead_stage, call_reason``.
 
     Calls with status exactly 'successful' and a non-NULL lead are ranked by
@@ -77,10 +77,11 @@ def latest_state(calls: DataFrame, unlisted: str = UNLISTED_LAST, payload: tuple
     aggregate, so it is computed partially on every map task and only one row
     per lead and task crosses the shuffle, however many calls a lead has.
     ``payload`` names further call columns to carry along from the picked call.
+    With ``null_lead`` all calls without a lead are a lead of their own.
     """
     order = latest_call_order(calls, unlisted, payload)
     picked = (
-        calls.where(successful_call() & F.col("lead_id").isNotNull())
+        calls.where(successful_call() & (F.lit(null_lead) | F.col("lead_id").isNotNull()))
         .groupBy("lead_id")
         .agg(F.min(order).alias("pick"))
     )
@@ -189,7 +190,8 @@ def lead_junior_calls(calls: DataFrame, with_latest: bool = False) -> DataFrame:
 
     ``lead_id, jnr_sm_id, converts, start_date, end_date`` and, with
     ``with_latest``, ``pick`` and ``pick_first``. Calls without a lead are
-    left out; a NULL junior is a row of its own. ``converts`` is 1 when the
+    left out, or with ``with_latest`` are a lead of their own; a NULL junior is
+    a row of its own. ``converts`` is 1 when the
     junior made a conversion call to the lead; ``start_date`` is the first
     successful introduction and ``end_date`` the last conversion of that
     junior; ``pick`` and ``pick_first`` are the junior's latest successful
@@ -209,7 +211,7 @@ def lead_junior_calls(calls: DataFrame, with_latest: bool = False) -> DataFrame:
     if with_latest:
         aggs.append(F.min(F.when(ok, latest_call_order(calls, UNLISTED_LAST))).alias("pick"))
         aggs.append(F.min(F.when(ok, latest_call_order(calls, UNLISTED_FIRST))).alias("pick_first"))
-    return calls.where(F.col("lead_id").isNotNull()).groupBy("lead_id", "jnr_sm_id").agg(*aggs)
+    return calls.where(F.lit(with_latest) | F.col("lead_id").isNotNull()).groupBy("lead_id", "jnr_sm_id").agg(*aggs)
 
 
 def stage_lead_flags(calls: DataFrame) -> DataFrame:
@@ -230,11 +232,11 @@ def stage_lead_flags(calls: DataFrame) -> DataFrame:
 
 def converted_from(summary: DataFrame) -> DataFrame:
     """:func:`converted_leads` from :func:`lead_junior_calls`."""
-    return summary.where(F.col("converts") == 1).select("lead_id").distinct()
+    return summary.where((F.col("converts") == 1) & F.col("lead_id").isNotNull()).select("lead_id").distinct()
 
 
 def latest_from(summary: DataFrame, unlisted: str = UNLISTED_LAST) -> DataFrame:
-    """:func:`latest_state` from :func:`lead_junior_calls` built ``with_latest``."""
+    """:func:`latest_state` with ``null_lead``, from :func:`lead_junior_calls` built ``with_latest``."""
     column = "pick" if unlisted == UNLISTED_LAST else "pick_first"
     picked = summary.where(F.col(column).isNotNull()).groupBy("lead_id").agg(F.min(column).alias("pick"))
     return _unpack_pick(picked)

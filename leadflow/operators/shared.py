@@ -38,7 +38,8 @@ class CallReductions:
     """The shared reductions of one call log (and its assignments).
 
     ``converted``: distinct converted leads; ``latest`` and ``latest_first``:
-    each lead's latest successful call, unlisted reasons last and first;
+    each lead's latest successful call, unlisted reasons last and first, with
+    calls without a lead as a lead of their own;
     ``team_counts``: distinct leads called and converted per (senior,
     junior), which needs the assignments; ``aging``: days from introduction
     to conversion per (junior, lead); ``stage_leads``: success and failure
@@ -73,7 +74,7 @@ class CallReductions:
             return self._frames["latest"]
         if self.summary is not None and "pick" in self.summary.columns:
             return latest_from(self.summary)
-        return latest_state(self.calls, unlisted=UNLISTED_LAST)
+        return latest_state(self.calls, unlisted=UNLISTED_LAST, null_lead=True)
 
     @property
     def latest_first(self) -> DataFrame:
@@ -81,7 +82,7 @@ class CallReductions:
             return self._frames["latest_first"]
         if self.summary is not None and "pick_first" in self.summary.columns:
             return latest_from(self.summary, UNLISTED_FIRST)
-        return latest_state(self.calls, unlisted=UNLISTED_FIRST)
+        return latest_state(self.calls, unlisted=UNLISTED_FIRST, null_lead=True)
 
     @property
     def team_counts(self) -> DataFrame:

@@ -41,7 +41,8 @@ def current_conversions(calls: DataFrame, shared: CallReductions | None = None)
 
     Reasons outside the eight listed ones rank first on a date tie, so a lead
     whose conversion shares its date with such a call is not counted. The
-    filter on the reason comes after the pick, not before it.
+    filter on the reason comes after the pick, not before it. A stage that only
+    calls without a lead are at has a row with 0.
     """
     latest = reductions(calls, shared=shared).latest_first
     return (
@@ -156,7 +157,8 @@ def objection_counts(objections: DataFrame) -> DataFrame:
 def funnel_stage_counts(calls: DataFrame, shared: CallReductions | None = None) -> DataFrame:
     """Leads by the stage of their latest successful call; unreached leads are absent.
 
-    Reasons outside the eight listed ones rank last on a date tie.
+    Reasons outside the eight listed ones rank last on a date tie. A stage that
+    only calls without a lead are at has a row with 0.
     """
     return (
         reductions(calls, shared=shared).latest

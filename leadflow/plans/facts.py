@@ -73,7 +73,7 @@ def utc_day(moment: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
 
 
-def _least_row(columns: tuple[str, ...], *before: Column) -> Column:
+def least_row(columns: tuple[str, ...], *before: Column) -> Column:
     """A struct whose ``min`` is the smallest row by ``before``, then by ``columns`` in order with NULL last."""
     return F.struct(*[c.alias(f"before{i}") for i, c in enumerate(before)],
                     *[x for c in columns for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
@@ -82,7 +82,7 @@ def _least_row(columns: tuple[str, ...], *before: Column) -> Column:
 def _as_of(days: DataFrame, rows: DataFrame, day: Column, columns: tuple[str, ...], *before: Column) -> DataFrame:
     """Add to every (lead, day) the columns of the lead's latest row on or before that day, NULL if there is none."""
     states = rows.where(F.col("lead_id").isNotNull() & day.isNotNull()).groupBy("lead_id", day.alias("since")).agg(
-        F.min(_least_row(columns, *before)).alias("state"))
+        F.min(least_row(columns, *before)).alias("state"))
     until = F.lead("since").over(Window.partitionBy("lead_id").orderBy("since"))
     spans = states.withColumn("until", until).withColumnRenamed("lead_id", "state_lead")
     valid = (F.col("lead_id") == F.col("state_lead")) & (F.col("call_done_date") >= F.col("since")) & (

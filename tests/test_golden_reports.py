@@ -126,3 +126,12 @@ def test_calls_without_status_count_no_conversion(spark):
     t = build_tables(spark, calls=[(1, "J1", 1, "conversion", None, "successful_conversion")],
                      assignments=[("S1", "J1", 1, 1)])
     assert rows(team_lead_counts(t.calls, t.assignments)) == Counter([("S1", "J1", 1, 0)])
+
+
+def test_stage_held_by_calls_without_a_lead_only(spark):
+    """Such calls are ranked like those of a lead, but count as no lead."""
+    calls = build_tables(spark, calls=[(1, "J1", 1, "lead", "successful", "lead_introduction"), (None, "J1", 1, "lead", "successful", "callback"),
+                                       (None, "J1", 2, "conversion", "successful", "successful_conversion")]).calls
+    assert {tuple(r) for r in business.funnel_stage_counts(calls).collect()} == {("lead", 1), ("conversion", 0)}
+    assert [tuple(r) for r in business.current_conversions(calls).collect()] == [("conversion", 0)]
+    assert business.conversion_count(calls).first()[0] == 0
