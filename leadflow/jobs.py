@@ -27,6 +27,7 @@ from leadflow.plans import (
     journeys,
     leadership,
     managers,
+    phrases,
     quality,
     refresh,
     scoring,
@@ -39,7 +40,7 @@ from leadflow.sources.tables import read_table, read_tables, table_path
 from leadflow.streaming import calls as call_streams
 from leadflow.streaming import follow_ups
 from leadflow.streaming import leads as lead_streams
-from leadflow.streaming import team_counts
+from leadflow.streaming import reach, team_counts
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -330,6 +331,14 @@ def demo_effect(spark, tables_dir):
     return effects.demo_effect(t.leads, t.demos, t.calls)
 
 
+def step_removal_effect(spark, tables_dir):
+    return journeys.step_removal_effect(_t(spark, tables_dir, "calls"))
+
+
+def refusal_phrase_groups(spark, tables_dir):
+    return phrases.refusal_phrase_groups(_t(spark, tables_dir, "objections"))
+
+
 # Load checks, profiles and validation outputs.
 
 def table_row_counts(spark, tables_dir):
@@ -487,6 +496,12 @@ def incremental_team_counts(spark, tables_dir):
     return team_counts.read_team_counts(spark, f"{work}/result")
 
 
+def period_reach(spark, tables_dir):
+    work = job_dir(spark, "period_reach", tables_dir)
+    call_streams.await_all(reach.start_daily_reach(_call_stream(spark, tables_dir), f"{work}/result", f"{work}/_checkpoint"))
+    return reach.month_reach(reach.read_summaries(spark, f"{work}/result"))
+
+
 def leads_cdc_merge(spark, tables_dir):
     work = job_dir(spark, "leads_cdc_merge", tables_dir)
     stream = lead_streams.read_lead_stream(spark, tables_dir, file_glob="leads.parquet")

@@ -9,6 +9,7 @@ lead on each side.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -326,3 +327,43 @@ def lead_touch_sequence(calls: DataFrame) -> DataFrame:
         .groupBy("path", "steps")
         .agg(F.count("*").alias("leads"))
     )
+
+
+def step_removal_effect(calls: DataFrame) -> DataFrame:
+    """Share of conversions that would be lost without a step: ``step, leads, conversion_without, removal_effect``.
+
+    Every lead walks from the start over the steps of its successful calls to
+    its first conversion, or else is lost. The moves of all leads make a Markov
+    chain. A step is taken out by letting every move to it end in a loss.
+    ``leads`` had the step on their way. Only the counts of moves between two of
+    the eight steps reach the driver, which solves the chain.
+    """
+    spark = calls.sparkSession
+    step = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STEPS]), F.col("call_reason")).cast("int")
+    paths = (
+        calls.where(successful_call() & F.col("lead_id").isNotNull() & F.col("call_reason").isin(*FUNNEL_STEPS)).groupBy("lead_id")
+        .agg(F.sort_array(F.collect_set(F.struct("call_done_date", step.alias("step")))).alias("touches"))
+        .select(F.col("touches.step").alias("path")).groupBy("path").agg(F.count("*").alias("leads"))
+    )
+    won, lost = len(FUNNEL_STEPS), len(FUNNEL_STEPS) + 1
+    first = F.array_position("path", won).cast("int")
+    until = F.when(first > 0, F.slice("path", F.lit(1), first)).otherwise(F.concat("path", F.array(F.lit(lost))))
+    ways = paths.select(until.alias("path"), "leads")
+    before = F.concat(F.array(F.lit(0)), "path")
+    moves = ways.select("leads", F.explode(F.arrays_zip(before.alias("a"), F.col("path").alias("b"))).alias("move")).where(
+        "move.b is not null and move.a != move.b").groupBy("move.a", "move.b").agg(F.sum("leads").alias("n")).collect()
+    on_path = {r["step"]: r["n"] for r in ways.select("leads", F.explode(F.array_distinct("path")).alias("step")).groupBy("step").agg(F.sum("leads").alias("n")).collect()}
+    counts = np.zeros((lost + 1, lost + 1))
+    for a, b, n in moves:
+        counts[a, b] = n
+
+    def chance(without: int | None = None) -> float:
+        """Chance of a conversion from the start; the states 0 to 7 are the start and the steps before it."""
+        share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        if without is not None:
+            share[:, without] = 0
+        return float(np.linalg.solve(np.eye(won) - share[:won, :won], share[:won, won])[0])
+
+    whole = chance()
+    rows = [(name, on_path.get(k, 0), chance(k), 1 - chance(k) / whole if whole else None) for k, name in enumerate(FUNNEL_STEPS[:-1], start=1)]
+    return spark.createDataFrame(rows, "step string, leads long, conversion_without double, removal_effect double")
