@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow import operators
 from leadflow.plans import (
+    activity,
     approximate,
     business,
     effects,
@@ -40,7 +41,7 @@ from leadflow.sources.tables import read_table, read_tables, table_path
 from leadflow.streaming import calls as call_streams
 from leadflow.streaming import follow_ups
 from leadflow.streaming import leads as lead_streams
-from leadflow.streaming import reach, team_counts
+from leadflow.streaming import reach, show_ups, team_counts
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -339,6 +340,10 @@ def refusal_phrase_groups(spark, tables_dir):
     return phrases.refusal_phrase_groups(_t(spark, tables_dir, "objections"))
 
 
+def junior_activity_shifts(spark, tables_dir):
+    return activity.junior_activity_shifts(_t(spark, tables_dir, "calls"))
+
+
 # Load checks, profiles and validation outputs.
 
 def table_row_counts(spark, tables_dir):
@@ -502,6 +507,12 @@ def period_reach(spark, tables_dir):
     return reach.month_reach(reach.read_summaries(spark, f"{work}/result"))
 
 
+def stream_demo_show_ups(spark, tables_dir):
+    work = job_dir(spark, "stream_demo_show_ups", tables_dir)
+    call_streams.await_all(show_ups.start_demo_show_ups(show_ups.read_demo_facts(spark, tables_dir), f"{work}/result", f"{work}/_checkpoint"))
+    return show_ups.read_demo_show_ups(spark, f"{work}/result")
+
+
 def leads_cdc_merge(spark, tables_dir):
     work = job_dir(spark, "leads_cdc_merge", tables_dir)
     stream = lead_streams.read_lead_stream(spark, tables_dir, file_glob="leads.parquet")
