@@ -10,6 +10,7 @@ the language whose prototype has the largest cosine with its profile.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,9 @@ from leadflow.llm.text import extend, slices, spare_name
 #: The vector length. Cosines of unrelated profiles stay within about 1 / sqrt(DIMENSIONS) of 0.
 DIMENSIONS = 1024
 _LETTERS = 64
-_NO_LETTER = re.compile(r"[\W\d_]+")
+#: Signs that count as parts of words but are no letters: digits of all scripts, and numbers such as a half.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+_NO_LETTER = re.compile(rf"[\W_{_NUMBERS}]+")
 
 #: Language of texts without a letter.
 UNDETERMINED = "und"

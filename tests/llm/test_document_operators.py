@@ -182,6 +182,8 @@ def test_language(spark, docs, empty):
     assert all(r.lang == r.lang_pred and 0 <= r.score <= 1 for r in got)
     odd = {r.doc_id: r.lang_pred for r in language_id.identify_language(docs, model).collect()}
     assert odd[5] == odd[6] == odd[7] == "und" and len(odd) == 14
+    signs = spark.createDataFrame([(1, "½ ² ٣ 7_"), (2, "½ a ²"), (3, "一")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language_id.identify_language(signs, model).orderBy("doc_id").collect()] == [True, False, False]
     assert language_id.learn_prototypes(empty) == {} and language_id.identify_language(empty, {}).count() == 0
 
 
