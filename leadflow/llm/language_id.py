@@ -10,7 +10,6 @@ the language whose prototype has the largest cosine with its profile.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +22,7 @@ from leadflow.llm.text import extend, slices, spare_name
 #: The vector length. Cosines of unrelated profiles stay within about 1 / sqrt(DIMENSIONS) of 0.
 DIMENSIONS = 1024
 _LETTERS = 64
-#: Signs that count as parts of words but are no letters: digits of all scripts, and numbers such as a half.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-_NO_LETTER = re.compile(rf"[\W_{_NUMBERS}]+")
+_NO_LETTER = re.compile(r"[\W\d_]+")
 
 #: Language of texts without a letter.
 UNDETERMINED = "und"
@@ -36,7 +33,8 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
     The letters a to z have classes of their own; other letters share the remaining ones.
     """
-    plain = [f" {_NO_LETTER.sub(' ', (t or '').lower()).strip()} " for t in texts]
+    lettered = [t if any(map(str.isalpha, t or "")) else "" for t in texts]  # numbers such as a half are words to _NO_LETTER
+    plain = [f" {_NO_LETTER.sub(' ', t.lower()).strip()} " for t in lettered]
     points = np.frombuffer("".join(plain).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
     letters = np.where(points == 32, 0, np.where((points >= 97) & (points <= 122), points - 96, 27 + points * 2654435761 % 4294967296 % (_LETTERS - 27)))
     codes = (letters[:-2] * _LETTERS + letters[1:-1]) * _LETTERS + letters[2:]
