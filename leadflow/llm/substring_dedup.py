@@ -8,7 +8,9 @@ intervals, which are cut from the documents.
 To move few bytes, neighbouring windows travel in one row. The row's *anchor* is
 the smallest hash among the five-word runs inside a window. Equal windows have
 equal anchors, so rows meet by anchor, and about nine windows in a row share
-theirs.
+theirs. Phrases that are common in the corpus are no anchors, or all documents
+with such a phrase would meet in one task. They are found by a first pass that
+counts all five-word runs in a table of fixed size.
 """
 
 from __future__ import annotations
@@ -25,12 +27,44 @@ from leadflow.llm.text import extend, slices, spare_name, text_key, window_hashe
 
 _ANCHOR_WORDS = 5
 _LONGEST_RUN = 60
+#: Size of the table that five-word runs are counted in, by hash; a power of two.
+_COUNTERS = 1 << 16
+#: A run is common if its counter is above the mean this many times over, and above a least number.
+COMMON_SHARE, COMMON_COUNT = 4, 1000
+_NO_ANCHOR = np.uint64(0xFFFFFFFFFFFFFFFF)
 _RUN = "anchor long, id long, key int, start int, low array<int>, high array<smallint>, seen long"
 
 
-def _runs(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+def common_phrases(docs: DataFrame, text: str) -> np.ndarray:
+    """For every counter, whether five-word runs that count there are common. All texts are counted.
+
+    The driver gets one number per counter, however large the corpus is.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, bounds = word_hashes(part.column("text").cast(pa.binary()).to_pylist())
+                at, _ = window_starts(bounds, _ANCHOR_WORDS)
+                total += np.bincount(_counter(window_hashes(hashes, _ANCHOR_WORDS)[at]), minlength=_COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["counter", "n"])
+
+    counts = np.zeros(_COUNTERS, np.int64)
+    for row in docs.select(F.col(text).alias("text")).mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
+        counts[row.counter] = row.n
+    return counts > max(COMMON_COUNT, COMMON_SHARE * counts.mean())
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(_COUNTERS - 1)).astype(np.int64)
+
+
+def _runs(batch: pa.RecordBatch, size: int, common: np.ndarray) -> pa.RecordBatch:
     """Rows of neighbouring windows that share an anchor.
 
+    A window of common phrases only has its own hash as anchor.
+
     A window that occurs earlier in the same batch is known to repeat. It is
     marked in ``seen`` and its hash stays behind, so a passage that very many
     documents share arrives once from every batch.
@@ -47,12 +81,13 @@ def _runs(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([], schema=_RUN_SCHEMA)
     window = window_hashes(hashes, size)[at]
     short = window_hashes(hashes, _ANCHOR_WORDS)
+    short[common[_counter(short)]] = _NO_ANCHOR
     span, reach = size - _ANCHOR_WORDS + 1, 1
     while reach < span:  # the smallest of 1, 2, 4 ... neighbours
         step = min(reach, span - reach)
         short = np.minimum(short[:-step], short[step:])
         reach += step
-    anchor = short[at]
+    anchor = np.where(short[at] == _NO_ANCHOR, window, short[at])
     first = np.zeros(len(window), bool)
     first[np.unique(window, return_index=True)[1]] = True
     start = at - bounds[:-1][text]
@@ -85,10 +120,12 @@ def repeated_windows(docs: DataFrame, doc_id: str, text: str, size: int) -> Data
     One row per document (``id``, ``key``) with ``spans``, an array of
     (start, bits): bit ``i`` says that the window at word ``start + i`` repeats.
     """
+    common = common_phrases(docs, text)
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield _runs(part, size)
+                yield _runs(part, size, common)
 
     met = _keyed(docs, doc_id, text).select("id", "key", F.col(text).alias("text")).mapInArrow(runs, _RUN).repartition("anchor")
     shared = met.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).filter("n > 1 or seen != 0")
