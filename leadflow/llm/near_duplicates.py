@@ -3,8 +3,10 @@
 Texts with equal n-gram sets form one *content*. MinHash signatures of the
 contents are cut into bands, and contents that share a band are candidates.
 The number of bands and rows per band follows from the recall wanted at the
-threshold. Candidates that hang together form groups; inside a group all pairs
-are compared on their full n-gram sets, so the result has no false links.
+threshold. Candidates whose signatures are too different are no pair: pages
+that only share a template often meet in some band, and would chain together.
+What is left forms groups; inside a group all pairs are compared on their full
+n-gram sets, so the result has no false links.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ from leadflow.sources.storage import work_dir
 
 #: Words of one group that a task compares at a time; a larger group is split into blocks.
 BLOCK_WORDS = 1_000_000
+#: Contents of one band that a task compares by signature at a time; a larger band is split into blocks.
+BLOCK_SIGNATURES = 20_000
+#: MinHashes of which one byte each is kept to compare signatures.
+_SIGNATURE = 64
 
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 200) -> tuple[int, int]:
@@ -38,6 +44,16 @@ def choose_bands(threshold: float, recall: float, most_hashes: int = 200) -> tup
     return best
 
 
+def least_matches(threshold: float, recall: float, hashes: int = _SIGNATURE) -> int:
+    """Equal MinHashes of two signatures that a pair at the threshold reaches with the wanted recall."""
+    missed, least = 0.0, 0
+    while True:
+        missed += math.comb(hashes, least) * threshold**least * (1 - threshold) ** (hashes - least)
+        if missed > 1 - recall:
+            return least
+        least += 1
+
+
 def ngram_sets(texts: list[bytes | None], n: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of every text, end to end, and where each text's set starts.
 
@@ -59,20 +75,74 @@ def ngram_sets(texts: list[bytes | None], n: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _sketch(texts: list[bytes | None], n: int, bands: int, rows: int) -> tuple[np.ndarray, ...]:
-    """For every text with words: its number, the hash and size of its n-gram set, and its band hashes."""
+    """For every text with words: its number, the hash and size of its n-gram set, its band hashes and its signature."""
     grams, bounds = ngram_sets(texts, n)
     full = np.flatnonzero(np.diff(bounds))
     if not len(full):
-        return full, np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, bands), np.uint64)
+        return full, np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, bands), np.uint64), np.empty((0, _SIGNATURE), np.uint8)
     first = bounds[:-1][full]
     content = mix(np.add.reduceat(mix(grams ^ np.uint64(0x5851F42D4C957F2D)), first) + np.diff(bounds)[full].astype(np.uint64))
-    seeds = mix(np.arange(1, 2 * bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
-    band = np.zeros((len(full), bands), np.uint64)
-    for b in range(bands):
-        for r in range(b * rows, b * rows + rows):
-            band[:, b] = mix(band[:, b] + np.minimum.reduceat((grams ^ seeds[2 * r]) * seeds[2 * r + 1], first))
-        band[:, b] += np.uint64(b)
-    return full, content, np.diff(bounds)[full].astype(np.int64), mix(band)
+    hashes = max(bands * rows, _SIGNATURE)
+    seeds = mix(np.arange(1, 2 * hashes + 1, dtype=np.uint64)) | np.uint64(1)
+    band, signature = np.zeros((len(full), bands), np.uint64), np.empty((len(full), _SIGNATURE), np.uint8)
+    for r in range(hashes):
+        least = np.minimum.reduceat((grams ^ seeds[2 * r]) * seeds[2 * r + 1], first)
+        if r < _SIGNATURE:
+            signature[:, r] = least & np.uint64(0xFF)
+        if r < bands * rows:
+            band[:, r // rows] = mix(band[:, r // rows] + least)
+    return full, content, np.diff(bounds)[full].astype(np.int64), mix(band + np.arange(bands, dtype=np.uint64)), signature
+
+
+def _alike(cells: np.ndarray, signatures: np.ndarray, least: int) -> np.ndarray:
+    """For every row the first row of its group: rows of one cell that hang together by similar signatures.
+
+    Equal ``cells`` are neighbours. A row that joined a group is not compared
+    again with rows of that group, so many near copies cost little.
+    """
+    new = np.append(True, cells[1:] != cells[:-1])
+    begin = np.flatnonzero(new)
+    first = begin[np.cumsum(new) - 1]
+    same = (signatures == signatures[first]).sum(axis=1) >= least
+    group = np.where(same, first, np.arange(len(cells)))
+    end = np.append(begin[1:], len(cells))
+    apart = np.add.reduceat(~same, begin)
+    for i in np.flatnonzero((apart > 0) & (end - begin > 2)):
+        left = np.arange(begin[i], end[i])
+        while len(left):
+            top, reached, left = left[0], [left[0]], left[1:]
+            group[top] = top
+            while reached and len(left):
+                near = (signatures[left] == signatures[reached.pop()]).sum(axis=1) >= least
+                group[left[near]] = top
+                reached.extend(left[near])
+                left = left[~near]
+    return group
+
+
+def similar_candidates(met: DataFrame, signatures: DataFrame, least: int) -> DataFrame:
+    """Candidates with similar signatures: (id, bucket), where ids that hang together within a band share a bucket.
+
+    ``met`` has the (id, bucket) of contents that share a band with others, and
+    ``signatures`` the (id, signature) of all contents. A band with very many
+    contents is compared block by block, in several tasks.
+    """
+    crowds = met.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_SIGNATURES).cast("int").alias("blocks")).filter("blocks > 1")
+    tasks = max(1, met.count() // BLOCK_SIGNATURES)
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = (met.join(crowds, "bucket", "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("id", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+             .join(signatures, "id").withColumn("task", F.pmod("cell", F.lit(tasks))))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["cell", "id"])
+        ids = rows["id"].to_numpy()
+        group = _alike(rows["cell"].to_numpy(), np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, _SIGNATURE), least)
+        paired = np.bincount(group, minlength=len(group))[group] > 1
+        return pd.DataFrame({"id": ids[paired], "bucket": ids[group[paired]]}).drop_duplicates()
+
+    return dealt.groupBy("task").applyInPandas(compare, "id long, bucket long").distinct()
 
 
 def connect(members: DataFrame) -> DataFrame:
@@ -159,7 +229,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         for batch in batches:
             for part in slices(batch, "text", 1_000_000):
                 texts = part.column("text").cast(pa.binary()).to_pylist()
-                full, content, size, band = _sketch(texts, n, bands, rows)
+                full, content, size, band, signature = _sketch(texts, n, bands, rows)
                 where = np.full(len(texts), -1)
                 where[full] = np.arange(len(full))
                 filled = where >= 0
@@ -167,19 +237,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 offsets = np.concatenate([[0], np.cumsum(np.where(filled, bands, 0))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_key"), pa.array(content, mask=~filled), pa.array(size),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(band.reshape(-1).view(np.int64)))],
-                    names=["doc_id", "text_key", "content", "size", "bands"])
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(band.reshape(-1).view(np.int64))),
+                     pa.array([signature[i].tobytes() if i >= 0 else None for i in where], pa.binary())],
+                    names=["doc_id", "text_key", "content", "size", "bands", "signature"])
 
-    schema = "doc_id long, text_key long, content long, size long, bands array<long>"
+    schema = "doc_id long, text_key long, content long, size long, bands array<long>, signature binary"
     path = f"{work_dir(spark)}/leadflow/near_duplicates/{uuid.uuid4().hex}"
     given.mapInArrow(sketches, schema).write.parquet(path)
     sketched = spark.read.schema(schema).parquet(path)
     with_words = sketched.filter("content is not null")
 
-    # Candidates: contents that share a band with another content.
+    # Candidates: contents that share a band with another content of similar signature.
     in_bands = with_words.select(F.col("content").alias("id"), F.explode("bands").alias("bucket"))
     crowded = in_bands.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("bucket")
-    groups = connect(in_bands.join(crowded, "bucket").distinct())
+    met = in_bands.join(crowded, "bucket").select("id", "bucket").distinct().checkpoint()
+    signatures = with_words.groupBy(F.col("content").alias("id")).agg(F.first("signature").alias("signature"))
+    groups = connect(similar_candidates(met, signatures, least_matches(threshold, recall)))
 
     # One text of each candidate content goes to the task that compares its group, or one of the group's blocks.
     contents = with_words.groupBy("content").agg(

@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,25 @@ def test_substring_dedup(docs, empty):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_common_phrases_are_no_anchors(spark, monkeypatch):
+    """One phrase in every document: its documents spread over many anchors, and the result stays that of brute force."""
+    phrase = prose(50, 12)
+    texts = [f"{prose(100 + i, 40)} {phrase} {prose(400 + i, 40)}" for i in range(200)] + [f"x {PASSAGE} y", f"z {PASSAGE}", " ".join(PASSAGE.split()[:30])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(substring_dedup, "COMMON_COUNT", 50)
+    common = substring_dedup.common_phrases(rows, "text")
+    assert 8 <= common.sum() < 20
+    batch = pa.RecordBatch.from_pydict({"id": list(range(200)), "key": [0] * 200, "text": texts[:200]})
+    most = [collections.Counter(substring_dedup._runs(batch, 20, c).column("anchor").to_pylist()).most_common(1)[0][1] for c in (common & False, common)]
+    assert most[0] > 100 and most[1] < 20
+    want = {r.doc_id: (r.text, r.n_removed) for r in substring_dedup.remove_repeats(rows).collect()}
+    for count in (-1, 10**9):  # all phrases are common, or none
+        monkeypatch.setattr(substring_dedup, "COMMON_COUNT", count)
+        monkeypatch.setattr(substring_dedup, "COMMON_SHARE", 0 if count < 0 else 4)
+        assert {r.doc_id: (r.text, r.n_removed) for r in substring_dedup.remove_repeats(rows).collect()} == want
+    assert want[200][1] == 0 and want[201] == ("z", 60) and want[202] == ("", 30) and sum(n for _, n in want.values()) == 90
+
+
 def test_near_duplicates(docs, empty):
     got = {(r.doc_id, r.n_links): r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
     assert [got[i, 2] for i in (0, 1, 2)] == [0, 0, 0]
@@ -102,6 +122,26 @@ def test_near_duplicates_in_blocks_match_all_pairs(spark, monkeypatch):
     assert [r.n_links for r in got.orderBy("doc_id").collect()] == want
 
 
+def test_pages_of_one_template_form_no_group(spark, monkeypatch):
+    """Texts that share half their words meet in some band, but are not compared; near copies among them keep their links."""
+    template = [prose(60 + i, 10) for i in range(6)]
+    texts = [" ".join(f"{t} {prose(1000 + 7 * i + k, 10)}" for k, t in enumerate(template)) for i in range(600)]
+    texts += [f"{t} end" for t in texts[:20]]
+    groups = []
+    monkeypatch.setattr(near_duplicates, "connect", lambda members, own=near_duplicates.connect: groups.append(own(members)) or groups[-1])
+    for block in (near_duplicates.BLOCK_SIGNATURES, 2):
+        monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", block)
+        got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert {r.doc_id for r in got.filter("n_links = 1").collect()} == {*range(20), *range(600, 620)} and got.filter("n_links > 1").isEmpty()
+        assert groups[-2].groupBy("label").count().agg(F.max("count")).first()[0] == 2
+
+
+def test_signatures_reach_the_recall():
+    least = near_duplicates.least_matches(0.8, 0.9995)
+    rng = random.Random(1)
+    assert 35 < least < 45 and sum(sum(rng.random() < 0.8 for _ in range(64)) < least for _ in range(20_000)) < 25
+
+
 def test_an_empty_block_adds_no_links(spark, monkeypatch):
     """Two near copies that are too long for one block have one link each, also if they fall into the same block."""
     monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", 150)
