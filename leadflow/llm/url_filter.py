@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.text import extend, spare_name
 
-#: Pages that one part of the sorted keys holds, on average, and keys looked at for each cut.
+#: Pages that one part of the sorted keys holds, on average, and the most parts; beyond them, parts grow.
 PART_PAGES = 50_000
+MOST_PARTS = 10_000
+#: Keys looked at for each cut, and in all.
 _SAMPLE_PER_CUT = 50
+_MOST_KEYS = 200_000
 _LAST = "\U0010ffff"
 
 
@@ -81,7 +84,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
 
     The keys are cut into parts of about equal size at sampled keys. A page's
     key ends in its path and a random number, so a host with very many pages
-    spreads over many parts. Every rule goes to the parts that its interval
+    spreads over many parts. The driver sees a bounded number of keys. Every rule goes to the parts that its interval
     touches.
     """
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
@@ -92,10 +95,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
             .withColumn("_host_key", _reversed(F.col("host"))).withColumn("path", F.col("_path")))
     key = F.concat_ws("\x00", "_host_key", "_path", F.hex(F.xxhash64(*[own[c] for c in kept])))
 
-    n_parts = max(1, rows.count() // PART_PAGES)
-    wanted = n_parts * _SAMPLE_PER_CUT
+    n_parts = min(MOST_PARTS, max(1, rows.count() // PART_PAGES))
+    wanted = min(n_parts * _SAMPLE_PER_CUT, _MOST_KEYS)
     sample = sorted(r[0] for r in rows.select(key.alias("k")).orderBy(F.xxhash64("k")).limit(wanted).collect()) if n_parts > 1 else []
-    cuts = np.array([k.encode() for k in sample[_SAMPLE_PER_CUT::_SAMPLE_PER_CUT]], dtype=object)
+    cuts = np.array([sample[i * len(sample) // n_parts].encode() for i in range(1, n_parts)], dtype=object)
 
     @F.pandas_udf("int")
     def part_of(keys: pd.Series) -> pd.Series:
