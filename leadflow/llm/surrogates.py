@@ -7,13 +7,17 @@ original the same surrogate in every document, so people stay distinct and
 mentions of one person stay connected without any table of entities. First
 names change within a list of names of the same gender, and other names never
 change into one of those. Phone numbers change alike however they are written.
+Letters outside the listed classes change within their part of the Unicode
+table, so names in any alphabet get a surrogate.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +37,12 @@ LETTERS = (
     "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "âêîôû", "äëïöü",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "0123456789",
 )
+#: Small words inside names, which stay as they are.
+PARTICLES = frozenset("af al av bin da de del della den der des di do dos du el ibn la le ten ter van von zu zur".split())
+#: Mail providers and reserved names: such a domain says nothing about a person, so it stays.
+SHARED_DOMAINS = frozenset("aol example gmail gmx googlemail hotmail icloud live mail outlook proton protonmail qq web yahoo yandex".split())
+#: Labels that stand before a country in a domain, as in co.uk.
+_SECOND_LEVEL = frozenset("ac co com edu gov net org".split())
 _CLASS = {letter: letters for letters in LETTERS for letter in letters}
 _HEX = "0123456789abcdef"
 _LISTED = {name for names in FIRST_NAMES for name in names}
@@ -42,6 +52,11 @@ _GAP = r"[\s#*$%&|!.\-]{0,6}"
 #: What may stand between the groups of a phone number that neither a plus nor brackets mark as one.
 _SEPARATOR = r"(?: ?[.\-] ?| )"
 _TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora"
+_CAPITAL = f"[{''.join(c for c in map(chr, range(0x590)) if c.isupper())}]"
+_NAME_WORD = r"[^\W\d_]+(?:['’\-](?!s\b)[^\W\d_]+)*"
+#: Initials, a first word, and up to three more words or initials with a capital, with particles between them.
+_NAME = (rf"(?:{_CAPITAL}\. ?)*{_NAME_WORD}"
+         rf"(?: (?:(?:{'|'.join(sorted(PARTICLES))}) ){{0,2}}(?!(?:{_TITLES})\b)(?:{_CAPITAL}\.(?= )|(?={_CAPITAL}){_NAME_WORD})){{0,3}}")
 _ENTITY = re.compile(
     r"(?P<email>(?<![\w.+\-])[\w.+\-]+@[\w\-]+(?:\.[\w\-]+)+)"
     r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
@@ -53,7 +68,7 @@ _ENTITY = re.compile(
     # A leading 0 and 9 to 14 digits in groups with one kind of mark between them; dates have 8.
     r"|(?<![\d.\-])(?=0\d{1,4}(?P<mark>[ ./\-]))(?=0(?:(?P=mark)?\d){8,13}(?!(?P=mark)?\d))0\d{1,4}(?:(?P=mark)\d{2,8})+(?!\d))"
     r"|(?P<taxid>(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-]))"
-    rf"|(?=[DFHMS])\b(?:{_TITLES})\.? (?:(?:{_TITLES})\.? )*(?P<name>[^\W\d_]+(?: [A-ZÀ-ÞА-Я][^\W\d_]+)?)")
+    rf"|(?=[DFHMS])\b(?:{_TITLES})\.? (?:(?:{_TITLES})\.? )*(?P<name>{_NAME})")
 _HINT = re.compile(r"[@\d]")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -63,12 +78,14 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
 
     A name is found after a form of address. Its other mentions in the text,
     whole or in part, count too if they have a capital: `long` is not Mr Long.
-    Single letters do not count, so that Dr A leaves the article alone.
+    Single letters do not count, so that Dr A leaves the article alone, but
+    initials right before such a mention do. Particles such as `van` stay.
     """
     if not _HINT.search(text) and not any(title in text for title in _TITLES.split("|")):
         return []
     found = [(m.lastgroup, *m.span(m.lastgroup)) for m in _ENTITY.finditer(text)]
-    parts = {part for kind, a, b in found if kind == "name" for part in text[a:b].split(" ") if len(part) > 1}
+    words = {word for kind, a, b in found if kind == "name" for word in _WORD.findall(text[a:b])}
+    parts = {word for word in words if len(word) > 1 and word.lower() not in PARTICLES}
     if not parts:
         return found
     forms = {form for part in parts for form in (part[0].upper() + part[1:], part.capitalize(), part.upper())} - set(_TITLES.split("|"))
@@ -77,8 +94,11 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
         fresh = len(every)
         for m in _WORD.finditer(text, at, entity[1]):
             if m[0] in forms:
-                joined = len(every) > fresh and text[every[-1][2] : m.start()] == " "
-                every.append(("name", every.pop()[1] if joined else m.start(), m.end()))
+                start, free = m.start(), every[-1][2] if len(every) > fresh else at
+                while start - 3 >= free and text[start - 2 : start] == ". " and text[start - 3] in words:
+                    start -= 3
+                joined = len(every) > fresh and text[free:start] in (" ", "-")
+                every.append(("name", every.pop()[1] if joined else start, m.end()))
         every.append(entity)
         at = entity[2]
     return every[:-1]
@@ -107,10 +127,21 @@ def _other(places: list[int], sizes: list[int], key: bytes) -> list[int]:
     return _permute(new, sizes, key, back=True)
 
 
+@lru_cache(maxsize=100_000)
+def _class(letter: str) -> str:
+    """The letters that may replace a small letter: a listed class, or its neighbours of the same kind in the Unicode table."""
+    if letter in _CLASS or not letter.isalpha():
+        return _CLASS.get(letter, "")
+    first = ord(letter) // 64 * 64
+    near = "".join(c for c in map(chr, range(first, first + 64)) if c.isalpha() and c not in _CLASS and unicodedata.category(c) == unicodedata.category(letter)
+                   and c.lower() == c and len(c.upper()) == 1 and c.upper().lower() == c)
+    return near if letter in near else ""
+
+
 def _letters(text: str, key: bytes, alphabet: str | None = None) -> str:
-    """Permute the letters and digits of a string; case, marks and unknown letters stay."""
+    """Permute the letters and digits of a string; case and marks stay."""
     low = [c.lower() if len(c.lower()) == 1 else c for c in text]
-    spots = [(i, alphabet or _CLASS[c]) for i, c in enumerate(low) if c in (alphabet or _CLASS)]
+    spots = [(i, own) for i, c in enumerate(low) if c in (own := alphabet or _class(c)) and own]
     new = _other([own.index(low[i]) for i, own in spots], [len(own) for _, own in spots], key)
     out = list(text)
     for (i, own), n in zip(spots, new):
@@ -162,7 +193,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     key = key + kind.encode()
     if kind == "email":
         name, _, domain = text.partition("@")
-        return f"{_letters(name, key)}@{domain}"
+        return f"{_letters(name, key)}@{_domain(domain, key)}"
     if kind == "secret":
         new = _letters(text.lower(), key, _HEX)
         return new.upper() if text != text.lower() else new
@@ -182,10 +213,30 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         new = iter([*kept, *(str(d + least * (i == 0)) for i, d in enumerate(changed))])
         return re.sub(r"\d", lambda _: next(new), text)
     if kind == "name":
-        return " ".join(_first_name(w, key) or _last_name(w, key) for w in text.split(" "))
+        return _WORD.sub(lambda m: _name_word(m, key), text)
     return _letters(text, key)
 
 
+def _domain(domain: str, key: bytes) -> str:
+    """Permute the labels of a domain, which may name a person or a small firm. Top levels and shared domains stay."""
+    labels = domain.split(".")
+    last = len(labels) - 1 - (len(labels) > 2 and labels[-2].lower() in _SECOND_LEVEL)
+    if labels[last - 1].lower() in SHARED_DOMAINS:
+        return domain
+    new = [_letters(label, key) for label in labels[:last]]
+    while new[-1].lower() in SHARED_DOMAINS:
+        new[-1] = _letters(new[-1], key)
+    return ".".join([*new, *labels[last:]])
+
+
+def _name_word(word: re.Match, key: bytes) -> str:
+    """The surrogate of one word of a name. Particles and the first letter of names like O'Brien stay."""
+    follows = word.string[word.end() : word.end() + 1]
+    if word[0].lower() in PARTICLES or len(word[0]) == 1 and follows in ("'", "’"):
+        return word[0]
+    return _first_name(word[0], key) or _last_name(word[0], key)
+
+
 def _first_name(word: str, key: bytes) -> str | None:
     for names in FIRST_NAMES:
         if word.lower() in names:

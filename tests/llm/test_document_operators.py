@@ -302,6 +302,39 @@ def test_every_mention_of_a_name_is_replaced(spark):
     assert rows[2].text == texts[2] and len(rows[0].entities) == 5
 
 
+@pytest.mark.parametrize("text, kept", [
+    ("Mr O'Brien called", "Mr O'{} called"),
+    ("Mrs Anna Maria Weber called", "Mrs {} {} {} called"),
+    ("Dr Anna-Maria Weber-Klein's car", "Dr {}-{} {}-{}'s car"),
+    ("Mr. J. Smith left. Smith or J. Smith", "Mr. {}. {} left. {} or {}. {}"),
+    ("Herr Ludwig van der Berg rief an", "Herr {} van der {} rief an"),
+    ("Mr John F. Kerry Mrs Weber", "Mr {} {}. {} Mrs {}"),
+    ("Mr 王伟 called", "Mr {} called"),
+    ("Mr Łukasz Żak called", "Mr {} {} called"),
+    ("张伟@example.com", "{}@example.com"),
+    ("anna@annaweber.com", "{}@{}.com"),
+    ("anna@shop.annaweber.co.uk", "{}@{}.{}.co.uk"),
+])
+def test_whole_names_are_replaced(text, kept):
+    """People are made up. What stands for ``{}`` changes in every letter group; the rest stays."""
+    new, at = "", 0
+    for kind, a, b in surrogates.find_entities(text):
+        new, at = f"{new}{text[at:a]}{surrogates.surrogate(kind, text[a:b], b'key')}", b
+    new += text[at:]
+    form = re.escape(kept).replace(r"\{\}", r"([^\W\d_]+)")
+    old, changed = re.fullmatch(form, text).groups(), re.fullmatch(form, new).groups()
+    assert all(a != b and len(a) == len(b) or a.lower() in surrogates._LISTED and a != b for a, b in zip(old, changed)), new
+    assert len(set(zip(old, changed))) == len(set(old))
+
+
+def test_letters_of_all_alphabets_are_permuted():
+    """One-letter strings of every letter class: no two share a surrogate."""
+    for start in (0x100, 0x4E00, 0x5D0, 0x3040, 0x10A0, 0xAC00):
+        letters = [c for c in map(chr, range(start, start + 128)) if c.isalpha() and c.lower() == c]
+        new = [surrogates._letters(c, b"key") for c in letters]
+        assert len(set(new)) == len(letters) and sum(a != b for a, b in zip(letters, new)) > 0.8 * len(letters)
+
+
 def test_phone_numbers_without_plus_or_brackets():
     """Numbers are made up."""
     phones = ["504-555-2652", "504 555 2652", "504.555.2652", "1-504-555-2652", "030 1234567", "06 12 34 56 78", "0171/2345678", "0049 30 123456", "+33 1 23 45 67 89", "+49 (0)30 1234567"]
