@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
-from leadflow.sources.storage import work_dir
+from leadflow.sources.storage import remove_own_folder, work_dir
 from leadflow.sources.tables import table_path
 
 SHARDS = 16
@@ -60,4 +60,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
+        if i:  # the result before is read no more
+            remove_own_folder(spark, f"{folder}/{i - 1}")
     return docs
