@@ -36,7 +36,8 @@ _PART_LETTERS, _REMEMBERED = 500_000, 300_000
 #: No token of either kind reaches across a single space between two words.
 _BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 #: The first space after another letter. A piece can hold spaces at its start only, so none reaches across.
-_PIECE_START = re.compile(r"(?<=[^ ]) ")
+#: A space that ends the text stays with its word, as no word after it would bring it back.
+_PIECE_START = re.compile(r"(?<=[^ ]) (?!\Z)")
 
 
 def byte_level_tokens(path: str) -> list[bytes]:

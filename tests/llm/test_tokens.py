@@ -16,6 +16,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, BYTES, PIECES = (os.path.join(FOLDER, f) for f in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"))
 _rng = random.Random(4)
 TEXTS = [None, "", " ", "one", "one", "  two  spaces \n\n x\t", "it's 2024, we'll see!!", "naïve Œuvre Łódź 北京 нет १२ 😀́", "a▁b", "<|endoftext|> <s> <0x0A> \x00",
+         "one space ends this ", "one after a line \n ",
          "x" * 5000, " " * 3000 + "end", " ".join("".join(_rng.choices("abcdeé ", k=7)) for _ in range(30_000))]
 
 
