@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.plans import facts, scoring, worklists
+from leadflow.operators import parts
+from leadflow.plans import activity, facts, journeys, scoring, worklists
 from leadflow.sources.storage import read_latest
 from leadflow.sources.tables import ASSIGNMENTS_SCHEMA, CALLS_SCHEMA, DEMOS_SCHEMA, LEADS_SCHEMA, OBJECTIONS_SCHEMA, FunnelTables
 
@@ -113,3 +114,24 @@ def test_score_looks_at_the_first_fortnight_only(spark):
     assert got[100][0] > 0.6 > got[101][0] == got[103][0] == got[104][0] == got[105][0]
     nothing = scoring.lead_conversion_score(leads, calls_of(spark), demos, day(90)).collect()
     assert {r.score for r in nothing} == {0.0}
+
+
+@pytest.mark.parametrize("query", ["conversion_effort"])
+def test_calls_are_dealt_into_more_parts_as_they_grow(spark, monkeypatch, capsys, query):
+    """What a task holds does not grow with the table, and the parts change nothing in the result."""
+    calls = calls_of(spark, *[(i, i % 7 or None, "AB"[i // 30 % 2], i % 30 + 30 * (i >= 60), WON, CONVERTED if i % 7 < 4 and i % 5 == 0 else None)
+                              for i in range(300)])
+    given = assignments_of(spark, *[("S", "AB"[i % 2], i, i) for i in range(1, 12)])
+    leads, refused = leads_of(spark, (1, 20, "x", at(0)), (2, 30, None, at(3))), spark.createDataFrame([], OBJECTIONS_SCHEMA)
+    run = {
+        "conversion_effort": lambda: journeys.conversion_effort(calls),
+        "junior_activity_shifts": lambda: activity.junior_activity_shifts(calls),
+        "call_facts": lambda: facts.call_facts(calls, leads, given),
+        "junior_call_list": lambda: worklists.junior_call_list(given, calls, refused),
+    }[query]
+    want = Counter(run().collect())
+    monkeypatch.setattr(parts, "PART_ROWS", 25)
+    found = run()
+    found.explain()
+    assert ", 13), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert Counter(found.collect()) == want != Counter()
