@@ -116,7 +116,7 @@ def test_score_looks_at_the_first_fortnight_only(spark):
     assert {r.score for r in nothing} == {0.0}
 
 
-@pytest.mark.parametrize("query", ["conversion_effort", "junior_activity_shifts", "call_facts"])
+@pytest.mark.parametrize("query", ["conversion_effort", "junior_activity_shifts", "call_facts", "junior_call_list"])
 def test_calls_are_dealt_into_more_parts_as_they_grow(spark, monkeypatch, capsys, query):
     """What a task holds does not grow with the table, and the parts change nothing in the result."""
     calls = calls_of(spark, *[(i, i % 7 or None, "AB"[i // 30 % 2], i % 30 + 30 * (i >= 60), WON, CONVERTED if i % 7 < 4 and i % 5 == 0 else None)
