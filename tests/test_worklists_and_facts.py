@@ -135,3 +135,11 @@ def test_calls_are_dealt_into_more_parts_as_they_grow(spark, monkeypatch, capsys
     found.explain()
     assert ", 13), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert Counter(found.collect()) == want != Counter()
+
+
+def test_leads_are_scored_from_written_measures(spark, capsys):
+    """Learning and scoring do not go through the calls again."""
+    leads, demos = leads_of(spark, (1, 20, None, at(0)), (2, 20, None, at(100))), spark.createDataFrame([], DEMOS_SCHEMA)
+    scoring.lead_conversion_score(leads, calls_of(spark, (1, 2, "A", 101, WON, None)), demos, day(90)).explain()
+    plan = capsys.readouterr().out
+    assert "lead_scores" in plan and "ExistingRDD" not in plan
