@@ -47,6 +47,33 @@ def test_every_token_encodes_to_itself():
     assert pieces.encode([byte_bpe.as_letters(t) for t in tokens]) == [[i] for i in range(len(tokens))]
 
 
+def test_a_batch_of_texts_is_encoded_at_once_and_each_part_only_once(monkeypatch):
+    asked = []
+
+    class Recorder(sentencepiece.SentencePieceProcessor):
+        def encode(self, parts, **options):
+            asked.append(sorted(parts))
+            return super().encode(parts, **options)
+
+    model = byte_bpe.build_model(byte_bpe.read_ranks(RANKS))
+    monkeypatch.setattr(sentencepiece, "SentencePieceProcessor", Recorder)
+    encode = byte_bpe.text_encoder(model)
+    assert len(encode([b"one two", b"", b"two, two one, two", b"one"])) == 4
+    assert [parts for parts in asked if parts] == [sorted(byte_bpe.as_letters(part) for part in (b"one", b" two", b"two", b",", b" one"))]
+
+
+@pytest.mark.parametrize("pattern", [byte_bpe.SPLIT, r"\w+ \w+|\s+|[^\s\w]+|\w+"])
+def test_white_space_of_all_kinds_splits_like_tiktoken(pattern):
+    """Short random texts, some of which end or start with white space where the next one goes on."""
+    ranks = byte_bpe.read_ranks(RANKS)
+    known = tiktoken.Encoding("known", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    letters = [*" " * 8, *"\n\t\r\x0b\x0c\x1c\x1f\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\x00\x7f", *"ab'stre1,.!é«北か—😀\u0301"]
+    texts = ["".join(_rng.choices(letters, k=_rng.randrange(12))) for _ in range(20_000)]
+    ids = sorted(ranks.values())
+    found = byte_bpe.text_encoder(byte_bpe.build_model(ranks), pattern)([t.encode() for t in texts]).to_pylist()
+    assert [[ids[i] for i in numbers] for numbers in found] == [known.encode_ordinary(t) for t in texts]
+
+
 def walk(text: str | None, a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> tuple[list, list]:
     """Groups and links of one text, byte by byte."""
     spaced = f" {text}".encode()
