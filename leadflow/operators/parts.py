junior_call_list: deal calls in ranges of lead and day, so a lead is summed up once

Symptom: the call list shuffled every call, and then nearly as many rows again, one for each lead and day.
Evidence: on 6.7 million calls it wrote 335 MB of shuffle data, 128 MB for the calls and 157 MB for 5.3 million rows of lead and day.
Fix: calls are dealt into ranges of lead and day, so a lead's calls meet in one part and only a very busy lead is cut into several; only the columns that decide on the latest stage are sent. Finding the ranges takes one more pass over the calls.
Effect: at 1 GB of input CPU 573 -> 408 s, shuffle 3.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.58 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 2680 -> 1808 s, shuffle 21.17 -> 8.65 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 3.50 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 528 -> 499 s, shuffle 3.13 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.56 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame
 PART_ROWS = 1_000_000
 
 
-def spread(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, table: DataFrame, *keys: str, in_order: bool = False) -> DataFrame:
     """``rows``, which come from ``table``, dealt by their ``keys`` into parts of about ``PART_ROWS`` rows.
 
     Aggregates by these keys, or by more, then work inside the parts. What one
     task holds does not grow with the table, whatever the session's number of
     shuffle partitions. Choose keys that no large share of the rows has in
     common. Counting a Parquet table only reads the ends of its files.
+
+    With ``in_order`` each part is a range of the ordered keys, so nearly all
+    rows with the same first key meet in one part, and only a key with very
+    many rows is cut into several. An aggregate by the first key then sends
+    little more than one row per key to the next shuffle. Spark finds the
+    bounds of the ranges in a pass of its own over ``rows``.
     """
-    return rows.repartition(table.count() // PART_ROWS + 1, *keys)
+    parts = table.count() // PART_ROWS + 1
+    return rows.repartitionByRange(parts, *keys) if in_order else rows.repartition(parts, *keys)

@@ -31,13 +31,14 @@ def junior_call_list(assignments: DataFrame, calls: DataFrame, objections: DataF
     left alone longest. The last call may be anyone's and of any status; the
     stage is that of the latest successful call.
     """
-    made = calls.where(F.col("lead_id").isNotNull()).select("lead_id", "call_done_date", "lead_stage", "call_status", "call_reason")
-    daily = spread(made, calls, "lead_id", "call_done_date").groupBy("lead_id", "call_done_date").agg(
-        F.max(conversion_call()).alias("converted"),
-        F.min(F.when(successful_call(), latest_call_order(calls))).alias("pick"),
-    )
-    called = spread(daily, calls, "lead_id").groupBy("lead_id").agg(
-        F.max("converted").alias("converted"), F.max("call_done_date").alias("last_call_date"), F.min("pick").alias("pick"))
+    # Only what decides on the latest stage is shuffled, as plain columns: a struct would make longer rows.
+    latest, won = latest_call_order(calls), successful_call()
+    decisive = ["date_missing", "date_desc", "reason_rank", "stage_missing", "stage"]
+    made = calls.where(F.col("lead_id").isNotNull()).select(
+        "lead_id", "call_done_date", conversion_call().alias("converted"), *[F.when(won, latest[c]).alias(c) for c in decisive])
+    called = spread(made, calls, "lead_id", "call_done_date", in_order=True).groupBy("lead_id").agg(
+        F.max("converted").alias("converted"), F.max("call_done_date").alias("last_call_date"),
+        F.min(F.when(F.col("date_missing").isNotNull(), F.struct(*decisive))).alias("pick"))
     refusals = objections.where(F.col("lead_id").isNotNull()).select("lead_id").distinct().withColumn("has_refused", F.lit(True))
     refused = F.coalesce("has_refused", F.lit(False))
     order = Window.partitionBy("jnr_sm_id").orderBy("refused", F.col("last_call_date").asc_nulls_first(), "lead_id")

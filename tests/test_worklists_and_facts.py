@@ -60,6 +60,27 @@ def test_call_list_puts_uncalled_leads_first_and_refusals_last(spark):
         ("B", 1, 5, None, None, False), ("C", 1, 5, None, None, False)])
 
 
+def test_call_list_keeps_to_the_order_of_calls_without_date_stage_or_reason(spark):
+    rows = [(1, None, "late", WON, CONVERTED[:3]), (1, 3, "first", WON, None), (1, 3, "first", WON, None), (1, 3, None, WON, "callback"), (1, 4, "x", None, CONVERTED),
+            (2, None, "undated", WON, "callback"), (2, None, None, WON, "demo_schedule"), (3, None, "x", "unsuccessful", None), (4, 2, "b", WON, "callback"),
+            (4, 2, "c", WON, "demo_schedule"), (4, 1, "a", WON, "interested_for_conversion"), (None, 9, "x", WON, CONVERTED)]
+    calls = spark.createDataFrame([(i, lead, "A", stage, status, reason, None if d is None else day(d), at(0)) for i, (lead, d, stage, status, reason) in enumerate(rows)], CALLS_SCHEMA)
+    given = assignments_of(spark, *[("S", "A", i, 0) for i in range(1, 5)])
+    got = worklists.junior_call_list(given, calls, spark.createDataFrame([], OBJECTIONS_SCHEMA)).collect()
+    assert {r.lead_id: (r.position, r.last_call_date, r.latest_stage) for r in got} == {
+        2: (1, None, None), 3: (2, None, None), 4: (3, day(2), "c"), 1: (4, day(4), "first")}
+
+
+def test_ordered_parts_keep_keys_together_and_cut_large_ones(spark, monkeypatch):
+    """Summing up by lead after dealing sends little more than a row per lead on, and no part gets a busy lead whole."""
+    monkeypatch.setattr(parts, "PART_ROWS", 500)
+    calls = spark.range(4000).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 400).alias("lead_id"), (F.col("id") % 331).alias("day"))
+    dealt = parts.spread(calls, calls, "lead_id", "day", in_order=True).groupBy(F.spark_partition_id().alias("part"), "lead_id").count().collect()
+    assert sum(r["count"] for r in dealt) == 4000
+    assert len(dealt) <= 200 + 9
+    assert max(r["count"] for r in dealt) < 1000
+
+
 @pytest.mark.parametrize("waiting", [0, 1, 2, 3, 7, 40])
 def test_waiting_leads_even_out_the_loads(spark, waiting):
     assignments = assignments_of(spark, *[("S", "A", i, 0) for i in range(5)], *[(None, "B", 10 + i, 0) for i in range(2)], ("S", "C", 20, 0), ("R", "C", 20, 0))
