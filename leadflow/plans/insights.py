junior_activity_daily: count calls and leads in one ordered pass over each day

Symptom: the report shuffled nearly all calls twice, and then partial counts a third time.
Evidence: on 6.7 million calls it wrote 228 MB of shuffle data: 108 MB to remove copies, 93 MB to count by lead and 27 MB to count by day.
Fix: calls are shuffled once by junior and day and put in order of lead and call; a call or lead counts where it first appears. All calls of a junior on one day now meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 483 -> 289 s, shuffle 2.71 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 805 -> 476 MB; at 6 GB of input CPU 2480 -> 1208 s, shuffle 19.77 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 705 -> 510 MB; with hot keys, at 1 GB of input CPU 503 -> 373 s, shuffle 2.60 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 805 -> 510 MB.

@@ -87,20 +87,25 @@ def lead_time_to_conversion(calls: DataFrame) -> DataFrame:
 
 
 def junior_activity_daily(calls: DataFrame) -> DataFrame:
-    """Per junior and day: distinct calls, distinct successful calls and distinct leads called."""
-    per_call = calls.groupBy("jnr_sm_id", "call_done_date", "call_id", "lead_id").agg(
-        F.max(successful_call().cast("int")).alias("ok")
-    )
-    # A call id names one lead, so counting per lead first and then per day
-    # gives the distinct counts without a distinct aggregate.
-    per_lead = per_call.groupBy("jnr_sm_id", "call_done_date", "lead_id").agg(
-        F.count("call_id").alias("calls"),
-        F.count(F.when(F.col("ok") == 1, F.col("call_id"))).alias("successful_calls"),
-    )
-    return per_lead.groupBy("jnr_sm_id", "call_done_date").agg(
-        F.sum("calls").alias("calls"),
-        F.sum("successful_calls").alias("successful_calls"),
-        F.count("lead_id").alias("leads_called"),
+    """Per junior and day: distinct calls, distinct successful calls and distinct leads called.
+
+    The calls of a junior's day are put in order of lead and call, so copies
+    and further calls to a lead follow the row that counts. All counts come
+    from that one order, for which the calls are shuffled once.
+    """
+    ok = successful_call()
+    in_day = Window.partitionBy("jnr_sm_id", "call_done_date").orderBy("lead_id", "call_id", F.col("ok").desc())
+    rows = calls.select("jnr_sm_id", "call_done_date", "lead_id", "call_id", ok.alias("ok"))
+    new_lead = ~F.col("lead_id").eqNullSafe(F.lag("lead_id").over(in_day))
+    new_call = new_lead | ~F.col("call_id").eqNullSafe(F.lag("call_id").over(in_day))
+    return (
+        rows.withColumns({"new_lead": new_lead, "new_call": new_call})
+        .groupBy("jnr_sm_id", "call_done_date")
+        .agg(
+            F.count(F.when(F.col("new_call"), F.col("call_id"))).alias("calls"),
+            F.count(F.when(F.col("new_call") & F.col("ok"), F.col("call_id"))).alias("successful_calls"),
+            F.count(F.when(F.col("new_lead"), F.col("lead_id"))).alias("leads_called"),
+        )
     )
 
 
