stage_transition_counts: find copies of calls in the order of the calls, without a shuffle

Symptom: successful calls were shuffled once to remove copies and again to put them in order.
Evidence: on 6.7 million calls the report wrote 252 MB of shuffle data and read 325 MB; the shuffle for copies was 67 MB and removed about 1 row in 100.
Fix: consecutive_pairs passes over copies itself, as they follow their original in the order, so the calls are shuffled only for that order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 480 s, shuffle 2.94 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 440 MB; at 6 GB of input CPU 2690 -> 1862 s, shuffle 18.28 -> 11.57 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 597 -> 453 s, shuffle 2.69 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 472 MB.

@@ -29,18 +29,21 @@ def consecutive_pairs(rows: DataFrame, key: str, order: list[str], value: str,
     Rows are ordered by ``order`` within each key. The last ``order`` column
     must be an integral id that is unique within the key, which makes the
     order total; it also cuts a key's rows into runs of at most
-    ``2**run_bits`` rows.
+    ``2**run_bits`` rows. Copies of a row count once: they follow it in the
+    order, so they need no shuffle of their own to be found.
     """
     *lead_order, uid = order
     run = [key, *lead_order, "_run"]
     tagged = rows.select(key, *order, value).withColumn("_run", F.shiftright(F.col(uid), run_bits))
 
-    in_run = Window.partitionBy(*run).orderBy(uid)
+    in_run = Window.partitionBy(*run).orderBy(uid, value)
     whole_run = in_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    copy = F.col(uid).eqNullSafe(F.col("_prev_id")) & F.col(value).eqNullSafe(F.col("prev_value"))
     windowed = (
         tagged.withColumn("prev_value", F.lag(value).over(in_run))
         .withColumn("_prev_id", F.lag(uid).over(in_run))
         .withColumn("_last_value", F.last(value).over(whole_run))
+        .where(~copy)
     )
     inside = windowed.where(F.col("_prev_id").isNotNull()).select(key, "prev_value", value)
 

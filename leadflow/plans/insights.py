@@ -186,13 +186,12 @@ def stage_transition_counts(calls: DataFrame) -> DataFrame:
     A lead's successful calls with a stage and a date, one per ``call_id``,
     are ordered by date then ``call_id``; each consecutive pair with different
     stages is a transition. The pairs come from :func:`consecutive_pairs`,
-    which spreads a lead with very many calls over many tasks.
+    which passes over copies and spreads a lead with very many calls over many tasks.
     """
     events = (
         calls.where(successful_call() & F.col("lead_id").isNotNull()
                     & F.col("lead_stage").isNotNull() & F.col("call_done_date").isNotNull())
         .select("lead_id", "call_done_date", "call_id", "lead_stage")
-        .distinct()
     )
     pairs = consecutive_pairs(events, "lead_id", ["call_done_date", "call_id"], "lead_stage")
     return (
